@@ -1,0 +1,72 @@
+"""One fit-and-predict entry point for any dataset, without dataset-specific code."""
+
+import logging
+
+from pyspark.ml import Estimator
+from pyspark.ml import Model as PipelineStage
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldcast.functions.metrics import r2
+from foldcast.functions.values import finite, is_finite
+from foldcast.learners import additive
+from foldcast.learners.basis import fit_basis
+from foldcast.learners.model import Model
+from foldcast.learners.search import draw_settings, first_best, mean_and_deviation
+from foldcast.learners.training_set import TrainingSet
+from foldcast.operators.ordering import number_rows
+from foldcast.sources.dataset import Dataset
+from foldcast.sources.prediction_files import write_csv
+from foldcast.storage.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+
+class TabularModel(PipelineStage):
+    """Any fitted or loaded ``model`` as a ``pyspark.ml`` stage that adds ``prediction``."""
+
+    def __init__(self, model: Model) -> None:
+        super().__init__()
+        self.model = model
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.model.predict(dataset)
+
+
+class TabularRegressor(Estimator):
+    """Fits an additive model to any table with ``row_id``, ``target`` and features.
+
+    Features are treated by their type, never by their name, and the penalties are chosen by
+    cross-validation.
+    """
+
+    def __init__(self, seed: int = 42, folds: int = 5, trials: int = 20) -> None:
+        super().__init__()
+        self.seed, self.folds, self.trials = seed, folds, trials
+
+    def _fit(self, dataset: DataFrame) -> TabularModel:
+        training = TrainingSet.of(dataset.where(is_finite("target")))
+        dealt = training.dealt(self.folds, self.seed)
+        folds = additive.fold_moments(dealt, fit_basis(training.rows), self.folds)
+        drawn = draw_settings(additive.PENALTY_SPACE, self.trials, self.seed)
+        scores = [
+            mean_and_deviation([inside.r2(outside.solve(**chosen)) for outside, inside in folds])[0]
+            for chosen in drawn
+        ]
+        outside, inside = folds[0]
+        return TabularModel((outside + inside).solve(**drawn[first_best(scores)]))
+
+
+def fit_predict(dataset: Dataset, output: str, fold: str = "1", seed: int = 42) -> DataFrame:
+    """Learn from one fold's train rows and write the predictions for its test rows in row order.
+
+    Returns them with ``test_r2``, which is null without test targets. Fails on an unknown fold.
+    """
+    data = dataset.fold(fold)
+    fitted = TabularRegressor(seed).fit(data.labelled(data.train))
+    scored = fitted.transform(number_rows(data.test)).select("row_id", "row_index", "prediction")
+    scored = materialize(data.with_targets(scored).withColumn("target", finite("target")))
+    write_csv(scored, f"{output}/predictions", ["prediction"])
+    score = scored.agg(r2("prediction")).first()[0]
+    log.info("Test R2 on fold %s of dataset %s: %s", fold, dataset.name, score)
+    return scored.drop("target").withColumn("test_r2", F.lit(score).cast("double"))
