@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 ASCII_WHITESPACE = " \t\n\v\f\r"
 
-# Optional sign, ASCII digits with at most one point, optional exponent. The quantifiers are
-# possessive so that a long run of digits is never scanned twice.
-DECIMAL_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+# Optional sign, ASCII digits with at most one point and an optional exponent, within any ASCII
+# white space. The quantifiers are possessive so that a long run of digits is never scanned twice.
+DECIMAL_NUMBER = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 
 # The numbers that stand in for a timestamp. Weekdays count from Monday as 0.
 TIMESTAMP_PARTS = {
@@ -45,7 +45,7 @@ def trim_ascii(text: Column) -> Column:
 
 
 def is_decimal(text: Column) -> Column:
-    """Whether the whole text is a plain decimal number."""
+    """Whether the whole text, apart from white space around it, is a plain decimal number."""
     return text.rlike(DECIMAL_NUMBER)
 
 
@@ -54,8 +54,7 @@ def parse_number(text: Column) -> Column:
 
     This is stricter than a cast, which would accept ``1.9d``, ``0x1p3`` and ``NaN``.
     """
-    trimmed = trim_ascii(text)
-    return F.when(is_decimal(trimmed), finite(trimmed.try_cast("double")))
+    return F.when(is_decimal(text), finite(text.try_cast("double")))
 
 
 def epoch_micros(timestamp: Column) -> Column:

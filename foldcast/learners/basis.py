@@ -14,10 +14,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.functions.schema import NUMERIC, Kind, feature_kinds, named, quote
-from foldcast.functions.values import epoch_micros, is_finite
+from foldcast.functions.schema import NUMERIC, Kind, feature_kinds, named
+from foldcast.functions.values import epoch_micros, finite
 from foldcast.operators.columns import absent_columns
-from foldcast.operators.profiling import most_frequent
+from foldcast.operators.profiling import has_value, most_frequent, per_feature, value_counts
 
 # Numeric features share this many slots, within the limits on knots per feature.
 NUMERIC_SLOTS = 330
@@ -29,25 +29,21 @@ _CATEGORICAL = (Kind.TEXT, Kind.BOOLEAN)
 _SKETCH_ACCURACY = 500
 
 
-def model_inputs(rows: DataFrame, kinds: Mapping[str, Kind]) -> Column:
-    """The given features as one array of doubles, ``inputs``. An absent column counts as zeros.
-
-    A level travels as 53 bits of its hash, so long texts never leave the JVM.
-    """
-    absent = absent_columns(rows, list(kinds))
+def _as_number(name: str, kind: Kind) -> Column:
+    """A feature as a double. A level is 53 bits of its hash, so texts never leave the JVM."""
+    if kind in NUMERIC:
+        return named(name).try_cast("double")
+    if kind == Kind.TIMESTAMP:
+        return epoch_micros(named(name)).cast("double")
+    level = F.shiftright(F.xxhash64(named(name).cast("string")), 11)
+    return F.when(named(name).isNotNull(), level.cast("double"))
 
-    def number(name: str, kind: Kind) -> Column:
-        if name in absent:
-            return F.lit(0.0)
-        if kind in NUMERIC:
-            return F.expr(f"try_cast({quote(name)} AS double)")
-        if kind == Kind.TIMESTAMP:
-            return epoch_micros(named(name)).cast("double")
-        level = F.shiftright(F.xxhash64(named(name).cast("string")), 11)
-        return F.when(named(name).isNotNull(), level.cast("double"))
 
-    numbers = F.array(*(number(name, kind) for name, kind in kinds.items()))
-    return numbers.cast("array<double>").alias("inputs")
+def model_inputs(rows: DataFrame, kinds: Mapping[str, Kind]) -> Column:
+    """The given features as one array of doubles, ``inputs``. An absent column counts as zeros."""
+    absent = absent_columns(rows, list(kinds))
+    numbers = [F.lit(0) if name in absent else _as_number(name, kinds[name]) for name in kinds]
+    return F.array(*numbers).cast("array<double>").alias("inputs")
 
 
 @dataclass(frozen=True)
@@ -156,25 +152,11 @@ def fit_bases(train: DataFrame, by: Sequence[str]) -> dict[tuple, Basis]:
     scaled = {name: kind for name, kind in kinds.items() if name not in levelled}
     knots = min(MAX_KNOTS, max(MIN_KNOTS, NUMERIC_SLOTS // max(len(scaled), 1) - 1))
     scaled["target"] = Kind.FLOAT
-    names = [*scaled, *levelled]
-
-    def cells(features: Mapping[str, Kind]) -> DataFrame:
-        values = F.posexplode(model_inputs(train, features)).alias("place", "value")
-        return train.select(*by, values).where(is_finite("value"))
-
-    shares = F.lit(np.linspace(0.01, 0.99, knots).tolist())
-    sketch = F.percentile_approx("value", shares, _SKETCH_ACCURACY)
-    quantiles = cells(scaled).groupBy(*by, "place").agg(sketch)
-    counts = cells(levelled).groupBy(*by, "place", "value").agg(F.count("*").alias("row_count"))
-    levels = (
-        most_frequent(counts, [*by, "place"], ["value"], OWN_LEVELS, rank="rank")
-        .groupBy(*by, F.col("place") + len(scaled))
-        .agg(F.collect_list("value"))
-    )
 
     points: dict[tuple, dict[str, tuple[float, ...]]] = defaultdict(dict)
-    for *group, place, values in quantiles.union(levels).collect():
-        points[tuple(group)][names[place]] = tuple(sorted(set(values)))
+    quantiles, levels = _quantile_knots(train, by, scaled, knots), _own_levels(train, by, levelled)
+    for *group, name, values in quantiles.union(levels).where(F.size("points") > 0).collect():
+        points[tuple(group)][name] = tuple(sorted(set(values)))
     return {
         group: Basis(
             tuple(Term(name, kind, found[name]) for name, kind in kinds.items() if name in found),
@@ -182,3 +164,25 @@ def fit_bases(train: DataFrame, by: Sequence[str]) -> dict[tuple, Basis]:
         )
         for group, found in points.items()
     }
+
+
+def _quantile_knots(
+    train: DataFrame, by: Sequence[str], kinds: Mapping[str, Kind], knots: int
+) -> DataFrame:
+    shares = F.lit(np.linspace(0.01, 0.99, knots).tolist())
+    sketches = [
+        F.percentile_approx(finite(_as_number(name, kind)), shares, _SKETCH_ACCURACY)
+        for name, kind in kinds.items()
+    ]
+    found = per_feature(train, by, list(kinds), {"points": sketches})
+    return found.select(*by, "feature", "points")
+
+
+def _own_levels(train: DataFrame, by: Sequence[str], kinds: Mapping[str, Kind]) -> DataFrame:
+    hashed = train.select(*by, *(_as_number(name, kinds[name]).alias(name) for name in kinds))
+    counts = value_counts(hashed, by, list(kinds)).where(has_value())
+    return (
+        most_frequent(counts, [*by, "feature"], ["real"], OWN_LEVELS)
+        .groupBy(*by, "feature")
+        .agg(F.collect_list("real").alias("points"))
+    )

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Self
 
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,9 @@ TREE_SPACES = {
 
 VECTOR = "_vector"
 
+# No leaf holds less than this share of the rows, which bounds a tree's size on any table.
+MIN_LEAF_SHARE = 1 / 4096
+
 # MLlib takes no gaps. They go below all values instead, where a split can set them apart.
 _LARGEST = 1e300
 _GAP = -2 * _LARGEST
@@ -62,6 +66,7 @@ class TreeSettings:
             stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=MIN_LEAF_SHARE,
             featureSubsetStrategy=str(float(self.feature_fraction)),
             subsamplingRate=self.row_fraction,
             maxBins=self.border_count + 1,
@@ -128,7 +133,8 @@ def boost_until_stale(
     """Grow trees until ``patience`` of them in a row bring no lower validation error.
 
     MLlib cannot be interrupted or resumed. So each stage grows just the trees that are needed in
-    any case, and if those improve, a further stage continues on the residuals.
+    any case, and if those improve, a further stage continues on the residuals. As always in MLlib,
+    the first tree of a stage takes a full step.
     """
     stages: list[GBTRegressionModel] = []
     curve: list[float] = []
@@ -155,11 +161,15 @@ def _first_trees(stage: GBTRegressionModel, count: int) -> GBTRegressionModel:
     """A model of a stage's first trees. Only the JVM class has a constructor for that."""
     if count >= stage.getNumTrees:
         return stage
-    jvm, whole = SparkSession.active()._jvm, stage._java_obj
-    trees = jvm.java.util.Arrays.copyOf(whole.trees(), count)
-    weights = jvm.java.util.Arrays.copyOf(whole.treeWeights(), count)
-    construct = jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    shortened = GBTRegressionModel(construct(whole.uid(), trees, weights, whole.numFeatures()))
+    context, whole = SparkContext.getOrCreate(), stage._java_obj
+    classes = context._jvm.org.apache.spark.ml.regression
+    trees = context._gateway.new_array(classes.DecisionTreeRegressionModel, count)
+    weights = context._gateway.new_array(context._jvm.double, count)
+    context._jvm.System.arraycopy(whole.trees(), 0, trees, 0, count)
+    context._jvm.System.arraycopy(whole.treeWeights(), 0, weights, 0, count)
+    shortened = GBTRegressionModel(
+        classes.GBTRegressionModel(whole.uid(), trees, weights, whole.numFeatures())
+    )
     return shortened.setFeaturesCol(VECTOR).setPredictionCol("_stage")
 
 

@@ -93,13 +93,14 @@ def score_in_context(
     one_chunk = lot("chunk", "chunks").alias("chunk")
     all_chunks = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)).alias("chunk")
     asked = dealt(queries).select(*_CONTEXT, one_chunk, "row_id", "point")
-    known = dealt(examples).select(*_CONTEXT, all_chunks, "row_id", "point", "target")
+    example_id = F.col("row_id").alias("example_id")
+    known = dealt(examples).select(*_CONTEXT, all_chunks, example_id, "point", "target")
     width = basis.compact_width
 
     def answer(context: pa.Table, chunk: pa.Table) -> pa.Table:
         predictions = np.full(len(chunk), basis.center)
         if len(context) and len(chunk):
-            context = context.sort_by("row_id")
+            context = context.sort_by("example_id")
             points = [to_matrix(side["point"], width).astype(float) for side in (context, chunk)]
             predictions = regressor(points[0], context["target"].to_numpy(), points[1])
         sizes = np.full(len(chunk), len(context))

@@ -46,7 +46,6 @@ class TrainingSet:
     @classmethod
     def of(cls, labelled: DataFrame) -> Self:
         """Lay out rows that have ``row_id``, features and a finite ``target``."""
-        labelled = materialize(labelled)
         count = labelled.count()
         if not count:
             raise ValueError("There are no train rows with a target")
@@ -60,11 +59,16 @@ class TrainingSet:
         """Checkpoint rows derived from this set in its own layout."""
         return materialize(deal_blocks(rows, self.partitions))
 
+    def partitions_each(self, jobs: int) -> int:
+        """How many partitions to give each of several jobs that pass over the rows at once."""
+        fewest = math.ceil(self.count * len(self.rows.columns) / MAX_PARTITION_CELLS)
+        return min(self.partitions, max(fewest, math.ceil(2 * self.partitions / jobs)))
+
     def dealt(self, folds: int, seed: int) -> Self:
         """The same rows with a ``cv_fold`` each."""
         if self.count < folds:
             raise ValueError(f"{self.count} rows are too few for {folds} folds")
-        return replace(self, rows=materialize(deal_folds(self.rows, folds, seed)))
+        return replace(self, rows=deal_folds(self.rows, folds, seed))
 
     def add_up(self, columns: Sequence[Column | str], partial: PartialSums) -> list[np.ndarray]:
         """Compute sums for several models in one pass, and add them up over all partitions.

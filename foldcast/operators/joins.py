@@ -39,7 +39,7 @@ def attach(
     most of the rows never lands in one task. Without keys, ``table`` is a single row.
     """
     if not keys:
-        only_row = table.select(F.struct("*")).scalar()
+        only_row = materialize(table).select(F.struct("*")).scalar()
         return rows.withColumn("_only", only_row).select(*map(quote, rows.columns), "_only.*")
     if size is None:
         table = materialize(table)

@@ -140,19 +140,13 @@ def approximate_distinct_values(rows: DataFrame, by: Sequence[str] = ()) -> Data
     """
     features = feature_names(rows)
     hashes = [F.when(named(name).isNotNull(), F.xxhash64(named(name))) for name in features]
-    sketched = (
-        rows.select(*by, F.posexplode(F.array(*hashes)).alias("place", "hash"))
-        .groupBy(*by, "place")
-        .agg(
-            F.count("hash").alias("present"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("hash", _SKETCH_BITS)).alias("estimate"),
-        )
-    )
-    return (
-        per_feature(rows, by, features, {})
-        .join(sketched, [*by, "place"], "left")
-        .select(*by, "feature", "present", F.least("estimate", "present").alias("estimate"))
-        .fillna(0, ["present", "estimate"])
+    sketches = [F.hll_sketch_agg(hashed, _SKETCH_BITS) for hashed in hashes]
+    measures = {
+        "present": [F.count(named(name)) for name in features],
+        "estimate": [F.hll_sketch_estimate(sketch) for sketch in sketches],
+    }
+    return per_feature(rows, by, features, measures).select(
+        *by, "feature", "present", F.least("estimate", "present").alias("estimate")
     )
 
 
@@ -224,10 +218,18 @@ def constant_features(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Comparing the lowest with the highest value answers this without counting distinct values.
     """
-    features = feature_names(train)
-    alike = [F.min(named(name)).eqNullSafe(F.max(named(name))) for name in features]
+    kinds = feature_kinds(train)
+    features = list(kinds)
+
+    def is_constant(name: str) -> Column:
+        value = named(name)
+        if kinds[name] == Kind.TEXT:
+            # Spark sorts all rows to take the extremes of texts, but not those of their hashes.
+            value = F.when(value.isNotNull(), F.xxhash64(value))
+        return F.min(value).eqNullSafe(F.max(value))
+
     kept_so_far = F.count_if(~F.col("dropped")).over(Window.partitionBy(*by).orderBy("place"))
-    return per_feature(train, by, features, {"dropped": alike}).select(
+    return per_feature(train, by, features, {"dropped": list(map(is_constant, features))}).select(
         *by,
         "feature",
         "dropped",
@@ -258,14 +260,14 @@ def route_tree_family(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def most_frequent(
-    counts: DataFrame, by: Sequence[str], values: Sequence[str], limit: int, rank: str = "place"
+    counts: DataFrame, by: Sequence[str], values: Sequence[str], limit: int
 ) -> DataFrame:
     """The ``limit`` rows of each group with the highest ``row_count``, ties to the lowest value.
 
-    The column ``rank`` counts from 1. Spark limits every partition before it shuffles.
+    ``place`` counts from 1. Spark limits every partition before it shuffles.
     """
     ranking = Window.partitionBy(*by).orderBy(F.desc("row_count"), *values)
-    return counts.withColumn(rank, F.row_number().over(ranking)).where(F.col(rank) <= limit)
+    return counts.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= limit)
 
 
 def top_values(rows: DataFrame, column: str, by: Sequence[str] = (), limit: int = 5) -> DataFrame:

@@ -50,9 +50,9 @@ def _cut(
         .count()
         .withColumns({"_group_rows": F.sum("count").over(group), "start": end - F.col("count")})
     )
-    places = F.array(*(size - F.col("start") for size in sizes(F.col("_group_rows"))))
+    places = [size - F.col("start") for size in sizes(F.col("_group_rows"))]
     borders = histogram.withColumn(
-        "places", F.filter(places, lambda place: place.between(1, F.col("count")))
+        "places", F.filter(F.array(*places), lambda place: place.between(1, F.col("count")))
     ).where(F.size("places") > 0)
 
     in_bucket = Window.partitionBy(*by, "bucket").orderBy("key")
@@ -63,7 +63,7 @@ def _cut(
         .groupBy(*by)
         .agg(F.max("_group_rows").alias("_group_rows"), F.collect_list("key").alias("_cuts"))
     )
-    part = F.size(F.filter("_cuts", lambda last_of_part: key > last_of_part))
+    part = sum(F.when(key > F.get("_cuts", cut), 1).otherwise(0) for cut in range(len(places)))
     return attach(rows, cuts, by).withColumn("_part", part).drop("_cuts")
 
 

@@ -17,8 +17,8 @@ from foldcast.storage.scratch import materialize
 
 FILE = ["dataset", "fold", "file_name"]
 
-# How a missing value may be spelled in a field.
-MISSING_FIELDS = ["", "nan", "NaN"]
+# How a missing value may be spelled in a field: as nothing, "nan" or "NaN".
+MISSING_FIELD = r"\A\s*+(?:nan|NaN)?+\s*+\z"
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def _place_of(column_name: str) -> Column:
 
 
 def _field() -> Column:
-    return trim_ascii(F.get("fields", "place"))
+    return F.get("fields", "place")
 
 
 def evaluate(submissions: Submissions, truth: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def to_float32(submissions: Submissions) -> Conversion:
         F.coalesce("wanted", F.lit(0)).alias("first"),
         F.coalesce("wanted", F.size("columns") - 1).alias("last"),
     )
-    missing = F.coalesce(_field().isin(MISSING_FIELDS), F.lit(True))
+    missing = F.coalesce(_field().rlike(MISSING_FIELD), F.lit(True))
     first_numeric = (
         attach(records, candidates, FILE, "inner")
         .withColumn("place", F.explode(F.sequence("first", "last")))

@@ -32,14 +32,18 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def parallel_jobs(spark: SparkSession) -> int:
+    """How many jobs :func:`in_parallel` submits at once."""
+    return int(spark.conf.get(PARALLEL_JOBS_SETTING, str(DEFAULT_PARALLEL_JOBS)))
+
+
 def in_parallel[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run ``job`` on every item, several at a time, and return the results in order.
 
     One model fit leaves a cluster idle between its stages; submitting several fills the gaps.
     The first failure is raised, and jobs that have not started by then never do.
     """
-    workers = int(spark.conf.get(PARALLEL_JOBS_SETTING, str(DEFAULT_PARALLEL_JOBS)))
-    pool = ThreadPoolExecutor(workers)
+    pool = ThreadPoolExecutor(parallel_jobs(spark))
     try:
         # Each call is wrapped on its own so that it gets its own copy of the job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

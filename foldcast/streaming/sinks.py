@@ -13,8 +13,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from foldcast.storage import editions, files
 from foldcast.storage.keyed_table import KeyedTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Late and repeated rows count however far apart they come, so state never expires. It is kept on
+# disk, and each batch uploads only its changes.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -28,17 +35,17 @@ class StreamJob:
     def start(self, **trigger: object) -> StreamingQuery:
         """Run in the background from where the job last stopped, with any trigger options.
 
-        Late and repeated rows count however far apart they come, so state never expires. It is
-        therefore kept on disk, unless the session has chosen a state store itself.
+        ``STATE_DEFAULTS`` apply to this query wherever the session has no setting of its own.
         """
         writer = self.writer.trigger(**trigger) if trigger else self.writer
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
+        unset = [name for name in STATE_DEFAULTS if self.spark.conf.get(name, None) is None]
         try:
+            for name in unset:
+                self.spark.conf.set(name, STATE_DEFAULTS[name])
             return writer.start()
         finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
+            for name in unset:
+                self.spark.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived, stop, and return the stored result."""
