@@ -10,6 +10,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from foldcast.functions.schema import (
     Kind,
@@ -70,8 +71,11 @@ class Levels:
             F.col(profiling.value_column(kind)).alias("_level"),
             F.col("code").alias(column),
         )
-        keyed = rows.withColumn("_level", profiling.stored_value(feature, kind))
-        size = self.sizes.get(feature, 0)
+        level = profiling.stored_value(feature, kind)
+        if kind == Kind.INTEGER and isinstance(rows.schema[feature].dataType, FractionalType):
+            # Files with gaps often hold integers as floats; a true fraction is no known level.
+            level = F.when(level == named(feature), level)
+        keyed, size = rows.withColumn("_level", level), self.sizes.get(feature, 0)
         return attach(keyed, codes, [*self.by, "_level"], size=size).drop("_level")
 
     def save(self, folder: str) -> None:
@@ -87,9 +91,10 @@ class Levels:
         return cls(spark.read.parquet(f"{folder}/levels"), **summary)
 
 
-def _ordinal(name: str, code: str, gap: int | None = None) -> Column:
+def _ordinal(name: str, kind: Kind, code: str, gap: int | None = None) -> Column:
     """A feature's looked-up ``code``, with unseen values and gaps told apart."""
-    return F.when(named(name).isNull(), gap).otherwise(F.coalesce(code, F.lit(UNSEEN)))
+    value = named(name) if kind == Kind.TEXT else nan_to_null(named(name).try_cast("double"))
+    return F.when(value.isNull(), gap).otherwise(F.coalesce(code, F.lit(UNSEEN)))
 
 
 @dataclass(frozen=True)
@@ -133,7 +138,7 @@ class OrdinalEncoder:
         roles = self.roles.withColumnRenamed("categorical", "_categorical")
         encoded = attach(rows, roles, self.levels.by)
         for name in self.coded:
-            value = _ordinal(name, "_code", gap)
+            value = _ordinal(name, kinds[name], "_code", gap)
             if kinds[name] != Kind.TEXT:
                 value = F.when(F.array_contains("_categorical", name), value).otherwise(named(name))
             encoded = self.levels.look_up(encoded, name, kinds[name], "_code")
@@ -215,7 +220,7 @@ class TreePreparation:
             elif feature.coded:
                 code = f"_code{place}"
                 prepared = self.levels.look_up(prepared, feature.source, feature.kind, code)
-                value = _ordinal(feature.source, code)
+                value = _ordinal(feature.source, feature.kind, code)
             values.append(nan_to_null(value.try_cast("double")))
         return prepared.select(*map(quote, rows.columns), F.array(*values).alias(column))
 

@@ -90,11 +90,11 @@ def number_rows(
         combine=lambda earlier, later: F.coalesce(earlier + later, earlier, later, F.lit(0)),
     )
     place = F.row_number().over(Window.partitionBy(*block).orderBy(order)) - 1
+    kept = [quote(column) for column in rows.columns if column != name]
     return (
-        blocked.withColumn(name, place)
+        blocked.withColumn("_in_block", place)
         .join(offsets, block, "left")
-        .withColumn(name, F.col("_offset") + F.col(name))
-        .drop("_block", "_offset", *sections)
+        .select(*kept, (F.col("_offset") + F.col("_in_block")).alias(name))
     )
 
 

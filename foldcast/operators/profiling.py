@@ -169,11 +169,9 @@ def approximate_quantiles(
         "n": [F.count(value) for value in values],
         "quantiles": [F.percentile_approx(value, wanted, accuracy) for value in values],
     }
+    found = F.col("quantiles").cast("array<double>")
     return per_feature(rows, by, features, measures).select(
-        *by,
-        "feature",
-        "n",
-        *(F.get("quantiles", place).alias(name) for place, name in enumerate(shares)),
+        *by, "feature", "n", *(F.get(found, place).alias(name) for place, name in enumerate(shares))
     )
 
 

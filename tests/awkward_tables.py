@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from tests.support import INF, NAN, data_folder
 
-TEXTS = [None, "", " ", "nan", "NaN", "10", "2", "a", "A", "a ", "é", "é", "￮"]
+TEXTS = [None, "", " ", "nan", "NaN", "10", "2", "a", "A", "a ", "\u00e9", "e\u0301", "\uffee"]
 TEXTS += ["\U0001f697", "1.9", " .9\t", "3.", "\v-1E+2\n", "1.9d", "1,5", "0x1p3", "1e999", "٣"]
 VALUES = {
     pa.string(): TEXTS,
@@ -36,7 +36,8 @@ FOLDS |= {"9" * 22: (8, 1), "4\n": (2, 2), "٣": (2, 1)}
 
 TAGS = ["Bagging/oob_r2_iter", "Bagging/OOB_R2_iter", "KFold/final_val_r2", "Tree/val_r2", "VAL_R2"]
 TAGS += ["Tree/val_r2_tree_a", "Bagging/final_oob_r2", "Tree/selected_model_r2", "KFold/mean_r2"]
-LOG_DIRS = ["a/Bagging", "kfold/tree", "street", "BASED", "other", "tree/bagging", "Kfold"]
+LOG_DIRS = ["a/Bagging", "kfold/tree", "street", "BASED", "other", "tree/bagging", "\u212afold"]
+LOG_FILES = ["events.out.tfevents.1", "events.out.tfevents.2", "eventsXout.tfevents"]
 
 PREDICTION_FILES = {
     "plain.csv": ("y_pred", ["1.5", "-2e1", " 3. \r", "+.5"]),
@@ -143,7 +144,7 @@ def _metric_events(draw: random.Random) -> list[tuple]:
     for event_id in range(500):
         job = draw.randrange(25)
         log_dir = f"{LOG_DIRS[job % len(LOG_DIRS)]}/{job % 20}"
-        name = draw.choice(["events.out.tfevents.1", "events.out.tfevents.2", "eventsXout.tfevents"])
+        name = draw.choice(LOG_FILES)
         reading = draw.choice([_number(draw)] * 12 + [0.5, 40.0, -40.0])
         tag, step = draw.choice(TAGS), draw.randrange(3)
         events.append((event_id, job, log_dir, name, tag, step, reading, _moment(draw)))

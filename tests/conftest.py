@@ -7,8 +7,11 @@ from pyspark.sql import SparkSession
 
 from foldcast.operators.joins import BROADCAST_SETTING
 from foldcast.session import build_session
+from foldcast.sources.catalog import open_dataset
+from foldcast.sources.dataset import Dataset
 from foldcast.sources.tables import small_table
 from tests.awkward_tables import write_awkward_tables
+from tests.rentals import write_rentals
 from tests.support import data_folder
 
 
@@ -70,3 +73,15 @@ def samples() -> str:
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder of small tables that are full of corner cases."""
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def rentals_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder with one small dataset, ``rentals``, whose target can be learned."""
+    return write_rentals(tmp_path_factory.mktemp("rentals"))
+
+
+@pytest.fixture(scope="session")
+def rentals(spark: SparkSession, rentals_dir: str) -> Dataset:
+    """That dataset, opened."""
+    return open_dataset(spark, rentals_dir, "rentals")

@@ -2,6 +2,7 @@
 
 import math
 import os
+import statistics
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -9,7 +10,9 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from foldcast.jobs.run import metric_log
 
 NAN = math.nan
 INF = math.inf
@@ -57,6 +60,21 @@ def r2_of(target: Sequence[float], prediction: Sequence[float]) -> float:
     return 1 - np.mean((target[known] - prediction[known]) ** 2) / np.var(target[known])
 
 
+def prune_by_definition(curves):
+    """For each curve of (step, reading): its state, last point and the complete trials before."""
+    complete = []
+    for curve in curves:
+        outcome = ("complete", *curve[-1])
+        for place, (step, reading) in enumerate(curve if len(complete) >= 5 else []):
+            peers = [earlier[step] for earlier in complete if step in earlier]
+            if peers and max(value for _, value in curve[: place + 1]) < statistics.median(peers):
+                outcome = ("pruned", step, reading)
+                break
+        yield (*outcome, len(complete))
+        if outcome[0] == "complete":
+            complete.append(dict(curve))
+
+
 def newest_edition(output: Path | str) -> Path:
     """The folder of an output's newest complete edition."""
     return max(Path(output).glob("edition=*/_COMPLETE")).parent
@@ -69,6 +87,12 @@ def read_csv_pieces(folder: Path) -> pd.DataFrame:
     return pd.concat([piece for piece in pieces if len(piece)], ignore_index=True)
 
 
+def logged(spark: SparkSession, output: Path | str) -> dict[str, list]:
+    """The readings in an output folder's metric log, by tag and in order of writing."""
+    events = frame(metric_log(spark, str(output)).events(), "event_id")
+    return events.groupby("tag")["reading"].agg(list).to_dict()
+
+
 def _sort_key(row: Sequence) -> list:
     return [(value is None, 0 if value is None else value) for value in row]
 
