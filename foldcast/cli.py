@@ -11,17 +11,17 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldcast.jobs import automl, bagging, ensemble, folds, kfold, per_fold, scoring, trees
+from foldcast.jobs import bagging, ensemble, folds, kfold, per_fold, regressor, scoring, trees
 from foldcast.jobs.run import metric_log
 from foldcast.jobs.submissions import evaluate_file, export_files
 from foldcast.learners.boosting import TREE_SPACES
 from foldcast.learners.search import QUICK, THOROUGH, Effort
+from foldcast.learners.store import find_members, save_model
 from foldcast.operators import logs
 from foldcast.operators.folds import overview, validate
 from foldcast.session import build_session
-from foldcast.sources.catalog import for_each_dataset, open_dataset
+from foldcast.sources.catalog import fold_files, open_dataset, open_datasets
 from foldcast.sources.dataset import Dataset
-from foldcast.sources.fold_folders import read_test_folders
 from foldcast.sources.fold_table import FoldTable
 from foldcast.sources.prediction_files import read_submission
 
@@ -46,6 +46,7 @@ ARGUMENTS = {
     "--replicates": {"type": int, "default": 30},
     "--fraction": {"type": float, "default": 0.8, "help": "size of a bootstrap sample"},
     "--test-share": {"type": Fraction, "default": folds.CLEAN_TEST_SHARE},
+    "--pattern": {"default": per_fold.FOLD_MODELS, "help": "file names of the models"},
     "--strict": {"action": "store_true", "help": "fail on a fold that is unusable"},
     "--effort": {"choices": list(EFFORTS), "default": "thorough"},
 }
@@ -70,7 +71,8 @@ def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
 
 def _effort(args: Namespace) -> Effort:
     given = {field.name: getattr(args, field.name) for field in fields(Effort)}
-    return replace(EFFORTS[args.effort], **{k: v for k, v in given.items() if v is not None})
+    overrides = {name: limit for name, limit in given.items() if limit is not None}
+    return replace(EFFORTS[args.effort], **overrides)
 
 
 @_command("dataset", "output", "--fold", "--seed", "--learner", "--effort")
@@ -83,7 +85,7 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("dataset", "output", "--fold", "--seed")
 def fit_predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit one model on a fold, by default fold 1, and write its test predictions."""
-    return automl.fit_predict(_dataset(spark, args), args.output, args.fold or "1", args.seed)
+    return regressor.fit_predict(_dataset(spark, args), args.output, args.fold or "1", args.seed)
 
 
 @_command("dataset", "output", "--fold", "--seed", "--learner", "--effort")
@@ -142,6 +144,13 @@ def train_per_fold(spark: SparkSession, args: Namespace) -> dict:
     return asdict(per_fold.train_per_fold(_dataset(spark, args), args.output, args.seed))
 
 
+@_command("model", "output", "--pattern")
+def average_models(spark: SparkSession, args: Namespace) -> dict:
+    """Find the models of a folder by name and save their mean as one model."""
+    found = find_members(spark, args.model, args.pattern)
+    return {"path": save_model(spark, found, args.output), "members": list(found.members)}
+
+
 @_command("dataset", "model", "output", "--fold")
 def score_ensemble(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score test rows with a saved weighted ensemble."""
@@ -169,7 +178,7 @@ def score_per_fold(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("dataset", "model", "output")
 def score_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score every test file in a folder or its sub-folders with any saved model."""
-    return scoring.score_test_files(read_test_folders(spark, args.dataset), args.model, args.output)
+    return scoring.score_test_folder(spark, args.dataset, args.model, args.output)
 
 
 @_command("dataset", "output", "--fold", "--seed")
@@ -205,17 +214,14 @@ def export(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("data_dir")
 def list_folds(spark: SparkSession, args: Namespace) -> DataFrame:
     """List all datasets with their folds and file lengths."""
-    report = for_each_dataset(
-        spark, args.data_dir, lambda dataset: overview(dataset.features, dataset.target_files)
-    )
+    report = overview(fold_files(open_datasets(spark, args.data_dir)))
     return report.orderBy("dataset", report["fold_rank"].asc_nulls_last())
 
 
 @_command("dataset", "--strict")
 def check_folds(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check that every fold has its files and that they pair up."""
-    dataset = _dataset(spark, args)
-    report = validate(dataset.features, dataset.target_files, args.strict)
+    report = validate(fold_files([_dataset(spark, args)]), args.strict)
     return report.orderBy("fold_usable", "fold", "split")
 
 

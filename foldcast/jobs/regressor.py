@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.functions.metrics import r2
-from foldcast.functions.values import finite, is_finite
+from foldcast.functions.values import is_finite
+from foldcast.jobs.scoring import in_row_order
 from foldcast.learners import additive
 from foldcast.learners.basis import fit_basis
 from foldcast.learners.model import Model
 from foldcast.learners.search import draw_settings, first_best, mean_and_deviation
 from foldcast.learners.training_set import TrainingSet
-from foldcast.operators.ordering import number_rows
 from foldcast.sources.dataset import Dataset
 from foldcast.sources.prediction_files import write_csv
 from foldcast.storage.scratch import materialize
@@ -64,8 +64,8 @@ def fit_predict(dataset: Dataset, output: str, fold: str = "1", seed: int = 42)
     """
     data = dataset.fold(fold)
     fitted = TabularRegressor(seed).fit(data.labelled(data.train))
-    scored = fitted.transform(number_rows(data.test)).select("row_id", "row_index", "prediction")
-    scored = materialize(data.with_targets(scored).withColumn("target", finite("target")))
+    predictions = in_row_order(fitted.transform(data.test), "prediction")
+    scored = materialize(data.with_finite_targets(predictions))
     write_csv(scored, f"{output}/predictions", ["prediction"])
     score = scored.agg(r2("prediction")).first()[0]
     log.info("Test R2 on fold %s of dataset %s: %s", fold, dataset.name, score)

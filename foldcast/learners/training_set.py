@@ -46,14 +46,17 @@ class TrainingSet:
     @classmethod
     def of(cls, labelled: DataFrame) -> Self:
         """Lay out rows that have ``row_id``, features and a finite ``target``."""
-        count = labelled.count()
+        ids = materialize(labelled.select("row_id"))
+        count = ids.count()
         if not count:
             raise ValueError("There are no train rows with a target")
         cells = count * len(labelled.columns)
         cores = labelled.sparkSession.sparkContext.defaultParallelism
         wanted = max(min(cores, cells / MIN_PARTITION_CELLS), cells / MAX_PARTITION_CELLS)
         partitions = math.ceil(min(wanted, count / BLOCK_ROWS))
-        return cls(materialize(deal_blocks(number_rows(labelled), partitions)), count, partitions)
+        # Numbering the bare ids spares the feature rows a shuffle.
+        numbered = labelled.drop("row_index").join(number_rows(ids), "row_id", "left")
+        return cls(materialize(deal_blocks(numbered, partitions)), count, partitions)
 
     def lay_out(self, rows: DataFrame) -> DataFrame:
         """Checkpoint rows derived from this set in its own layout."""

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.functions.schema import (
@@ -65,13 +65,15 @@ def absent_columns(rows: DataFrame, expected: Sequence[str]) -> list[str]:
     return absent
 
 
-def align_columns(rows: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """Give a table exactly the ``expected`` features in that order, with 0 for those it lacks."""
+def expected_columns(rows: DataFrame, expected: Sequence[str]) -> list[Column]:
+    """The expected columns of a table in that order, with 0 for those that it lacks."""
     absent = absent_columns(rows, expected)
-    return rows.select(
-        *bookkeeping_columns(rows),
-        *(F.lit(0.0).alias(name) if name in absent else named(name) for name in expected),
-    )
+    return [(F.lit(0.0) if name in absent else named(name)).alias(name) for name in expected]
+
+
+def align_columns(rows: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Replace a table's features by its :func:`expected_columns`."""
+    return rows.select(*bookkeeping_columns(rows), *expected_columns(rows, expected))
 
 
 def align_outer(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:

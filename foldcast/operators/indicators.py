@@ -23,6 +23,7 @@ from foldcast.operators.columns import expand_timestamps, fill_zero
 from foldcast.operators.encoding import Levels
 from foldcast.operators.joins import attach, repeat_rows
 from foldcast.operators.ordering import rank_rows
+from foldcast.session import small_table
 
 # Beyond this many columns a matrix is only available as its non-zero cells.
 MAX_DENSE_COLUMNS = 2000
@@ -60,8 +61,8 @@ def one_hot_with_missing(rows: DataFrame) -> NumberedIndicators:
         number = F.coalesce(F.col("_code") + start, F.lit(gap))
         encoded = encoded.withColumn(name, number).drop("_code")
 
-    starts = rows.sparkSession.createDataFrame(spans, "feature string, start bigint, gap bigint")
-    for_levels = levels.table.join(F.broadcast(starts), "feature").select(
+    starts = small_table(rows.sparkSession, "feature string, start bigint, gap bigint", spans)
+    for_levels = levels.table.join(starts, "feature").select(
         (F.col("code") + F.col("start")).alias("column_index"),
         "feature",
         _level_text(feature_names(rows, Kind.BOOLEAN)).alias("level"),

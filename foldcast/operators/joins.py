@@ -25,6 +25,11 @@ def size_in_bytes(table: DataFrame) -> Column:
     return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
+def measure(table: DataFrame) -> int:
+    """How many bytes the rows of a table take in memory."""
+    return table.agg(size_in_bytes(table)).first()[0]
+
+
 def attach(
     rows: DataFrame,
     table: DataFrame,
@@ -43,7 +48,7 @@ def attach(
         return rows.withColumn("_only", only_row).select(*map(quote, rows.columns), "_only.*")
     if size is None:
         table = materialize(table)
-        size = table.agg(size_in_bytes(table)).first()[0]
+        size = measure(table)
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if size <= limit:
         return rows.join(F.broadcast(table), list(keys), how)

@@ -6,8 +6,8 @@ Calling one again with the same ``output`` resumes it and takes in only the file
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.functions.folds import is_numbered, is_numbered_below, is_test
-from foldcast.jobs.automl import TabularRegressor
 from foldcast.jobs.folds import CLEAN_FOLD
+from foldcast.jobs.regressor import TabularRegressor
 from foldcast.learners.store import save_model
 from foldcast.sources.catalog import open_dataset
 from foldcast.sources.tables import read_table, stream_table

@@ -1,11 +1,14 @@
-"""Session defaults, and running independent Spark jobs side by side."""
+"""Session defaults, small local tables, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 PARALLEL_JOBS_SETTING = "spark.foldcast.parallelJobs"
 DEFAULT_PARALLEL_JOBS = 10
@@ -32,6 +35,16 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def small_table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
+    """A few rows that a job has worked out itself, such as one score per fold.
+
+    They go through Arrow into the query plan, so reading them needs no Python task.
+    """
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def parallel_jobs(spark: SparkSession) -> int:
     """How many jobs :func:`in_parallel` submits at once."""
     return int(spark.conf.get(PARALLEL_JOBS_SETTING, str(DEFAULT_PARALLEL_JOBS)))

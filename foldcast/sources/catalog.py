@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcast.functions.schema import nans_as_nulls
-from foldcast.session import in_parallel
+from foldcast.functions.schema import feature_names, nans_as_nulls
+from foldcast.operators.folds import FoldFiles
+from foldcast.session import in_parallel, small_table
 from foldcast.sources.dataset import Dataset
 from foldcast.sources.fold_folders import FilePair, list_folds, read_fold_folders, read_pairs
 from foldcast.sources.positional import has_column
@@ -45,7 +46,7 @@ def open_dataset(spark: SparkSession, data_dir: str, name: str) -> Dataset:
         features = nans_as_nulls(read_table(spark, data_dir, f"{name}_features"))
         if files.exists(spark, table_path(data_dir, "fold_targets")):
             return Dataset(name, features, read_targets(spark, data_dir))
-        return Dataset(name, features, spark.createDataFrame([], SCHEMAS["fold_targets"]))
+        return Dataset(name, features, small_table(spark, SCHEMAS["fold_targets"], []))
     if list_folds(spark, f"{data_dir}/{name}"):
         return read_fold_folders(spark, f"{data_dir}/{name}")
     raise LookupError(f"No dataset {name} in {data_dir}; it has {list_datasets(spark, data_dir)}")
@@ -64,6 +65,16 @@ def open_files(spark: SparkSession, feature_path: str, target_path: str, split:
     return read_pairs(spark, name, [FilePair("1", split, feature_path, target_path)], strict=True)
 
 
+def open_datasets(
+    spark: SparkSession, data_dir: str, names: Sequence[str] | None = None
+) -> list[Dataset]:
+    """The named datasets of a data folder, by default all. Fails if it has none."""
+    names = names or list_datasets(spark, data_dir)
+    if not names:
+        raise LookupError(f"There are no datasets in {data_dir}")
+    return in_parallel(spark, lambda name: open_dataset(spark, data_dir, name), names)
+
+
 def for_each_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -72,10 +83,27 @@ def for_each_dataset(
 ) -> DataFrame:
     """One report over the named datasets, by default all, led by a ``dataset`` column."""
 
-    def labelled(name: str) -> DataFrame:
-        return report(open_dataset(spark, data_dir, name)).select(F.lit(name).alias("dataset"), "*")
-
-    names = names or list_datasets(spark, data_dir)
-    if not names:
-        raise LookupError(f"There are no datasets in {data_dir}")
-    return reduce(DataFrame.unionByName, in_parallel(spark, labelled, names))
+    def labelled(dataset: Dataset) -> DataFrame:
+        return report(dataset).select(F.lit(dataset.name).alias("dataset"), "*")
+
+    reports = in_parallel(spark, labelled, open_datasets(spark, data_dir, names))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def fold_files(datasets: Sequence[Dataset]) -> FoldFiles:
+    """The files of several datasets together. A target table that they share is read once."""
+    ids = (
+        each.features.select("row_id", F.lit(each.name).alias("dataset"), "fold", "split")
+        for each in datasets
+    )
+    targets, remaining = [], list(datasets)
+    while remaining:
+        table = remaining[0].targets
+        sharing = [each.name for each in remaining if each.targets.sameSemantics(table)]
+        targets.append(table.where(F.col("dataset").isin(sharing)))
+        remaining = [each for each in remaining[1:] if each.name not in sharing]
+    return FoldFiles(
+        reduce(DataFrame.unionByName, ids),
+        reduce(DataFrame.unionByName, targets),
+        {each.name: len(feature_names(each.features)) for each in datasets},
+    )

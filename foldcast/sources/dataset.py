@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foldcast.functions.folds import is_numbered, is_test, is_train
 from foldcast.functions.schema import quote
-from foldcast.functions.values import is_finite
+from foldcast.functions.values import finite, is_finite
 
 log = logging.getLogger(__name__)
 
@@ -46,11 +46,6 @@ class Dataset:
         """The test rows, without targets."""
         return self.features.where(is_test())
 
-    @property
-    def target_files(self) -> DataFrame:
-        """The target rows that were delivered under this dataset's name."""
-        return self.targets.where(F.col("dataset") == self.name)
-
     @cached_property
     def targets_by_id(self) -> DataFrame:
         """``row_id`` and ``target``, limited to the features' id range so the scan can skip."""
@@ -63,6 +58,10 @@ class Dataset:
         joined = rows.join(self.targets_by_id, "row_id", "left")
         return joined.select(*map(quote, rows.columns), "target")
 
+    def with_finite_targets(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`with_targets`, with null for an infinite target too."""
+        return self.with_targets(rows).withColumn("target", finite("target"))
+
     def labelled(self, rows: DataFrame) -> DataFrame:
         """Those of the rows that have a finite ``target``, with it."""
         return self.with_targets(rows).where(is_finite("target"))

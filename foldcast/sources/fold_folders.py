@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from foldcast.functions.folds import SPLITS
 from foldcast.functions.schema import BOOKKEEPING, feature_columns, quote
 from foldcast.operators.ordering import sorted_ranges
-from foldcast.session import in_parallel
+from foldcast.session import in_parallel, small_table
 from foldcast.sources.dataset import Dataset
 from foldcast.sources.positional import read_positional
 from foldcast.sources.tables import SCHEMAS
@@ -115,7 +115,7 @@ def read_pairs(
     ]
     keyed = features.rows.select(row_id.alias("row_id"), *origin, *map(quote, columns))
     if targets.rows is None:
-        return Dataset(name, keyed, spark.createDataFrame([], SCHEMAS["fold_targets"]))
+        return Dataset(name, keyed, small_table(spark, SCHEMAS["fold_targets"], []))
     # No feature row has a negative id, so these rows stay countable but unpaired.
     target_id = F.when(F.col("_file").isin(uneven), -row_id - 1).otherwise(row_id).alias("row_id")
     labels = targets.rows.select(target_id, F.lit(name).alias("dataset"), *origin, "target")

@@ -56,8 +56,10 @@ def has_column(spark: SparkSession, path: str, name: str) -> bool:
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
     declaration = rf"^\s*\w+ \w+ {re.escape(name)}(;| \(| =)"
-    schema = _declared_schema(spark, pieces_of(spark, path)[0])
-    return bool(re.search(declaration, schema, re.MULTILINE))
+    # A partitioned table keeps its pieces several folders down.
+    while (first := pieces_of(spark, path)[0]) != path:
+        path = first
+    return bool(re.search(declaration, _declared_schema(spark, path), re.MULTILINE))
 
 
 def read_positional(

@@ -1,11 +1,8 @@
 """The tables of a data folder: one ``<name>.parquet`` file or folder each."""
 
 import re
-from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # What training runs leave behind. Feature tables differ by dataset and bring their own schema.
@@ -62,13 +59,3 @@ def stream_table(
         .option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES))
         .parquet(pattern)
     )
-
-
-def small_table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
-    """A few rows that a job has worked out itself, such as one score per fold.
-
-    They go through Arrow into the query plan, so reading them needs no Python task.
-    """
-    declared = StructType.fromDDL(schema)
-    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

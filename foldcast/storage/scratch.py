@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcast.storage import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -15,14 +17,15 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     active = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or active
-    if not folder:
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None):
+        if not (active and active.startswith(files.qualified(spark, folder))):
+            context.setCheckpointDir(folder)
+        return folder
+    if not active:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="foldcast-")
-    if not active:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="foldcast-"))
+    return context.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:

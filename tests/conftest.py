@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from foldcast.operators.joins import BROADCAST_SETTING
-from foldcast.session import build_session
+from foldcast.session import build_session, small_table
 from foldcast.sources.catalog import open_dataset
 from foldcast.sources.dataset import Dataset
-from foldcast.sources.tables import small_table
 from tests.awkward_tables import write_awkward_tables
 from tests.rentals import write_rentals
 from tests.support import data_folder

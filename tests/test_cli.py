@@ -79,6 +79,8 @@ def test_fold_models_are_trained_and_scored(command, flats, tmp_path):
     command("score-per-fold", flats, tmp_path / "per_fold", tmp_path)
     side_file = newest_edition(tmp_path / "r2") / "r2.txt"
     assert side_file.read_text() == f"{report['pooled_r2']:.6f}\n"
+    averaged = command("average-models", tmp_path / "per_fold", tmp_path / "mean")
+    assert json.loads(averaged)["members"] == ["fold1", "fold2"]
     assert "context_rows" in command("score-in-context", flats, tmp_path, "--fold", 1)
 
 

@@ -8,7 +8,7 @@ import pytest
 from foldcast.jobs import folds as fold_jobs
 from foldcast.operators.folds import leakage, validate
 from foldcast.plans import expected_sql, folds
-from foldcast.sources.catalog import list_datasets, open_dataset, open_files
+from foldcast.sources.catalog import fold_files, list_datasets, open_dataset, open_files
 from foldcast.sources.fold_folders import list_folds, read_fold_folders, read_test_folders
 from foldcast.sources.fold_table import FoldTable
 from tests.support import NAN, assert_same_table, frame, query, run_sql, tuples
@@ -107,8 +107,8 @@ def test_strict_reading_accepts_only_missing_test_targets(spark, homes):
 
 
 def test_strict_validation_fails_on_an_unusable_fold(spark, homes):
-    dataset = open_dataset(spark, str(homes.parent), "homes")
-    report = validate(dataset.features, dataset.target_files)
+    files = fold_files([open_dataset(spark, str(homes.parent), "homes")])
+    report = validate(files)
     assert tuples(report, "fold", "split", "status", "fold_usable") == [
         ("1", "test", "no_features", False),
         ("1", "train", "ok", False),
@@ -118,7 +118,7 @@ def test_strict_validation_fails_on_an_unusable_fold(spark, homes):
         ("2", "train", "ok", True),
     ]
     with pytest.raises(ValueError, match="Fold 1 .* no_features"):
-        validate(dataset.features, dataset.target_files, strict=True)
+        validate(files, strict=True)
 
 
 def test_features_may_not_take_the_names_of_bookkeeping_columns(spark, tmp_path):

@@ -10,6 +10,7 @@ from foldcast.functions.metrics import mse
 from foldcast.learners import additive, training_set
 from foldcast.learners.basis import fit_basis, model_inputs
 from foldcast.learners.boosting import TreeModel, TreeSettings, boost_until_stale, with_vectors
+from foldcast.learners.external import predict_in_python
 from foldcast.learners.in_context import score_in_context
 from foldcast.learners.network import Network
 from foldcast.learners.search import Range, draw_settings, first_best
@@ -140,3 +141,19 @@ def test_contexts_and_chunks_stay_small_when_all_rows_are_alike(spark):
         scored.agg(F.count("*"), F.max("context_rows"), F.max("prediction"))
     )
     assert count == 15_000 and context < 260 and chunk < 2000
+
+
+def test_any_python_model_is_scored_in_chunks_of_its_own_columns(table, caplog):
+    def load():
+        def predict(chunk):
+            if list(chunk) != ["size_(m2)", "absent", "city"] or len(chunk) > 3:
+                raise ValueError(chunk)
+            return chunk["size_(m2)"].fillna(-1) + chunk["absent"] + chunk["city"].str.len()
+
+        return predict
+
+    flats = [(at, "ab", float(at) if at else None, True) for at in range(50)]
+    rows = table("row_id bigint, city string, `size_(m2)` double, extra boolean", flats).coalesce(1)
+    scored = predict_in_python(rows, load, ["size_(m2)", "absent", "city"], chunk_rows=3)
+    assert tuples(scored, "row_id", "prediction") == [(at, (at or -1) + 2) for at in range(50)]
+    assert "absent" in caplog.text

@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from foldcast.functions.folds import is_test
-from foldcast.jobs import automl, bagging, ensemble, kfold, per_fold, trees
+from foldcast.jobs import bagging, ensemble, kfold, per_fold, regressor, trees
 from foldcast.jobs.run import metric_log
 from foldcast.learners.store import load_model
 from foldcast.operators import logs
@@ -118,18 +118,19 @@ def test_without_a_sound_fold_there_are_no_scores(rentals, tmp_path):
 
 
 def test_fit_predict_needs_no_test_targets(rentals, tmp_path):
-    scored = frame(automl.fit_predict(rentals, str(tmp_path), fold="2"), "row_index")
+    scored = frame(regressor.fit_predict(rentals, str(tmp_path), fold="2"), "row_index")
     blind = replace(rentals, targets=rentals.targets.where(~is_test()))
-    unscored = frame(automl.fit_predict(blind, str(tmp_path), fold="2"), "row_index")
+    unscored = frame(regressor.fit_predict(blind, str(tmp_path), fold="2"), "row_index")
     written = read_csv_pieces(newest_edition(tmp_path / "predictions"))
     assert [*scored["prediction"]] == [*unscored["prediction"]] == [*written["prediction"]]
     assert scored["test_r2"].min() > 0.9 and unscored["test_r2"].isna().all()
     with pytest.raises(LookupError):
-        automl.fit_predict(rentals, str(tmp_path), fold="3")
+        regressor.fit_predict(rentals, str(tmp_path), fold="3")
 
 
 def test_the_regressor_is_a_stage_for_spark_ml(rentals):
-    fitted = Pipeline(stages=[automl.TabularRegressor()]).fit(rentals.with_targets(rentals.train))
+    stages = Pipeline(stages=[regressor.TabularRegressor()])
+    fitted = stages.fit(rentals.with_targets(rentals.train))
     scored = fitted.transform(rentals.labelled(rentals.test))
     assert r2_of(*zip(*tuples(scored, "target", "prediction"))) > 0.9
 
