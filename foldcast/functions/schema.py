@@ -1,5 +1,6 @@
 """Which columns of a table are features, and of what kind."""
 
+from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -71,9 +72,14 @@ def bookkeeping_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name in BOOKKEEPING]
 
 
+def keep_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The columns with exactly these names, in this order."""
+    return rows.selectExpr(*map(quote, names))
+
+
 def keep_features(rows: DataFrame, features: list[str]) -> DataFrame:
     """The table with its bookkeeping columns and only the given features."""
-    return rows.select(*bookkeeping_columns(rows), *map(quote, features))
+    return keep_columns(rows, [*bookkeeping_columns(rows), *features])
 
 
 def nans_as_nulls(rows: DataFrame) -> DataFrame:

@@ -11,17 +11,14 @@ ASCII_WHITESPACE = " \t\n\v\f\r"
 # white space. The quantifiers are possessive so that a long run of digits is never scanned twice.
 DECIMAL_NUMBER = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 
-# The numbers that stand in for a timestamp. Weekdays count from Monday as 0.
-TIMESTAMP_PARTS = {
-    "year": F.year,
-    "month": F.month,
-    "day": F.dayofmonth,
-    "hour": F.hour,
-    "weekday": F.weekday,
-}
+# The numbers that stand in for a timestamp, named after their SQL functions. Monday is weekday 0.
+TIMESTAMP_PARTS = ("year", "month", "day", "hour", "weekday")
 
 _EPOCH = "timestamp_ntz '1970-01-01 00:00:00'"
 
+# SQL for the microseconds from 1970 to a stored clock time, whatever the session's time zone.
+EPOCH_MICROS = f"((cast({{0}} AS timestamp_ntz) - {_EPOCH}) div interval 1 microsecond)"
+
 
 def nan_to_null(value: Column | str) -> Column:
     """The value, with null as the only spelling of a gap."""
@@ -58,9 +55,9 @@ def parse_number(text: Column) -> Column:
 
 
 def epoch_micros(timestamp: Column) -> Column:
-    """Microseconds from 1970 to the stored clock time, whatever the session's time zone."""
+    """``EPOCH_MICROS`` of a column."""
     elapsed = timestamp.cast("timestamp_ntz") - F.expr(_EPOCH)
-    return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", elapsed, F.expr("interval 1 microsecond"))
 
 
 def from_epoch_micros(micros: Column) -> Column:

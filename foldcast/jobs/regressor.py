@@ -12,12 +12,12 @@ from foldcast.functions.values import is_finite
 from foldcast.jobs.scoring import in_row_order
 from foldcast.learners import additive
 from foldcast.learners.basis import fit_basis
+from foldcast.learners.interactions import with_interactions
 from foldcast.learners.model import Model
 from foldcast.learners.search import draw_settings, first_best, mean_and_deviation
 from foldcast.learners.training_set import TrainingSet
 from foldcast.sources.dataset import Dataset
 from foldcast.sources.prediction_files import write_csv
-from foldcast.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +45,9 @@ class TabularRegressor(Estimator):
         self.seed, self.folds, self.trials = seed, folds, trials
 
     def _fit(self, dataset: DataFrame) -> TabularModel:
-        training = TrainingSet.of(dataset.where(is_finite("target")))
-        dealt = training.dealt(self.folds, self.seed)
-        folds = additive.fold_moments(dealt, fit_basis(training.rows), self.folds)
+        training = TrainingSet.of(dataset.where(is_finite("target")), self.seed)
+        basis = with_interactions(training, fit_basis(training.rows))
+        folds = additive.fold_moments(training.dealt(self.folds), basis, self.folds)
         drawn = draw_settings(additive.PENALTY_SPACE, self.trials, self.seed)
         scores = [
             mean_and_deviation([inside.r2(outside.solve(**chosen)) for outside, inside in folds])[0]
@@ -64,9 +64,9 @@ def fit_predict(dataset: Dataset, output: str, fold: str = "1", seed: int = 42)
     """
     data = dataset.fold(fold)
     fitted = TabularRegressor(seed).fit(data.labelled(data.train))
-    predictions = in_row_order(fitted.transform(data.test), "prediction")
-    scored = materialize(data.with_finite_targets(predictions))
-    write_csv(scored, f"{output}/predictions", ["prediction"])
+    predictions = fitted.transform(data.test).select("row_id", "prediction")
+    scored = in_row_order(data.with_finite_targets(predictions), "prediction", "target")
+    write_csv(scored, f"{output}/predictions", ["prediction"], order=None)
     score = scored.agg(r2("prediction")).first()[0]
     log.info("Test R2 on fold %s of dataset %s: %s", fold, dataset.name, score)
     return scored.drop("target").withColumn("test_r2", F.lit(score).cast("double"))

@@ -5,13 +5,15 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.functions.schema import quote
 from foldcast.learners.basis import Basis, fit_basis
+from foldcast.learners.interactions import with_interactions
 from foldcast.learners.search import THOROUGH, Effort
 from foldcast.learners.training_set import TrainingSet
 from foldcast.operators.evaluation import prediction_histograms
@@ -53,36 +55,47 @@ class Family:
     r2: float | None
 
 
-@dataclass(frozen=True)
+def _shared[T](compute: Callable[[], T]) -> Callable[[], T]:
+    """A value that the first thread to ask computes for all."""
+    lock, remembered = Lock(), cache(compute)
+
+    def value() -> T:
+        with lock:
+            return remembered()
+
+    return value
+
+
 class Run:
     """The rows, output folder, log and settings of a training job."""
 
-    training: TrainingSet
-    output: str
-    log: JobLog
-    seed: int
-    effort: Effort
+    def __init__(
+        self, training: TrainingSet, output: str, job_log: JobLog, seed: int, effort: Effort
+    ) -> None:
+        self.spark = training.rows.sparkSession
+        self.training, self.output, self.log = training, output, job_log
+        self.seed, self.effort = seed, effort
+        self._basis = _shared(lambda: fit_basis(training.rows))
+        self._additive_basis = _shared(lambda: with_interactions(training, self.basis))
+        self._checksum = _shared(lambda: checksum(training.rows))
 
     @property
-    def spark(self) -> SparkSession:
-        """The session that the job runs in."""
-        return self.training.rows.sparkSession
-
-    @cached_property
     def basis(self) -> Basis:
         """The feature preparation of the bagged and the cross-validation models."""
-        return fit_basis(self.training.rows)
+        return self._basis()
 
-    @cached_property
-    def _identity(self) -> tuple:
-        return checksum(self.training.rows), self.seed, self.effort
+    @property
+    def additive_basis(self) -> Basis:
+        """That preparation with the interactions that additive models cannot find themselves."""
+        return self._additive_basis()
 
     def once(self, stage: str, work: Callable[[], dict], *inputs: object) -> dict:
         """Do a stage and keep its outcome, unless an earlier attempt has finished it.
 
         An attempt counts if it had the same train rows, seed and effort, and the same ``inputs``.
         """
-        digest = hashlib.sha256(repr((self._identity, inputs)).encode()).hexdigest()[:16]
+        attempt = self._checksum(), self.seed, self.effort, inputs
+        digest = hashlib.sha256(repr(attempt).encode()).hexdigest()[:16]
         receipts = f"{self.output}/stages/{stage}/{digest}"
         if finished := editions.newest(self.spark, receipts):
             log.info("Stage %s is already finished", stage)
@@ -101,6 +114,6 @@ def training_run(
     """Start a job on a dataset's train rows with a finite target. It sees no test rows."""
     with metric_log(dataset.spark, output).job(dataset.name) as job_log:
         with job_log.timed("Time/total_s"):
-            training = TrainingSet.of(dataset.labelled(dataset.train))
+            training = TrainingSet.of(dataset.labelled(dataset.train), seed)
             log.info("Training on %d rows of dataset %s", training.count, dataset.name)
             yield Run(training, output, job_log, seed, effort)

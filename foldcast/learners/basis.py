@@ -6,16 +6,17 @@ slot, so every row turns into gap-free numbers. Its size depends on the features
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.functions.schema import NUMERIC, Kind, feature_kinds, named
-from foldcast.functions.values import epoch_micros, finite
+from foldcast.functions.schema import Kind, feature_kinds, quote
+from foldcast.functions.values import EPOCH_MICROS
+from foldcast.functions.wide import AS_DOUBLE, HASHED, array_of, for_each
 from foldcast.operators.columns import absent_columns
 from foldcast.operators.profiling import has_value, most_frequent, per_feature, value_counts
 
@@ -29,21 +30,21 @@ _CATEGORICAL = (Kind.TEXT, Kind.BOOLEAN)
 _SKETCH_ACCURACY = 500
 
 
-def _as_number(name: str, kind: Kind) -> Column:
-    """A feature as a double. A level is 53 bits of its hash, so texts never leave the JVM."""
-    if kind in NUMERIC:
-        return named(name).try_cast("double")
+def _as_number(name: str, kind: Kind) -> str:
+    """SQL for a feature as a double. A level is 53 bits of its hash, so texts stay in the JVM."""
+    value = quote(name)
     if kind == Kind.TIMESTAMP:
-        return epoch_micros(named(name)).cast("double")
-    level = F.shiftright(F.xxhash64(named(name).cast("string")), 11)
-    return F.when(named(name).isNotNull(), level.cast("double"))
+        value = EPOCH_MICROS.format(value)
+    elif kind in _CATEGORICAL:
+        value = f"shiftright({HASHED.format(f'string({value})')}, 11)"
+    return AS_DOUBLE.format(value)
 
 
 def model_inputs(rows: DataFrame, kinds: Mapping[str, Kind]) -> Column:
     """The given features as one array of doubles, ``inputs``. An absent column counts as zeros."""
     absent = absent_columns(rows, list(kinds))
-    numbers = [F.lit(0) if name in absent else _as_number(name, kinds[name]) for name in kinds]
-    return F.array(*numbers).cast("array<double>").alias("inputs")
+    numbers = ("0" if name in absent else _as_number(name, kind) for name, kind in kinds.items())
+    return array_of(numbers, "double").alias("inputs")
 
 
 @dataclass(frozen=True)
@@ -67,36 +68,66 @@ class Term:
             return np.where(points[slots] == values, slots, last)
         return np.where(np.isfinite(values), np.interp(values, points, np.arange(last)), last)
 
+    def factor(self, slots: np.ndarray, level: int) -> np.ndarray:
+        """Located values as one number each: a flag for ``level``, or a scale from -2 to 2."""
+        count = len(self.points)
+        if self.categorical:
+            return slots == level
+        return np.where(slots < count, (slots / max(count - 1, 1) - 0.5) * 4, 0)
+
+
+class Interaction(NamedTuple):
+    """A further curve over one ``term``, multiplied by a factor of an ``other`` term."""
+
+    term: int
+    other: int
+    level: int
+
 
 @dataclass(frozen=True)
 class Basis:
-    """The slots of all features side by side, after slot 0 for the intercept.
+    """The slots of all curves side by side, after slot 0 for the intercept.
 
     ``center`` is a typical target. Sums are taken around it to keep them precise.
     """
 
     terms: tuple[Term, ...]
     center: float
+    interactions: tuple[Interaction, ...] = ()
 
     @property
     def kinds(self) -> dict[str, Kind]:
         """The features that the basis reads, in order."""
         return {term.feature: term.kind for term in self.terms}
 
+    @property
+    def curves(self) -> list[Term]:
+        """The term that each curve runs over: all in order, then those of the interactions."""
+        return [*self.terms, *(self.terms[each.term] for each in self.interactions)]
+
     @property
     def starts(self) -> np.ndarray:
-        """The first slot of every term, followed by the number of slots."""
-        return np.cumsum([1, *(len(term.points) + 1 for term in self.terms)])
+        """The first slot of every curve, followed by the number of slots."""
+        return np.cumsum([1, *(len(term.points) + 1 for term in self.curves)])
 
     @property
     def width(self) -> int:
         """The number of slots."""
         return int(self.starts[-1])
 
+    @property
+    def factors(self) -> list[tuple[int, int]]:
+        """The term and level behind every column of :meth:`compact`."""
+        return [
+            (place, level)
+            for place, term in enumerate(self.terms)
+            for level in range(len(term.points) if term.categorical else 1)
+        ]
+
     @property
     def compact_width(self) -> int:
         """The number of columns that :meth:`compact` gives."""
-        return max(1, sum(len(term.points) if term.categorical else 1 for term in self.terms))
+        return max(1, len(self.factors))
 
     def locate(self, inputs: np.ndarray) -> np.ndarray:
         """From a matrix of inputs to each value's slot within its term."""
@@ -105,30 +136,33 @@ class Basis:
             places[:, column] = term.locate(inputs[:, column])
         return places
 
+    def along_curves(self, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray | float]]:
+        """For every curve, each row's slot on it and the factor that its value is taken with."""
+        yield from ((slots, 1.0) for slots in places.T)
+        for term, other, level in self.interactions:
+            yield places[:, term], self.terms[other].factor(places[:, other], level)
+
     def design(self, places: np.ndarray) -> np.ndarray:
         """A gap-free single-precision column per slot; a value between two knots shares both."""
-        starts, share = self.starts[:-1], places % 1
-        matrix = np.zeros((len(places), self.width), np.float32)
+        matrix, rows = np.zeros((len(places), self.width), np.float32), np.arange(len(places))
         matrix[:, 0] = 1
-        np.put_along_axis(matrix, starts + np.ceil(places).astype(int), share, axis=1)
-        np.put_along_axis(matrix, starts + places.astype(int), 1 - share, axis=1)
+        for start, (slots, factor) in zip(self.starts, self.along_curves(places)):
+            lower = slots.astype(int)
+            share = slots - lower
+            matrix[rows, start + lower + (share > 0)] = share * factor
+            matrix[rows, start + lower] = (1 - share) * factor
         return matrix
 
     def compact(self, places: np.ndarray) -> np.ndarray:
         """Gap-free single-precision columns: one centred scale per number, one flag per level."""
-        columns = [] if self.terms else [np.zeros((len(places), 1))]
-        for term, slots in zip(self.terms, places.T[:, :, None]):
-            count = len(term.points)
-            if term.categorical:
-                columns.append(slots == np.arange(count))
-            else:
-                scale = (slots / max(count - 1, 1) - 0.5) * 4
-                columns.append(np.where(slots < count, scale, 0))
-        return np.hstack(columns, dtype=np.float32)
+        matrix = np.zeros((len(places), self.compact_width), np.float32)
+        for column, (term, level) in enumerate(self.factors):
+            matrix[:, column] = self.terms[term].factor(places[:, term], level)
+        return matrix
 
     def to_json(self) -> dict:
         """The basis as a JSON document."""
-        return {"center": self.center, "terms": [vars(term) for term in self.terms]}
+        return {**vars(self), "terms": [vars(term) for term in self.terms]}
 
     @classmethod
     def from_json(cls, document: Mapping) -> Self:
@@ -137,7 +171,15 @@ class Basis:
             Term(term["feature"], Kind(term["kind"]), tuple(term["points"]))
             for term in document["terms"]
         )
-        return cls(tuple(terms), document["center"])
+        interactions = (Interaction(*each) for each in document["interactions"])
+        return cls(tuple(terms), document["center"], tuple(interactions))
+
+
+def shared_inputs(bases: Sequence[Basis]) -> tuple[dict[str, Kind], list[list[int]]]:
+    """The features that any of the bases reads, and for each basis where its own are among them."""
+    kinds = {name: kind for basis in bases for name, kind in basis.kinds.items()}
+    places = {name: place for place, name in enumerate(kinds)}
+    return kinds, [[places[name] for name in basis.kinds] for basis in bases]
 
 
 def fit_basis(train: DataFrame) -> Basis:
@@ -166,21 +208,25 @@ def fit_bases(train: DataFrame, by: Sequence[str]) -> dict[tuple, Basis]:
     }
 
 
+def _as_numbers(rows: DataFrame, by: Sequence[str], kinds: Mapping[str, Kind]) -> DataFrame:
+    numbers = (f"{_as_number(name, kind)} AS {quote(name)}" for name, kind in kinds.items())
+    return rows.selectExpr(*by, *numbers)
+
+
 def _quantile_knots(
     train: DataFrame, by: Sequence[str], kinds: Mapping[str, Kind], knots: int
 ) -> DataFrame:
-    shares = F.lit(np.linspace(0.01, 0.99, knots).tolist())
-    sketches = [
-        F.percentile_approx(finite(_as_number(name, kind)), shares, _SKETCH_ACCURACY)
-        for name, kind in kinds.items()
-    ]
-    found = per_feature(train, by, list(kinds), {"points": sketches})
+    shares = ", ".join(f"{share}D" for share in np.linspace(0.01, 0.99, knots))
+    finite = "if(abs({0}) < double('infinity'), {0}, null)"
+    sketch = f"percentile_approx({finite}, array({shares}), {_SKETCH_ACCURACY})"
+    found = per_feature(
+        _as_numbers(train, by, kinds), by, list(kinds), {"points": for_each(sketch, kinds)}
+    )
     return found.select(*by, "feature", "points")
 
 
 def _own_levels(train: DataFrame, by: Sequence[str], kinds: Mapping[str, Kind]) -> DataFrame:
-    hashed = train.select(*by, *(_as_number(name, kinds[name]).alias(name) for name in kinds))
-    counts = value_counts(hashed, by, list(kinds)).where(has_value())
+    counts = value_counts(_as_numbers(train, by, kinds), by, list(kinds)).where(has_value())
     return (
         most_frequent(counts, [*by, "feature"], ["real"], OWN_LEVELS)
         .groupBy(*by, "feature")

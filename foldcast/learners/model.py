@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.functions.arrays import to_list_array, to_matrix
-from foldcast.learners.basis import Basis, model_inputs
+from foldcast.learners.basis import Basis, model_inputs, shared_inputs
 from foldcast.storage import files
 
 
@@ -56,8 +56,7 @@ def predict_each(rows: DataFrame, models: Sequence[Model], column: str) -> DataF
         return rows.withColumn(column, F.array(*names)).drop(*names)
 
     bases = list(dict.fromkeys(model.basis for model in models))
-    kinds = {name: kind for basis in bases for name, kind in basis.kinds.items()}
-    read_by = [[list(kinds).index(name) for name in basis.kinds] for basis in bases]
+    kinds, read_by = shared_inputs(bases)
     used_by = [bases.index(model.basis) for model in models]
 
     @F.arrow_udf("array<double>")

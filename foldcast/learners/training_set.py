@@ -12,9 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.operators.bootstrap import BLOCK_ROWS, deal_blocks
-from foldcast.operators.ordering import number_rows
-from foldcast.operators.sampling import deal_folds
+from foldcast.operators.bootstrap import BLOCK_ROWS
+from foldcast.operators.sampling import RandomOrder
 from foldcast.storage.scratch import materialize
 
 # A partition is worth a task from the first size on, and is split beyond the second.
@@ -33,10 +32,11 @@ _SUMS = "model int, slot int, sums binary"
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``count`` rows with a finite ``target``, numbered by ``row_index`` and checkpointed.
+    """``count`` checkpointed rows with a finite ``target``, numbered at random by ``row_index``.
 
-    Which partition a row is in, and where in it, follows from its id alone. Training therefore
-    gives the same models however the input was stored.
+    The order follows from the seed and the ids alone, so training gives the same models however
+    the input was stored. It also makes every partition a random sample, and random splits of
+    exact size a matter of arithmetic on ``row_index``.
     """
 
     rows: DataFrame
@@ -44,34 +44,47 @@ class TrainingSet:
     partitions: int
 
     @classmethod
-    def of(cls, labelled: DataFrame) -> Self:
+    def of(cls, labelled: DataFrame, seed: int = 42) -> Self:
         """Lay out rows that have ``row_id``, features and a finite ``target``."""
-        ids = materialize(labelled.select("row_id"))
-        count = ids.count()
-        if not count:
+        order = RandomOrder.of(labelled, seed)
+        if not order.count:
             raise ValueError("There are no train rows with a target")
-        cells = count * len(labelled.columns)
+        cells = order.count * len(labelled.columns)
         cores = labelled.sparkSession.sparkContext.defaultParallelism
         wanted = max(min(cores, cells / MIN_PARTITION_CELLS), cells / MAX_PARTITION_CELLS)
-        partitions = math.ceil(min(wanted, count / BLOCK_ROWS))
-        # Numbering the bare ids spares the feature rows a shuffle.
-        numbered = labelled.drop("row_index").join(number_rows(ids), "row_id", "left")
-        return cls(materialize(deal_blocks(numbered, partitions)), count, partitions)
+        partitions = math.ceil(min(wanted, order.count / BLOCK_ROWS))
+        return cls(materialize(order.arrange(partitions)), order.count, partitions)
 
-    def lay_out(self, rows: DataFrame) -> DataFrame:
-        """Checkpoint rows derived from this set in its own layout."""
-        return materialize(deal_blocks(rows, self.partitions))
+    @property
+    def keys(self) -> list[str]:
+        """The columns that a learner needs besides the features."""
+        wanted = ("row_index", "fold", "cv_fold", "target")
+        return [name for name in wanted if name in self.rows.columns]
+
+    def restore_order(self, rows: DataFrame) -> DataFrame:
+        """Put this set's rows back in order after a join has moved them."""
+        owner = F.floor(F.col("row_index") / self.count * self.partitions).cast("int")
+        return rows.repartitionById(self.partitions, owner).sortWithinPartitions("row_index")
 
     def partitions_each(self, jobs: int) -> int:
         """How many partitions to give each of several jobs that pass over the rows at once."""
         fewest = math.ceil(self.count * len(self.rows.columns) / MAX_PARTITION_CELLS)
         return min(self.partitions, max(fewest, math.ceil(2 * self.partitions / jobs)))
 
-    def dealt(self, folds: int, seed: int) -> Self:
-        """The same rows with a ``cv_fold`` each."""
-        if self.count < folds:
-            raise ValueError(f"{self.count} rows are too few for {folds} folds")
-        return replace(self, rows=deal_folds(self.rows, folds, seed))
+    def dealt(self, folds: int) -> Self:
+        """The same rows with a ``cv_fold`` each; the first ``count mod folds`` get one more."""
+        if not 2 <= folds <= self.count:
+            raise ValueError(f"{self.count} rows cannot be dealt into {folds} folds")
+        cv_fold = (F.col("row_index") % folds + 1).cast("int")
+        return replace(self, rows=self.rows.withColumn("cv_fold", cv_fold))
+
+    def hold_out(self, one_in: int = 10) -> tuple[Self, DataFrame]:
+        """A pool to learn from, numbered afresh, and the other ``ceil(count / one_in)`` rows."""
+        index = F.col("row_index")
+        held_before = F.call_function("div", index, F.lit(one_in)) + 1
+        pool = self.rows.where(index % one_in > 0).withColumn("row_index", index - held_before)
+        held_out = self.rows.where(index % one_in == 0)
+        return replace(self, rows=pool, count=self.count * (one_in - 1) // one_in), held_out
 
     def add_up(self, columns: Sequence[Column | str], partial: PartialSums) -> list[np.ndarray]:
         """Compute sums for several models in one pass, and add them up over all partitions.

@@ -15,7 +15,7 @@ from foldcast.functions.metrics import FAMILIES, proportional_weights
 from foldcast.functions.values import clamp, finite
 from foldcast.operators.ordering import number_rows
 from foldcast.operators.scaling import unscaled
-from foldcast.storage.scratch import materialize
+from foldcast.storage.scratch import materialize, materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -68,10 +68,12 @@ def row_means(values: DataFrame) -> DataFrame:
 
 def bagged_means(outputs: DataFrame) -> DataFrame:
     """The mean test prediction of the bagged members. Warns about rows that none could predict."""
-    means = materialize(row_means(member_values(outputs_of(outputs, "bag", "test"))))
-    lost = means.where(F.col("members") == 0).select(*ROW)
-    if count := lost.count():
-        examples = [tuple(row) for row in lost.take(_EXAMPLES)]
+    is_lost = F.col("members") == 0
+    means, count = materialize_with(
+        row_means(member_values(outputs_of(outputs, "bag", "test"))), F.count_if(is_lost)
+    )
+    if count:
+        examples = [tuple(row) for row in means.where(is_lost).select(*ROW).take(_EXAMPLES)]
         log.warning("No member could predict %d rows, among them (run, row) %s", count, examples)
     return means
 

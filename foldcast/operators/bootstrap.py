@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.functions.arrays import to_list_array
-from foldcast.operators.ordering import number_rows
-from foldcast.operators.sampling import as_fraction
+from foldcast.operators.sampling import RandomOrder, as_fraction
+from foldcast.session import shuffle_partitions
 
 BLOCK_ROWS = 2048
 
@@ -62,13 +62,6 @@ def plan_samples(population: int, replicates: int, fraction: float, seed: int) -
     return [Sample(seed + number, size, population) for number in range(1, replicates + 1)]
 
 
-def deal_blocks(numbered: DataFrame, partitions: int) -> DataFrame:
-    """Spread numbered rows evenly over partitions, whole blocks at a time and in row order."""
-    block = F.call_function("div", F.col("row_index"), F.lit(BLOCK_ROWS))
-    partition = (block % partitions).cast("int")
-    return numbered.repartitionById(partitions, partition).sortWithinPartitions("row_index")
-
-
 def draw_counts(samples: Sequence[Sample]) -> Column:
     """An array of how often each sample draws the row with this ``row_index``."""
 
@@ -84,11 +77,10 @@ def bootstrap(
     rows: DataFrame, replicates: int = 30, fraction: float = 0.8, seed: int = 42
 ) -> DataFrame:
     """One row per ``replicate`` and ``row_id``: its ``draws``, and whether it is ``out_of_bag``."""
-    ids = rows.select("row_id")
-    samples = plan_samples(ids.count(), replicates, fraction, seed)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = RandomOrder.of(rows.select("row_id"), seed)
+    samples = plan_samples(order.count, replicates, fraction, seed)
     return (
-        deal_blocks(number_rows(ids), partitions)
+        order.arrange(shuffle_partitions(rows.sparkSession))
         .select("row_id", F.posexplode(draw_counts(samples)).alias("place", "draws"))
         .select(
             (F.col("place") + 1).alias("replicate"),

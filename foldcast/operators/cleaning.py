@@ -6,6 +6,7 @@ learned to ``rows``. The rows themselves are not shuffled.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,17 @@ from foldcast.functions.schema import (
     Kind,
     feature_kinds,
     feature_names,
+    keep_columns,
     keep_features,
     named,
-    quote,
 )
 from foldcast.functions.values import clamp, from_epoch_micros
+from foldcast.functions.wide import AS_DOUBLE, for_each, literal_array
 from foldcast.operators import profiling
 from foldcast.operators.joins import attach
 from foldcast.operators.quantiles import Rank, exact_quantiles, quantile, quantile_after_median_fill
+from foldcast.operators.sizes import Sized
+from foldcast.session import side_by_side
 from foldcast.storage.scratch import materialize
 
 # The quantiles at which outliers are capped.
@@ -35,77 +39,97 @@ class NoFeaturesLeft(ValueError):
     """All features are constant in the train rows, so there is nothing to learn from."""
 
 
-def _rewrite(
-    rows: DataFrame,
-    learned: DataFrame,
-    by: Sequence[str],
-    features: Sequence[str],
-    rule: Callable[[str, Column], Column],
-) -> DataFrame:
-    """Replace each feature by ``rule(name, its row of learned)``; that row may be null."""
-    if not features:
-        return rows
-    figures = F.struct(*(name for name in learned.columns if name not in (*by, "feature")))
-    slots = {name: f"_learned{place}" for place, name in enumerate(features)}
-    wide = learned.groupBy(*by).agg(
-        *(
-            F.first(F.when(F.col("feature") == name, figures), ignorenulls=True).alias(slot)
-            for name, slot in slots.items()
+@dataclass(frozen=True)
+class _Step:
+    """What a step has ``learned``, one row per group, and the ``replacements`` that use it."""
+
+    learned: Sized | None
+    by: Sequence[str]
+    replacements: dict[str, Column]
+
+    @classmethod
+    def of(
+        cls,
+        learned: DataFrame,
+        by: Sequence[str],
+        features: Sequence[str],
+        rule: Callable[[str, Column], Column],
+    ) -> Self:
+        """Replace each feature by ``rule(name, its row of learned)``; that row may be null."""
+        if not features:
+            return cls(None, by, {})
+        figures = F.struct(*(name for name in learned.columns if name not in (*by, "feature")))
+        by_name = F.map_from_entries(F.collect_list(F.struct("feature", figures)))
+        in_order = F.transform(literal_array(features), lambda name: F.col("_by_name")[name])
+        wide = learned.groupBy(*by).agg(by_name.alias("_by_name"))
+        return cls(
+            Sized.of(wide.select(*by, in_order.alias("_learned"))),
+            by,
+            {name: rule(name, F.col("_learned")[place]) for place, name in enumerate(features)},
         )
-    )
-    return (
-        attach(rows, wide, by)
-        .withColumns({name: rule(name, F.col(slot)) for name, slot in slots.items()})
-        .select(*map(quote, rows.columns))
-    )
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        if self.learned is None:
+            return rows
+        replaced = attach(rows, self.learned, self.by).withColumns(self.replacements)
+        return keep_columns(replaced, rows.columns)
 
 
-def _rewrite_by_quantiles(
+def _quantile_step(
     rows: DataFrame,
     train: DataFrame,
     by: Sequence[str],
     ranks: Mapping[str, Rank],
     rule: Callable[[Column, Column], Column],
-) -> DataFrame:
+) -> _Step:
     """Replace each numeric feature by ``rule(value as double, its exact train quantiles)``."""
     features = feature_names(rows, *NUMERIC)
-    doubles = train.select(*by, *(named(name).cast("double").alias(name) for name in features))
-    counts = profiling.value_counts(doubles, by, features).withColumnRenamed("real", "value")
+    doubles = train.selectExpr(*by, *for_each(AS_DOUBLE + " AS {0}", features))
+    counts = profiling.value_counts(doubles, by, features).select(
+        *by, "feature", F.col("real").alias("value"), "row_count"
+    )
     learned = exact_quantiles(counts, [*by, "feature"], ranks).drop("n")
-    return _rewrite(
-        rows, learned, by, features, lambda name, found: rule(named(name).cast("double"), found)
+    return _Step.of(
+        learned, by, features, lambda name, found: rule(named(name).cast("double"), found)
     )
 
 
+def _mode_step(rows: DataFrame, train: DataFrame, by: Sequence[str]) -> _Step:
+    kinds = feature_kinds(rows, Kind.TEXT, Kind.BOOLEAN, Kind.TIMESTAMP)
+    counts = profiling.value_counts(train, by, list(kinds)).where(profiling.has_value())
+    modes = profiling.most_frequent(counts, [*by, "feature"], ["whole", "text"], 1)
+
+    def fill(name: str, found: Column) -> Column:
+        mode = found[profiling.value_column(kinds[name])]
+        if kinds[name] == Kind.TIMESTAMP:
+            mode = from_epoch_micros(mode)
+        return F.coalesce(named(name), mode.cast(rows.schema[name].dataType))
+
+    return _Step.of(modes.select(*by, "feature", "whole", "text"), by, list(kinds), fill)
+
+
 def impute_median(rows: DataFrame, train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fill the gaps in numeric features with the exact train median."""
-    ranks = {"median": quantile(0.5)}
-    return _rewrite_by_quantiles(
-        rows, train, by, ranks, lambda value, found: F.coalesce(value, found["median"])
-    )
+
+    def fill(value: Column, found: Column) -> Column:
+        return F.coalesce(value, found["median"])
+
+    return _quantile_step(rows, train, by, {"median": quantile(0.5)}, fill).apply(rows)
 
 
 def cap_outliers(rows: DataFrame, train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Hold numeric features between their exact 1% and 99% train quantiles. Gaps stay gaps."""
+
+    def cap(value: Column, found: Column) -> Column:
+        return clamp(value, found["lowest"], found["highest"])
+
     ranks = {"lowest": quantile(LOWER_SHARE), "highest": quantile(UPPER_SHARE)}
-    return _rewrite_by_quantiles(
-        rows, train, by, ranks, lambda value, found: clamp(value, found["lowest"], found["highest"])
-    )
+    return _quantile_step(rows, train, by, ranks, cap).apply(rows)
 
 
 def impute_mode(rows: DataFrame, train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fill the gaps in other features with the most frequent train value, ties to the lowest."""
-    kinds = feature_kinds(rows, Kind.TEXT, Kind.BOOLEAN, Kind.TIMESTAMP)
-    counts = profiling.value_counts(train, by, list(kinds)).where(profiling.has_value())
-    modes = profiling.most_frequent(counts, [*by, "feature"], ["whole", "text"], 1)
-
-    def fill(name: str, found: Column) -> Column:
-        mode = found[profiling.value_column(kinds[name])]
-        if kinds[name] == Kind.TIMESTAMP:
-            mode = from_epoch_micros(mode)
-        return F.coalesce(named(name), mode.cast(rows.schema[name].dataType))
-
-    return _rewrite(rows, modes.select(*by, "feature", "whole", "text"), by, list(kinds), fill)
+    return _mode_step(rows, train, by).apply(rows)
 
 
 def clean(rows: DataFrame, train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -119,7 +143,12 @@ def clean(rows: DataFrame, train: DataFrame, by: Sequence[str] = ()) -> DataFram
     def fill_and_cap(value: Column, found: Column) -> Column:
         return clamp(F.coalesce(value, found["median"]), found["lowest"], found["highest"])
 
-    return impute_mode(_rewrite_by_quantiles(rows, train, by, ranks, fill_and_cap), train, by)
+    numbers, others = side_by_side(
+        rows.sparkSession,
+        lambda: _quantile_step(rows, train, by, ranks, fill_and_cap),
+        lambda: _mode_step(rows, train, by),
+    )
+    return others.apply(numbers.apply(rows))
 
 
 def log_positive(rows: DataFrame, train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -133,7 +162,7 @@ def log_positive(rows: DataFrame, train: DataFrame, by: Sequence[str] = ()) -> D
         return F.when(found["all_positive"], F.log1p(value)).otherwise(value)
 
     learned = profiling.positive_features(train, by).select(*by, "feature", "all_positive")
-    return _rewrite(rows, learned, by, feature_names(rows, *NUMERIC), logarithm)
+    return _Step.of(learned, by, feature_names(rows, *NUMERIC), logarithm).apply(rows)
 
 
 @dataclass(frozen=True)

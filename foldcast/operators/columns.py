@@ -23,9 +23,9 @@ def expand_timestamps(rows: DataFrame) -> DataFrame:
     """Replace each timestamp feature by its year, month, day, hour and weekday, placed last."""
     timestamps = feature_names(rows, Kind.TIMESTAMP)
     parts = {
-        f"{name}_{part}": extract(named(name))
+        f"{name}_{part}": F.call_function(part, named(name))
         for name in timestamps
-        for part, extract in TIMESTAMP_PARTS.items()
+        for part in TIMESTAMP_PARTS
     }
     return rows.withColumns(parts).drop(*timestamps)
 

@@ -17,21 +17,30 @@ from foldcast.functions.schema import (
     bookkeeping_columns,
     feature_kinds,
     feature_names,
+    keep_columns,
     keep_features,
     named,
     quote,
 )
-from foldcast.functions.values import TIMESTAMP_PARTS, nan_to_null
+from foldcast.functions.values import TIMESTAMP_PARTS
+from foldcast.functions.wide import AS_DOUBLE, array_of
 from foldcast.operators import profiling
 from foldcast.operators.cleaning import NoFeaturesLeft
 from foldcast.operators.columns import absent_columns, expand_timestamps
-from foldcast.operators.joins import attach, size_in_bytes
+from foldcast.operators.joins import attach
 from foldcast.operators.ordering import rank_rows
+from foldcast.operators.sizes import Sized, size_in_bytes
 from foldcast.storage import files
-from foldcast.storage.scratch import materialize
+from foldcast.storage.scratch import materialize, materialize_with
 
 UNSEEN = -1
 
+_NUMBER = f"nanvl({AS_DOUBLE}, null)"
+
+
+def _values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return counts.where(profiling.has_value()).select(*by, "feature", "whole", "text")
+
 
 @dataclass(frozen=True)
 class Levels:
@@ -49,12 +58,11 @@ class Levels:
     @classmethod
     def learn(cls, rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> Self:
         """Rank the values that ``features`` have in each group of ``rows``."""
-        return cls.from_counts(profiling.value_counts(rows, by, features), by)
+        return cls.of(Sized.of(_values(profiling.value_counts(rows, by, features), by)), by)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame, by: Sequence[str]) -> Self:
-        """Rank the values in a result of ``value_counts``."""
-        values = counts.where(profiling.has_value()).select(*by, "feature", "whole", "text")
+    def of(cls, values: Sized, by: Sequence[str]) -> Self:
+        """Rank distinct values that are given as ``feature`` with ``whole`` or ``text``."""
         table = materialize(rank_rows(values, [*by, "feature"], ["whole", "text"], "code"))
         summary = table.groupBy("feature").agg(F.count("*"), size_in_bytes(table)).collect()
         return cls(
@@ -64,6 +72,11 @@ class Levels:
             sizes={feature: size for feature, _, size in summary},
         )
 
+    @property
+    def are_small(self) -> bool:
+        """Whether every feature's levels are broadcast, so that looking up moves no rows."""
+        return all(Sized(self.table, size).is_small for size in self.sizes.values())
+
     def look_up(self, rows: DataFrame, feature: str, kind: Kind, column: str) -> DataFrame:
         """Add the code of each row's value as ``column``; null for gaps and unseen values."""
         codes = self.table.where(F.col("feature") == feature).select(
@@ -71,12 +84,12 @@ class Levels:
             F.col(profiling.value_column(kind)).alias("_level"),
             F.col("code").alias(column),
         )
-        level = profiling.stored_value(feature, kind)
+        level = F.expr(profiling.stored_value(feature, kind))
         if kind == Kind.INTEGER and isinstance(rows.schema[feature].dataType, FractionalType):
             # Files with gaps often hold integers as floats; a true fraction is no known level.
             level = F.when(level == named(feature), level)
-        keyed, size = rows.withColumn("_level", level), self.sizes.get(feature, 0)
-        return attach(keyed, codes, [*self.by, "_level"], size=size).drop("_level")
+        sized = Sized(codes, self.sizes.get(feature, 0))
+        return attach(rows.withColumn("_level", level), sized, [*self.by, "_level"]).drop("_level")
 
     def save(self, folder: str) -> None:
         """Store the levels in a folder that holds none yet."""
@@ -91,10 +104,10 @@ class Levels:
         return cls(spark.read.parquet(f"{folder}/levels"), **summary)
 
 
-def _ordinal(name: str, kind: Kind, code: str, gap: int | None = None) -> Column:
-    """A feature's looked-up ``code``, with unseen values and gaps told apart."""
-    value = named(name) if kind == Kind.TEXT else nan_to_null(named(name).try_cast("double"))
-    return F.when(value.isNull(), gap).otherwise(F.coalesce(code, F.lit(UNSEEN)))
+def _ordinal(name: str, kind: Kind, code: str, gap: int | None = None) -> str:
+    """SQL for a feature's looked-up ``code``, with unseen values and gaps told apart."""
+    value = quote(name) if kind == Kind.TEXT else _NUMBER.format(quote(name))
+    return f"nvl2({value}, coalesce({code}, {UNSEEN}), {'null' if gap is None else gap})"
 
 
 @dataclass(frozen=True)
@@ -102,60 +115,64 @@ class OrdinalEncoder:
     """Codes for the categorical features of each group: texts, and integers with few values.
 
     ``coded`` names the features that are categorical in any group. ``roles`` has one row per
-    group, listing in ``categorical`` those that are so there.
+    group, listing those that are so there.
     """
 
     levels: Levels
     coded: list[str]
-    roles: DataFrame
+    roles: Sized
 
     @classmethod
     def fit(cls, train: DataFrame, by: Sequence[str] = ()) -> Self:
         """Find the categorical features and their levels in one pass over the train rows."""
         texts = feature_names(train, Kind.TEXT)
         candidates = feature_names(train, Kind.TEXT, Kind.INTEGER)
-        counts = materialize(profiling.value_counts(train, by, candidates))
+        counts = Sized.of(profiling.value_counts(train, by, candidates))
         few = profiling.has_few_levels(F.count_if(profiling.has_value()), F.sum("row_count"))
-        categorical = materialize(
-            counts.groupBy(*by, "feature")
+        chosen = (
+            counts.table.groupBy(*by, "feature")
             .agg(few.alias("few"))
             .where(F.col("few") | F.col("feature").isin(texts))
             .drop("few")
         )
-        sizes = dict(categorical.groupBy("feature").agg(size_in_bytes(categorical)).collect())
-        kept = attach(counts, categorical, [*by, "feature"], "inner", size=sum(sizes.values()))
+        chosen, size, found = materialize_with(
+            chosen, size_in_bytes(chosen), F.collect_set("feature")
+        )
+        kept = attach(_values(counts.table, by), Sized(chosen, size), [*by, "feature"], "inner")
+        roles = chosen.groupBy(*by).agg(F.collect_list("feature").alias("_categorical"))
         return cls(
-            Levels.from_counts(kept, by),
-            [name for name in candidates if name in texts or name in sizes],
-            categorical.groupBy(*by).agg(F.collect_list("feature").alias("categorical")),
+            Levels.of(Sized(kept, counts.size), by),
+            [name for name in candidates if name in texts or name in found],
+            Sized(roles, size),
         )
 
     def transform(
         self, rows: DataFrame, precision: str = "double", gap: int | None = None
     ) -> DataFrame:
         """Replace categories by their codes, unseen ones by -1 and their gaps by ``gap``."""
-        kinds = feature_kinds(rows)
-        roles = self.roles.withColumnRenamed("categorical", "_categorical")
-        encoded = attach(rows, roles, self.levels.by)
+        kinds, by = feature_kinds(rows), self.levels.by
+        encoded = attach(rows, self.roles, by) if by else rows
         for name in self.coded:
-            value = _ordinal(name, kinds[name], "_code", gap)
-            if kinds[name] != Kind.TEXT:
+            value = F.expr(_ordinal(name, kinds[name], "_code", gap))
+            if by and kinds[name] != Kind.TEXT:
                 value = F.when(F.array_contains("_categorical", name), value).otherwise(named(name))
             encoded = self.levels.look_up(encoded, name, kinds[name], "_code")
             encoded = encoded.withColumn(name, value.cast(precision)).drop("_code")
-        return encoded.select(*map(quote, rows.columns))
+        return keep_columns(encoded, rows.columns)
 
     def save(self, folder: str) -> None:
         """Store the encoder in a folder that holds none yet."""
         self.levels.save(folder)
-        self.roles.write.parquet(f"{folder}/roles")
-        files.write_json(self.roles.sparkSession, f"{folder}/encoder.json", {"coded": self.coded})
+        self.roles.table.write.parquet(f"{folder}/roles")
+        summary = {"coded": self.coded, "roles_size": self.roles.size}
+        files.write_json(self.roles.table.sparkSession, f"{folder}/encoder.json", summary)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what :meth:`save` stored."""
-        coded = files.read_json(spark, f"{folder}/encoder.json")["coded"]
-        return cls(Levels.load(spark, folder), coded, spark.read.parquet(f"{folder}/roles"))
+        summary = files.read_json(spark, f"{folder}/encoder.json")
+        roles = Sized(spark.read.parquet(f"{folder}/roles"), summary["roles_size"])
+        return cls(Levels.load(spark, folder), summary["coded"], roles)
 
 
 @dataclass(frozen=True)
@@ -212,24 +229,23 @@ class TreePreparation:
         absent = absent_columns(rows, sources)
         prepared, values = rows, []
         for place, feature in enumerate(self.features):
-            value = named(feature.source)
+            value = quote(feature.source)
             if feature.source in absent:
-                value = F.lit(0)
+                value = "0"
             elif feature.part:
-                value = TIMESTAMP_PARTS[feature.part](value)
+                value = f"{feature.part}({value})"
             elif feature.coded:
                 code = f"_code{place}"
                 prepared = self.levels.look_up(prepared, feature.source, feature.kind, code)
                 value = _ordinal(feature.source, feature.kind, code)
-            values.append(nan_to_null(value.try_cast("double")))
-        return prepared.select(*map(quote, rows.columns), F.array(*values).alias(column))
+            values.append(_NUMBER.format(value))
+        return keep_columns(prepared.withColumn(column, array_of(values)), [*rows.columns, column])
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace a table's features by the prepared ones, a column of doubles each."""
-        values = F.col("_values")
-        return self.with_values(rows, "_values").select(
+        return self.with_values(rows, "_values").selectExpr(
             *bookkeeping_columns(rows),
-            *(values[place].alias(feature.name) for place, feature in enumerate(self.features)),
+            *(f"_values[{at}] AS {quote(each.name)}" for at, each in enumerate(self.features)),
         )
 
     def save(self, folder: str) -> None:

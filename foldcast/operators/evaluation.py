@@ -14,7 +14,8 @@ from foldcast.operators import blending
 from foldcast.operators.blending import MEMBER, ROW, member_values, outputs_of, row_means
 from foldcast.operators.joins import attach, repeat_rows
 from foldcast.operators.ordering import so_far
-from foldcast.storage.scratch import materialize
+from foldcast.operators.sizes import Sized
+from foldcast.storage.scratch import materialize, materialize_with
 
 HISTOGRAM_BINS = 30
 
@@ -29,6 +30,9 @@ def with_target(rows: DataFrame, targets: DataFrame, how: str = "left") -> DataF
 
 def with_r2(rows: DataFrame, prediction: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the R2 of each row's group as a column. The rows are computed only once."""
+    if not by:
+        rows, score = materialize_with(rows, r2(prediction))
+        return rows.withColumn(name, F.lit(score).cast("double"))
     rows = materialize(rows)
     return attach(rows, rows.groupBy(*by).agg(r2(prediction).alias(name)), by)
 
@@ -194,7 +198,7 @@ def ensemble_report(
 def histogram(values: DataFrame, by: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins between each group's lowest and highest ``value``, empty ones included."""
     values = materialize(values.where(F.col("value").isNotNull()).select(*by, "value"))
-    bounds = materialize(
+    bounds = Sized.of(
         values.groupBy(*by).agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
     )
     lowest, highest = F.col("lowest"), F.col("highest")
@@ -205,7 +209,7 @@ def histogram(values: DataFrame, by: Sequence[str], bins: int = HISTOGRAM_BINS)
         .agg(F.count("*").alias("row_count"))
     )
     return (
-        repeat_rows(bounds, "bin", 0, bins - 1)
+        repeat_rows(bounds.table, "bin", 0, bins - 1)
         .join(counts, [*by, "bin"], "left")
         .select(*by, F.col("bin").cast("int"), "lowest", "highest", "row_count")
         .fillna(0, ["row_count"])

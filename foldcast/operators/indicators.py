@@ -14,6 +14,7 @@ from foldcast.functions.schema import (
     bookkeeping_columns,
     feature_kinds,
     feature_names,
+    keep_columns,
     named,
     quote,
 )
@@ -69,7 +70,7 @@ def one_hot_with_missing(rows: DataFrame) -> NumberedIndicators:
     )
     for_gaps = starts.select(F.col("gap").alias("column_index"), "feature")
     return NumberedIndicators(
-        encoded.select(*map(quote, rows.columns)),
+        keep_columns(encoded, rows.columns),
         for_levels.unionByName(for_gaps, allowMissingColumns=True),
         bounds[-1],
     )
@@ -193,11 +194,11 @@ def _columns_of_files(rows: DataFrame) -> DataFrame:
     file = ["fold", "split"]
     kinds = feature_kinds(rows)
     texts = feature_names(rows, Kind.TEXT)
-    measures = {
-        "column_name": [F.lit(f"{name}_nan" if name in texts else name) for name in kinds],
-        "filled": [F.lit(0) if name in texts else F.count_if(named(name) != 0) for name in kinds],
-    }
-    fixed = profiling.per_feature(rows, file, list(kinds), measures)
+    filled = ["0L" if name in texts else f"count_if({quote(name)} != 0)" for name in kinds]
+    for_gaps = F.when(F.col("feature").isin(texts), _indicator_name(F.col("feature"), F.lit(None)))
+    fixed = profiling.per_feature(rows, file, list(kinds), {"filled": filled}).withColumn(
+        "column_name", for_gaps.otherwise(F.col("feature"))
+    )
     found = profiling.value_counts(rows, file, texts).select(
         *file,
         "feature",

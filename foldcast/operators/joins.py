@@ -2,65 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from foldcast.functions.schema import named, quote
+from foldcast.functions.schema import quote
+from foldcast.operators.sizes import Sized
+from foldcast.session import shuffle_partitions
 from foldcast.storage.scratch import materialize
 
-BROADCAST_SETTING = "spark.foldcast.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
-
-_VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
-_BYTES_PER_FIELD = 16
-
-
-def size_in_bytes(table: DataFrame) -> Column:
-    """An aggregate that measures how much memory the rows of ``table`` take."""
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            row_bytes += F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
-
-
-def measure(table: DataFrame) -> int:
-    """How many bytes the rows of a table take in memory."""
-    return table.agg(size_in_bytes(table)).first()[0]
-
 
 def attach(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    size: int | None = None,
+    rows: DataFrame, table: DataFrame | Sized, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Add the columns of ``table``, which has at most one row per key, to ``rows``.
 
-    The table is computed once and measured, unless its ``size`` in bytes is already known. It is
-    broadcast if it is small enough, and joined on salted keys otherwise, so that a key holding
-    most of the rows never lands in one task. Without keys, ``table`` is a single row.
+    The table is computed once and measured. It is broadcast if it is small enough, and joined on
+    salted keys otherwise, so that a key holding most of the rows never lands in one task. Without
+    keys, ``table`` is a single row.
     """
+    sized = Sized.of(table)
     if not keys:
-        only_row = materialize(table).select(F.struct("*")).scalar()
-        return rows.withColumn("_only", only_row).select(*map(quote, rows.columns), "_only.*")
-    if size is None:
-        table = materialize(table)
-        size = measure(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if size <= limit:
-        return rows.join(F.broadcast(table), list(keys), how)
+        only_row = sized.table.select(F.struct("*")).scalar()
+        return rows.withColumn("_only", only_row).select("*", "_only.*").drop("_only")
+    if sized.is_small:
+        return rows.join(F.broadcast(sized.table), list(keys), how)
     if rows.isStreaming:
         # The size of a micro-batch already bounds its hottest key.
-        return rows.join(table.hint("merge"), list(keys), how)
-    return _salted_join(rows, table, list(keys), how)
+        return rows.join(sized.table.hint("merge"), list(keys), how)
+    return _salted_join(rows, sized.table, list(keys), how)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each key over all partitions, copying a table row only to the salts that need it."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     identity = ["row_id"] if "row_id" in rows.columns else map(quote, rows.columns)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*identity), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(table.hint("merge"), keys)

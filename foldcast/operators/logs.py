@@ -13,7 +13,7 @@ from foldcast.functions.metrics import proportional_weights
 from foldcast.functions.values import finite, nan_to_null
 from foldcast.operators.joins import attach
 from foldcast.operators.quantiles import exact_quantiles, quantile
-from foldcast.storage.scratch import materialize
+from foldcast.operators.sizes import Sized
 
 EVENT_FILE_PREFIX = "events.out.tfevents"
 
@@ -84,7 +84,7 @@ def _latest(*columns: str) -> list[Column]:
 
 def box_plot(values: DataFrame, by: str, column: str) -> DataFrame:
     """The exact quartiles, whiskers and number of outliers of each group's values."""
-    counts = materialize(
+    counts = Sized.of(
         values.where(F.col(column).isNotNull())
         .groupBy(by, F.col(column).alias("value"))
         .agg(F.count("*").alias("row_count"))
@@ -94,7 +94,7 @@ def box_plot(values: DataFrame, by: str, column: str) -> DataFrame:
     reach = WHISKER_REACH * (q3 - q1)
     within = F.col("value").between(q1 - reach, q3 + reach)
     return (
-        attach(counts, exact_quantiles(counts, [by], quartiles), [by])
+        attach(counts.table, exact_quantiles(counts, [by], quartiles), [by])
         .groupBy(by, "n", *quartiles)
         .agg(
             F.least(q1, F.min(F.when(within, F.col("value")))).alias("whisker_low"),

@@ -9,8 +9,9 @@ from foldcast.functions.schema import bookkeeping_columns, feature_kinds, featur
 from foldcast.operators.columns import coerce_to_numbers
 from foldcast.operators.encoding import Levels
 from foldcast.operators.joins import attach, repeat_rows
-from foldcast.operators.ordering import fill_in_order, number_rows
-from foldcast.storage.scratch import materialize
+from foldcast.operators.ordering import fill_in_order, rank_rows
+from foldcast.operators.sizes import Sized, size_in_bytes
+from foldcast.storage.scratch import materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -63,15 +64,14 @@ def arrange_for_models(rows: DataFrame, models: DataFrame) -> DataFrame:
     slots = F.transform(
         expected, lambda name: F.coalesce(F.array_position(available, name), F.lit(0)).cast("int")
     )
-    layouts = materialize(
-        number_rows(models, order="run_id", name="_model").select(
-            "_model",
-            "run_id",
-            slots.alias("_slots"),
-            F.size(F.filter(slots, lambda slot: slot == 0)).alias("absent_columns"),
-            F.array_except(expected, available).alias("_absent"),
-        )
+    layouts = rank_rows(models, [], ["run_id"], "_model").select(
+        "_model",
+        "run_id",
+        slots.alias("_slots"),
+        F.size(F.filter(slots, lambda slot: slot == 0)).alias("absent_columns"),
+        F.array_except(expected, available).alias("_absent"),
     )
+    layouts, size, count = materialize_with(layouts, size_in_bytes(layouts), F.count("*"))
     absent = layouts.select(F.explode("_absent")).distinct().take(_NAMES_IN_WARNING)
     if absent:
         listed = ", ".join(sorted(str(name) for (name,) in absent))
@@ -79,8 +79,8 @@ def arrange_for_models(rows: DataFrame, models: DataFrame) -> DataFrame:
 
     values = F.array(F.lit(0.0), *(named(name).cast("double") for name in names))
     packed = rows.select("row_id", values.alias("_values"))
-    copies = repeat_rows(packed, "_model", 0, layouts.count() - 1)
+    copies = repeat_rows(packed, "_model", 0, count - 1)
     features = F.transform("_slots", lambda slot: F.get("_values", slot))
-    return attach(copies, layouts.drop("_absent"), ["_model"]).select(
+    return attach(copies, Sized(layouts.drop("_absent"), size), ["_model"]).select(
         "run_id", "row_id", features.alias("features"), "absent_columns"
     )

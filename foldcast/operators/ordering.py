@@ -6,18 +6,24 @@ over the regions of a group, so the bit widths bound every window however the id
 Rows ordered by anything else are cut into ranges by a distributed sort.
 """
 
+import itertools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foldcast.functions.schema import named, quote
+from foldcast.functions.wide import literal_array
 from foldcast.operators.joins import attach
+from foldcast.operators.sizes import Sized
 from foldcast.storage.scratch import materialize
 
 BLOCK_BITS = 14
 REGION_BITS = 24
 
+# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
+_PLACE_BITS = 33
+
 
 def before(window: WindowSpec) -> WindowSpec:
     """The frame of all rows before the current one."""
@@ -166,15 +172,44 @@ def sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
+def running_index(place: Column, sizes: Sequence[int]) -> Column:
+    """From ``monotonically_increasing_id`` to numbers without gaps, given the partitions' sizes."""
+    starts = literal_array(itertools.accumulate(sizes, initial=0), "bigint")
+    return F.get(starts, F.shiftright(place, _PLACE_BITS).cast("int")) + place % 2**_PLACE_BITS
+
+
+def sort_and_number(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Rows that are unique in ``order``, stored in that order and numbered by ``row_index``.
+
+    They can be written in row order as they are, without being shuffled again.
+    """
+    # Sorting reads its input twice, first to find the borders between the ranges.
+    ranged = sorted_ranges(materialize(rows), order)
+    counts = dict(ranged.groupBy("_range").count().collect())
+    sizes = [counts.get(number, 0) for number in range(max(counts, default=0))]
+    numbered = ranged.withColumn("row_index", running_index(F.col("_place"), sizes))
+    return numbered.drop("_range", "_place")
+
+
 def rank_rows(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, total: str | None = None
+    rows: DataFrame | Sized,
+    by: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    total: str | None = None,
 ) -> DataFrame:
     """Rank the rows of each group from 0 by columns of any type that are unique within it.
 
-    With ``total``, a column of that name holds the number of rows in the group.
+    With ``total``, a column of that name holds the number of rows in the group. A plain window
+    is used only if the rows are measured to be few.
     """
-    ranged = sorted_ranges(rows, [*by, *order])
-    group = Window.partitionBy(*by)
+    sized, group = Sized.of(rows), Window.partitionBy(*by)
+    if sized.is_small:
+        rank = F.row_number().over(group.orderBy(*order)).cast("bigint") - 1
+        totals = {total: F.count("*").over(group)} if total else {}
+        return sized.table.withColumns({**totals, name: rank})
+
+    ranged = sorted_ranges(sized.table, [*by, *order])
     earlier = F.coalesce(F.sum("_rows").over(before(group.orderBy("_range"))), F.lit(0))
     spans = (
         ranged.groupBy(*by, "_range")

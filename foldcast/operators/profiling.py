@@ -1,12 +1,14 @@
 """Column profiles. Each covers all features of a table in one pass and has a row per feature."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcast.functions.schema import NUMERIC, Kind, feature_kinds, feature_names, named
-from foldcast.functions.values import epoch_micros
+from foldcast.functions.schema import NUMERIC, Kind, feature_kinds, feature_names, quote
+from foldcast.functions.values import EPOCH_MICROS
+from foldcast.functions.wide import AS_DOUBLE, HASHED, array_of, for_each, literal_array
 from foldcast.operators.columns import expand_timestamps
 
 # An integer feature is categorical with fewer distinct values than this share of the rows.
@@ -16,8 +18,10 @@ CATEGORICAL_PERCENT = 5
 ROUTING_CATEGORICAL_PERCENT = 30
 ROUTING_DISTINCT_VALUES = 50
 
+_GLIMPSE_ROWS = 1000
+
 # 2**14 registers give a relative standard error of 0.8%.
-_SKETCH_BITS = 14
+_DISTINCT_ESTIMATE = "hll_sketch_estimate(hll_sketch_agg({0}, 14))"
 
 # The columns in which :func:`value_counts` keeps values without losing order or precision.
 VALUE_COLUMNS = {"whole": "bigint", "real": "double", "text": "string"}
@@ -28,11 +32,11 @@ def value_column(kind: Kind) -> str:
     return {Kind.TEXT: "text", Kind.FLOAT: "real"}.get(kind, "whole")
 
 
-def stored_value(name: str, kind: Kind) -> Column:
-    """A feature in the form that it has in :func:`value_counts`."""
+def stored_value(name: str, kind: Kind) -> str:
+    """SQL for a feature in the form that it has in :func:`value_counts`."""
     if kind == Kind.TIMESTAMP:
-        return epoch_micros(named(name))
-    return named(name).try_cast(VALUE_COLUMNS[value_column(kind)])
+        return EPOCH_MICROS.format(quote(name))
+    return f"try_cast({quote(name)} AS {VALUE_COLUMNS[value_column(kind)]})"
 
 
 def has_value() -> Column:
@@ -45,10 +49,6 @@ def has_few_levels(levels: Column, rows: Column) -> Column:
     return levels * 100 < rows * CATEGORICAL_PERCENT
 
 
-def _text_array(texts: Sequence[str]) -> Column:
-    return F.lit([str(text) for text in texts]).cast("array<string>")
-
-
 def value_counts(rows: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
     """How often each value of each feature occurs: ``feature``, ``VALUE_COLUMNS``, ``row_count``.
 
@@ -56,37 +56,54 @@ def value_counts(rows: DataFrame, by: Sequence[str], features: Sequence[str]) ->
     dominant value costs one row per partition.
     """
     kinds = feature_kinds(rows)
-    counts = None
-    for column, sql_type in VALUE_COLUMNS.items():
-        names = [name for name in features if value_column(kinds[name]) == column]
-        values = F.array(*(stored_value(name, kinds[name]) for name in names))
-        part = (
-            rows.where(F.lit(bool(names)))
-            .select(*by, F.posexplode(values.cast(f"array<{sql_type}>")).alias("place", column))
+    stored_in = {
+        column: [name for name in features if value_column(kinds[name]) == column]
+        for column in VALUE_COLUMNS
+    }
+
+    def count(column: str) -> DataFrame:
+        names, sql_type = stored_in[column], VALUE_COLUMNS[column]
+        values = array_of((stored_value(name, kinds[name]) for name in names), sql_type)
+        slots = (
+            name if name == column else f"cast(null AS {other_type}) AS {name}"
+            for name, other_type in VALUE_COLUMNS.items()
+        )
+        return (
+            (rows if names else rows.limit(0))
+            .select(*by, F.posexplode(values).alias("place", column))
             .groupBy(*by, "place", column)
-            .agg(F.count("*").alias("row_count"))
-            .withColumn("feature", F.get(_text_array(names), "place"))
+            .agg(F.count("*").alias("row_count"), _name_at_place(names).alias("feature"))
+            .selectExpr(*by, "feature", *slots, "row_count")
         )
-        counts = part if counts is None else counts.unionByName(part, allowMissingColumns=True)
-    return counts.select(*by, "feature", *VALUE_COLUMNS, "row_count")
+
+    needed = [column for column, names in stored_in.items() if names] or ["text"]
+    return reduce(DataFrame.union, map(count, needed))
+
+
+def _name_at_place(names: Sequence[str]) -> Column:
+    return F.get(literal_array(names), "place")
+
+
+def _is_among(features: Sequence[str]) -> Column:
+    return F.array_contains(literal_array(features), F.col("feature"))
 
 
 def per_feature(
     rows: DataFrame,
     by: Sequence[str],
     features: Sequence[str],
-    measures: Mapping[str, Sequence[Column]],
+    measures: Mapping[str, Sequence[str]],
 ) -> DataFrame:
     """Aggregate all features at once and turn the result into one row per group and feature.
 
-    ``measures`` gives one aggregate per feature under each result column's name. The result also
-    has the group's ``row_count`` and the feature's ``place`` in ``features``.
+    ``measures`` gives one SQL aggregate per feature under each result column's name. The result
+    also has the group's ``row_count`` and the feature's ``place`` in ``features``.
     """
     wide = rows.groupBy(*by).agg(
         F.count("*").alias("row_count"),
-        *(F.array(*aggregates).alias(name) for name, aggregates in measures.items()),
+        *(array_of(aggregates).alias(name) for name, aggregates in measures.items()),
     )
-    return wide.select("*", F.posexplode(_text_array(features)).alias("place", "feature")).select(
+    return wide.select("*", F.posexplode(literal_array(features)).alias("place", "feature")).select(
         *by,
         "feature",
         "place",
@@ -98,7 +115,7 @@ def per_feature(
 def missing_values(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The gaps of every feature: ``row_count``, ``missing`` and ``has_missing``."""
     features = feature_names(rows)
-    present = [F.count(named(name)) for name in features]
+    present = for_each("count({0})", features)
     missing = F.col("row_count") - F.col("present")
     return per_feature(rows, by, features, {"present": present}).select(
         *by, "feature", "row_count", missing.alias("missing"), (missing > 0).alias("has_missing")
@@ -119,14 +136,14 @@ def distinct_values(
         .groupBy(*by, "feature")
         .agg(F.count_if(has_value()).alias("levels"))
     )
-    distinct = F.when(F.col("feature").isin(counted), F.coalesce("levels", F.lit(0)))
+    distinct = F.when(_is_among(counted), F.coalesce("levels", F.lit(0)))
     return (
         per_feature(rows, by, list(kinds), {})
         .join(levels, [*by, "feature"], "left")
         .select(
             *by,
             "feature",
-            F.get(_text_array(list(kinds.values())), "place").alias("kind"),
+            _name_at_place(list(kinds.values())).alias("kind"),
             "row_count",
             distinct.alias("distinct_values"),
         )
@@ -139,13 +156,12 @@ def approximate_distinct_values(rows: DataFrame, by: Sequence[str] = ()) -> Data
     Only fixed-size HyperLogLog sketches are shuffled, never the values.
     """
     features = feature_names(rows)
-    hashes = [F.when(named(name).isNotNull(), F.xxhash64(named(name))) for name in features]
-    sketches = [F.hll_sketch_agg(hashed, _SKETCH_BITS) for hashed in hashes]
+    hashed = rows.selectExpr(*by, *for_each(HASHED + " AS {0}", features))
     measures = {
-        "present": [F.count(named(name)) for name in features],
-        "estimate": [F.hll_sketch_estimate(sketch) for sketch in sketches],
+        "present": for_each("count({0})", features),
+        "estimate": for_each(_DISTINCT_ESTIMATE, features),
     }
-    return per_feature(rows, by, features, measures).select(
+    return per_feature(hashed, by, features, measures).select(
         *by, "feature", "present", F.least("estimate", "present").alias("estimate")
     )
 
@@ -161,14 +177,10 @@ def approximate_quantiles(
     The rank of each result is off by less than ``rank_error * n``.
     """
     features = feature_names(rows, *NUMERIC)
-    wanted = F.lit(list(shares.values()))
+    wanted = ", ".join(map(str, shares.values()))
     # Merging sketches loosens their guarantee, so they are kept finer than the error asked for.
-    accuracy = F.lit(round(4 / rank_error))
-    values = [named(name).cast("double") for name in features]
-    measures = {
-        "n": [F.count(value) for value in values],
-        "quantiles": [F.percentile_approx(value, wanted, accuracy) for value in values],
-    }
+    sketch = f"percentile_approx({AS_DOUBLE}, array({wanted}), {round(4 / rank_error)})"
+    measures = {"n": for_each("count({0})", features), "quantiles": for_each(sketch, features)}
     found = F.col("quantiles").cast("array<double>")
     return per_feature(rows, by, features, measures).select(
         *by, "feature", "n", *(F.get(found, place).alias(name) for place, name in enumerate(shares))
@@ -195,7 +207,7 @@ def column_roles(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def positive_features(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Whether each numeric feature is ``all_positive``. A single gap rules that out."""
     features = feature_names(rows, *NUMERIC)
-    values = F.array(*(named(name).cast("double") for name in features)).cast("array<double>")
+    values = array_of(for_each(AS_DOUBLE, features), "double")
     offending = F.count("*") - F.count_if(F.col("value") > 0)
     return (
         rows.select(*by, F.posexplode(values).alias("place", "value"))
@@ -203,7 +215,7 @@ def positive_features(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .agg(F.min("value").alias("smallest"), offending.alias("offending"))
         .select(
             *by,
-            F.get(_text_array(features), "place").alias("feature"),
+            _name_at_place(features).alias("feature"),
             "smallest",
             "offending",
             (F.col("offending") == 0).alias("all_positive"),
@@ -217,17 +229,14 @@ def constant_features(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Comparing the lowest with the highest value answers this without counting distinct values.
     """
     kinds = feature_kinds(train)
-    features = list(kinds)
-
-    def is_constant(name: str) -> Column:
-        value = named(name)
-        if kinds[name] == Kind.TEXT:
-            # Spark sorts all rows to take the extremes of texts, but not those of their hashes.
-            value = F.when(value.isNotNull(), F.xxhash64(value))
-        return F.min(value).eqNullSafe(F.max(value))
-
+    # Spark sorts all rows to take the extremes of texts, but not those of their hashes.
+    values = [
+        HASHED.format(quote(name)) if kind == Kind.TEXT else quote(name)
+        for name, kind in kinds.items()
+    ]
+    constant = [f"min({value}) <=> max({value})" for value in values]
     kept_so_far = F.count_if(~F.col("dropped")).over(Window.partitionBy(*by).orderBy("place"))
-    return per_feature(train, by, features, {"dropped": list(map(is_constant, features))}).select(
+    return per_feature(train, by, list(kinds), {"dropped": constant}).select(
         *by,
         "feature",
         "dropped",
@@ -242,7 +251,7 @@ def route_tree_family(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     varies = F.col("distinct_values") > 1
     # The parts of a timestamp are small integers but never categories.
-    categorical = varies & _is_categorical() & F.col("feature").isin(feature_names(train))
+    categorical = varies & _is_categorical() & _is_among(feature_names(train))
     profile = (
         distinct_values(expand_timestamps(train), by)
         .groupBy(*by)
@@ -257,6 +266,19 @@ def route_tree_family(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return profile.withColumn("family", F.when(heavy | varied, "tree_b").otherwise("tree_a"))
 
 
+def first_tree_family(train: DataFrame) -> str:
+    """The family that :func:`route_tree_family` gives for a whole table, mostly without a pass.
+
+    A feature that has many values in a few of the rows has many in all of them. Only if there is
+    no such feature are all values counted.
+    """
+    hashes = for_each(HASHED, feature_names(train, Kind.TEXT, *NUMERIC))
+    glimpse = train.selectExpr(*hashes).take(_GLIMPSE_ROWS)
+    if any(len({*values} - {None}) > ROUTING_DISTINCT_VALUES for values in zip(*glimpse)):
+        return "tree_b"
+    return route_tree_family(train).first().family
+
+
 def most_frequent(
     counts: DataFrame, by: Sequence[str], values: Sequence[str], limit: int
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Exact quantiles of groups of any size.
 
 Spark's own ``percentile`` gathers all distinct values of a group in one task. Here the value
-counts are sorted across the cluster, and only the few ranges that hold a wanted rank are read
-again.
+counts are measured first. Unless they are few, they are sorted across the cluster, and only the
+ranges that hold a wanted rank are read again.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from foldcast.functions.values import is_finite
 from foldcast.operators.joins import attach
 from foldcast.operators.ordering import so_far, sorted_ranges
+from foldcast.operators.sizes import Sized
 
 # From the numbers of present values and of gaps to a fractional 0-based rank among the former.
 Rank = Callable[[Column, Column], Column]
@@ -41,57 +42,59 @@ def quantile_after_median_fill(share: float) -> Rank:
     return rank
 
 
-def exact_quantiles(counts: DataFrame, by: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
+def exact_quantiles(
+    counts: DataFrame | Sized, by: Sequence[str], ranks: Mapping[str, Rank]
+) -> DataFrame:
     """One row per group that has values: ``n``, and one column per entry of ``ranks``.
 
     ``counts`` has one row per group and distinct ``value`` with its ``row_count``; the row with a
     null value counts the gaps.
     """
-    ranged = sorted_ranges(counts.select(*by, "value", "row_count"), [*by, "value"])
-    spans = _spans_holding(ranged, by, ranks)
-    in_span = so_far(Window.partitionBy(*by, "_range").orderBy("value"))
-    first_rank = F.col("_start") + F.sum("row_count").over(in_span) - F.col("row_count")
+    sized = Sized.of(counts)
+    if sized.is_small:
+        placed = _place(sized.table.withColumns(_tallies()), by, "value", ranks)
+    else:
+        placed = _place_by_ranges(sized.table, by, ranks)
     return (
-        attach(ranged.where(F.col("value").isNotNull()), spans, [*by, "_range"], "inner")
-        .withColumn("_first_rank", first_rank)
+        placed.where(F.col("value").isNotNull())
         .groupBy(*by)
         .agg(F.max("n").alias("n"), *(_value_at(name).alias(name) for name in ranks))
     )
 
 
-def _spans_holding(ranged: DataFrame, by: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
-    """The ranges of each group that hold a wanted rank, with the rank at which each starts."""
-    is_gap = F.col("value").isNull()
+def _tallies() -> dict[str, Column]:
+    """How many present values and how many gaps a row of counts stands for."""
+    gaps = F.when(F.col("value").isNull(), F.col("row_count")).otherwise(0)
+    return {"_present": F.col("row_count") - gaps, "_gaps": gaps}
+
+
+def _place(runs: DataFrame, by: Sequence[str], order: str, ranks: Mapping[str, Rank]) -> DataFrame:
+    """Give each run of values its first rank as ``_start``, and its group's n and wanted ranks."""
     group = Window.partitionBy(*by)
-    present, gaps = F.sum("_present").over(group), F.sum("_gaps").over(group)
-    end = F.sum("_present").over(so_far(group.orderBy("_range")))
-    spans = (
-        ranged.groupBy(*by, "_range")
-        .agg(
-            F.sum(F.when(is_gap, 0).otherwise(F.col("row_count"))).alias("_present"),
-            F.sum(F.when(is_gap, F.col("row_count")).otherwise(0)).alias("_gaps"),
-        )
-        .select(
-            *by,
-            "_range",
-            present.alias("n"),
-            (end - F.col("_present")).alias("_start"),
-            end.alias("_end"),
-            *(rank(present, gaps).alias(name) for name, rank in ranks.items()),
-        )
+    start = F.sum("_present").over(so_far(group.orderBy(order))) - F.col("_present")
+    totals = {"n": F.sum("_present").over(group), "_all_gaps": F.sum("_gaps").over(group)}
+    wanted = {name: rank(F.col("n"), F.col("_all_gaps")) for name, rank in ranks.items()}
+    return runs.withColumns({"_start": start, **totals}).withColumns(wanted)
+
+
+def _place_by_ranges(counts: DataFrame, by: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
+    """:func:`_place` whole ranges first, then the values of those that hold a wanted rank."""
+    ranged, span = sorted_ranges(counts, [*by, "value"]), [*by, "_range"]
+    totals = (F.sum(tally).alias(name) for name, tally in _tallies().items())
+    start, end = F.col("_start"), F.col("_start") + F.col("_present")
+    holding = _place(ranged.groupBy(*span).agg(*totals), by, "_range", ranks).where(
+        F.exists(F.array(*ranks), lambda rank: (F.ceil(rank) >= start) & (F.floor(rank) < end))
     )
-    return spans.where(
-        F.exists(
-            F.array(*ranks),
-            lambda rank: (F.ceil(rank) >= F.col("_start")) & (F.floor(rank) < F.col("_end")),
-        )
+    in_span = so_far(Window.partitionBy(*span).orderBy("value"))
+    return attach(ranged.where(F.col("value").isNotNull()), holding, span, "inner").withColumn(
+        "_start", start + F.sum("row_count").over(in_span) - F.col("row_count")
     )
 
 
 def _value_at(rank: str) -> Column:
     """An aggregate that interpolates between the two values around a fractional rank."""
-    lower = F.max(F.when(F.col("_first_rank") <= F.floor(rank), F.col("value")))
-    upper = F.max(F.when(F.col("_first_rank") <= F.ceil(rank), F.col("value")))
+    lower = F.max(F.when(F.col("_start") <= F.floor(rank), F.col("value")))
+    upper = F.max(F.when(F.col("_start") <= F.ceil(rank), F.col("value")))
     fraction = F.max(F.col(rank) - F.floor(rank))
     return (
         F.when(lower == upper, lower)

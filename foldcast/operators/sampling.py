@@ -1,19 +1,22 @@
 """Seeded splits of exact size that do not depend on how the rows are stored or ordered.
 
 The seeded hash of ``row_id`` puts each group in random order; as the hash is one-to-one on ids
-there are no ties. Instead of sorting the rows by it, the few hash values at which that order must
-be cut are looked up in a histogram, and each row compares its own hash with them. Feature rows are
-never shuffled.
+there are no ties. A split does not sort the rows by it: the few hash values at which that order
+must be cut are looked up in a histogram, and each row compares its own hash with them.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
+from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldcast.operators.joins import attach
-from foldcast.operators.ordering import so_far
+from foldcast.operators.ordering import running_index, so_far
+from foldcast.session import shuffle_partitions
 
 VALIDATION_SHARE = Fraction(1, 10)
 
@@ -31,6 +34,51 @@ def shuffle_key(seed: int, column: str = "row_id") -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), column)
 
 
+def _bucket_bits(rows: DataFrame) -> int:
+    return shuffle_partitions(rows.sparkSession).bit_length() + _EXTRA_BUCKET_BITS
+
+
+def _bucket(seed: int, bits: int) -> Column:
+    """Which of ``2**bits`` consecutive stretches of the random order a row is in, from 0."""
+    return F.shiftright(shuffle_key(seed), 64 - bits) + 2 ** (bits - 1)
+
+
+@dataclass(frozen=True)
+class RandomOrder:
+    """Rows, and how many of them fall into each stretch of a seed's random order."""
+
+    rows: DataFrame
+    seed: int
+    bits: int
+    histogram: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, seed: int) -> Self:
+        """Take the histogram. Its length follows the shuffle partitions, not the rows."""
+        bits = _bucket_bits(rows)
+        buckets, counts = rows.groupBy(_bucket(seed, bits)).count().toArrow().columns
+        histogram = np.zeros(2**bits, np.int64)
+        histogram[buckets.to_numpy()] = counts.to_numpy()
+        return cls(rows, seed, bits, histogram)
+
+    @property
+    def count(self) -> int:
+        """The number of rows."""
+        return int(self.histogram.sum())
+
+    def arrange(self, partitions: int) -> DataFrame:
+        """Shuffle the rows into this order, once, and number them from 0 as ``row_index``."""
+        owners = np.arange(len(self.histogram)) * partitions >> self.bits
+        sizes = np.bincount(owners, self.histogram, partitions).astype(np.int64).tolist()
+        owner = F.shiftright(_bucket(self.seed, self.bits) * partitions, self.bits).cast("int")
+        return (
+            self.rows.repartitionById(partitions, owner)
+            .sortWithinPartitions(shuffle_key(self.seed))
+            .withColumn("row_index", F.monotonically_increasing_id())
+            .withColumn("row_index", running_index(F.col("row_index"), sizes))
+        )
+
+
 def _cut(
     rows: DataFrame, by: Sequence[str], seed: int, sizes: Callable[[Column], list[Column]]
 ) -> DataFrame:
@@ -38,10 +86,8 @@ def _cut(
 
     ``sizes(n)`` gives the cumulative sizes of all parts but the last, each between 1 and n.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shift = 64 - partitions.bit_length() - _EXTRA_BUCKET_BITS
     key = shuffle_key(seed)
-    keys = rows.select(*by, key.alias("key"), F.shiftright(key, shift).alias("bucket"))
+    keys = rows.select(*by, key.alias("key"), _bucket(seed, _bucket_bits(rows)).alias("bucket"))
 
     group = Window.partitionBy(*by)
     end = F.sum("count").over(so_far(group.orderBy("bucket")))

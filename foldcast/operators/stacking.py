@@ -13,6 +13,7 @@ from foldcast.functions.metrics import FAMILIES, mse
 from foldcast.operators.blending import family_means, member_values
 from foldcast.operators.evaluation import with_target
 from foldcast.operators.joins import attach
+from foldcast.operators.sizes import Sized
 from foldcast.storage.scratch import materialize
 
 MIN_FIT_ROWS = 5
@@ -88,14 +89,14 @@ def stack_families(
 ) -> Stacking:
     """Learn each run's meta-model on the validation rows and measure it on the test rows."""
     rows = materialize(with_target(family_means(member_values(outputs, members)), targets))
-    models = materialize(fit_meta_models(rows, penalty))
+    models = Sized.of(fit_meta_models(rows, penalty))
     errors = (
         attach(rows.where(_is_complete("test")), models, ["run_id"])
         .withColumn("prediction", meta_prediction())
         .groupBy("run_id")
         .agg(F.count("*").alias("test_rows"), F.sqrt(mse("prediction")).alias("test_rmse"))
     )
-    report = models.join(errors, "run_id", "left").fillna(0, ["test_rows"])
+    report = models.table.join(errors, "run_id", "left").fillna(0, ["test_rows"])
     return Stacking(
-        models, report.select("run_id", "fit_rows", "test_rows", *PARAMETERS, "test_rmse")
+        models.table, report.select("run_id", "fit_rows", "test_rows", *PARAMETERS, "test_rmse")
     )

@@ -45,6 +45,11 @@ def small_table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def parallel_jobs(spark: SparkSession) -> int:
     """How many jobs :func:`in_parallel` submits at once."""
     return int(spark.conf.get(PARALLEL_JOBS_SETTING, str(DEFAULT_PARALLEL_JOBS)))

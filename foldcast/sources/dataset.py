@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.functions.folds import is_numbered, is_test, is_train
-from foldcast.functions.schema import quote
+from foldcast.functions.schema import keep_columns
 from foldcast.functions.values import finite, is_finite
 
 log = logging.getLogger(__name__)
@@ -56,7 +56,7 @@ class Dataset:
     def with_targets(self, rows: DataFrame) -> DataFrame:
         """Some of the dataset's rows with their ``target``, null where there is none."""
         joined = rows.join(self.targets_by_id, "row_id", "left")
-        return joined.select(*map(quote, rows.columns), "target")
+        return keep_columns(joined, [*rows.columns, "target"])
 
     def with_finite_targets(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`with_targets`, with null for an infinite target too."""

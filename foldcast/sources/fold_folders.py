@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from foldcast.functions.folds import SPLITS
 from foldcast.functions.schema import BOOKKEEPING, feature_columns, quote
+from foldcast.functions.wide import literal_array
 from foldcast.operators.ordering import sorted_ranges
 from foldcast.session import in_parallel, small_table
 from foldcast.sources.dataset import Dataset
@@ -110,8 +111,8 @@ def read_pairs(
 
     row_id = positional_id(F.col("_file"))
     origin = [
-        F.get(F.lit([pair.fold for pair in pairs]), "_file").alias("fold"),
-        F.get(F.lit([pair.split for pair in pairs]), "_file").alias("split"),
+        F.get(literal_array(pair.fold for pair in pairs), "_file").alias("fold"),
+        F.get(literal_array(pair.split for pair in pairs), "_file").alias("split"),
     ]
     keyed = features.rows.select(row_id.alias("row_id"), *origin, *map(quote, columns))
     if targets.rows is None:

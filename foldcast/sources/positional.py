@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from foldcast.functions.schema import named, nans_as_nulls
 from foldcast.functions.values import from_epoch_micros
 from foldcast.operators.joins import attach
+from foldcast.operators.sizes import Sized
 from foldcast.storage import files
 
 log = logging.getLogger(__name__)
@@ -153,7 +154,7 @@ def _scan(
         *columns,
     )
     offsets, lengths = _piece_offsets(spark, dict(rows.groupBy("_piece").count().collect()), paths)
-    placed = attach(rows, spark.createDataFrame(offsets), ["_piece"], size=offsets.nbytes)
+    placed = attach(rows, Sized(spark.createDataFrame(offsets), offsets.nbytes), ["_piece"])
     numbered = placed.withColumn("row_index", F.col("_position") + F.col("_offset"))
     return PositionalRows(numbered.drop("_piece", "_position", "_offset"), lengths)
 

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from foldcast.storage import files
 
@@ -37,3 +38,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """:func:`materialize`, followed by the values of some aggregates from the same pass."""
+    observation = Observation()
+    named = {f"figure{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    observed = rows.observe(observation, *(value.alias(name) for name, value in named.items()))
+    stored = materialize(observed)
+    figures = observation.get
+    return stored, *(figures[name] for name in named)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from foldcast.operators.joins import BROADCAST_SETTING
+from foldcast.operators.sizes import BROADCAST_SETTING
 from foldcast.session import build_session, small_table
 from foldcast.sources.catalog import open_dataset
 from foldcast.sources.dataset import Dataset
