@@ -15,7 +15,7 @@ from foldcast.jobs import bagging, ensemble, folds, kfold, per_fold, regressor,
 from foldcast.jobs.run import metric_log
 from foldcast.jobs.submissions import evaluate_file, export_files
 from foldcast.learners.boosting import TREE_SPACES
-from foldcast.learners.search import QUICK, THOROUGH, Effort
+from foldcast.learners.search import QUICK, STANDARD, THOROUGH, Effort
 from foldcast.learners.store import find_members, save_model
 from foldcast.operators import logs
 from foldcast.operators.folds import overview, validate
@@ -27,7 +27,7 @@ from foldcast.sources.prediction_files import read_submission
 
 log = logging.getLogger(__name__)
 
-EFFORTS = {"thorough": THOROUGH, "quick": QUICK}
+EFFORTS = {"thorough": THOROUGH, "standard": STANDARD, "quick": QUICK}
 
 # All arguments that commands take, with their settings for argparse.
 ARGUMENTS = {

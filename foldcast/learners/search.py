@@ -67,9 +67,12 @@ class Effort:
     epoch_patience: int = 30
 
 
-# The full search, for models that are meant to be used.
+# The full search. Its 2,000 boosting fits of up to 1,000 trees are by far the costliest part.
 THOROUGH = Effort()
 
+# Full searches for the other families, and boosting at about a five-hundredth of that budget.
+STANDARD = Effort(tree_trials=6, tree_folds=3, max_trees=100, tree_patience=20)
+
 # A first look at a dataset: every step runs on all rows, but the costly searches are short.
 QUICK = Effort(
     tree_trials=2,

@@ -61,6 +61,11 @@ class TrainingSet:
         wanted = ("row_index", "fold", "cv_fold", "target")
         return [name for name in wanted if name in self.rows.columns]
 
+    @property
+    def lanes(self) -> int:
+        """How many passes can run at once before every core is busy."""
+        return math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / self.partitions)
+
     def restore_order(self, rows: DataFrame) -> DataFrame:
         """Put this set's rows back in order after a join has moved them."""
         owner = F.floor(F.col("row_index") / self.count * self.partitions).cast("int")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
@@ -18,7 +18,6 @@ from foldcast.functions.schema import (
     feature_kinds,
     feature_names,
     keep_columns,
-    keep_features,
     named,
     quote,
 )
@@ -30,6 +29,7 @@ from foldcast.operators.columns import absent_columns, expand_timestamps
 from foldcast.operators.joins import attach
 from foldcast.operators.ordering import rank_rows
 from foldcast.operators.sizes import Sized, size_in_bytes
+from foldcast.session import side_by_side
 from foldcast.storage import files
 from foldcast.storage.scratch import materialize, materialize_with
 
@@ -201,7 +201,11 @@ class TreePreparation:
     def fit(cls, train: DataFrame) -> Self:
         """Learn the preparation. Fails if every feature is constant."""
         constants = profiling.constant_features(expand_timestamps(train)).where("dropped")
-        dropped = {row.feature for row in constants.select("feature").collect()}
+        dropped, encoder = side_by_side(
+            train.sparkSession,
+            lambda: {row.feature for row in constants.select("feature").collect()},
+            lambda: OrdinalEncoder.fit(train),
+        )
         plain = {
             name: kind
             for name, kind in feature_kinds(train).items()
@@ -215,7 +219,6 @@ class TreePreparation:
         ]
         if not plain and not parts:
             raise NoFeaturesLeft("Every feature is constant in the train rows")
-        encoder = OrdinalEncoder.fit(keep_features(train, list(plain)))
         kept = [PreparedFeature(name, kind, name in encoder.coded) for name, kind in plain.items()]
         return cls(kept + parts, encoder.levels)
 

@@ -81,10 +81,11 @@ def _place_by_ranges(counts: DataFrame, by: Sequence[str], ranks: Mapping[str, R
     """:func:`_place` whole ranges first, then the values of those that hold a wanted rank."""
     ranged, span = sorted_ranges(counts, [*by, "value"]), [*by, "_range"]
     totals = (F.sum(tally).alias(name) for name, tally in _tallies().items())
+    # Filtering after the checkpoint keeps the optimizer from expanding every rank's formula.
+    spans = Sized.of(_place(ranged.groupBy(*span).agg(*totals), by, "_range", ranks))
     start, end = F.col("_start"), F.col("_start") + F.col("_present")
-    holding = _place(ranged.groupBy(*span).agg(*totals), by, "_range", ranks).where(
-        F.exists(F.array(*ranks), lambda rank: (F.ceil(rank) >= start) & (F.floor(rank) < end))
-    )
+    needed = F.exists(F.array(*ranks), lambda rank: (F.ceil(rank) >= start) & (F.floor(rank) < end))
+    holding = Sized(spans.table.where(needed), spans.size)
     in_span = so_far(Window.partitionBy(*span).orderBy("value"))
     return attach(ranged.where(F.col("value").isNotNull()), holding, span, "inner").withColumn(
         "_start", start + F.sum("row_count").over(in_span) - F.col("row_count")

@@ -5,6 +5,7 @@ column expressions, so any number of runs is fitted in a single pass.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from foldcast.storage.scratch import materialize
 MIN_FIT_ROWS = 5
 PARAMETERS = ["intercept", *(f"{name}_coef" for name in FAMILIES)]
 
+_VARIABLES = (*FAMILIES, "target")
+
 
 @dataclass(frozen=True)
 class Stacking:
@@ -28,21 +31,20 @@ class Stacking:
     report: DataFrame
 
 
-def _solve(matrix: list[list[Column]], vector: list[Column]) -> list[Column]:
-    """Eliminate one unknown after another. A positive definite matrix needs no pivoting."""
-    if not vector:
-        return []
-    (pivot, *top), *lower = matrix
-    factors = [row[0] / pivot for row in lower]
-    rest = _solve(
-        [
-            [entry - factor * above for entry, above in zip(row[1:], top)]
-            for row, factor in zip(lower, factors)
-        ],
-        [entry - factor * vector[0] for entry, factor in zip(vector[1:], factors)],
-    )
-    known = sum((entry * unknown for entry, unknown in zip(top, rest)), F.lit(0.0))
-    return [F.try_divide(vector[0] - known, pivot), *rest]
+def _entry(row: str, column: str) -> str:
+    """The name of one entry of the normal equations; column ``target`` is their right side."""
+    return f"{row}_by_{column}"
+
+
+def _eliminate(equations: DataFrame, pivot: str) -> DataFrame:
+    """One Gauss-Jordan step. A positive definite matrix needs no exchange of rows."""
+    entries = {}
+    for column in _VARIABLES:
+        scaled = F.try_divide(_entry(pivot, column), _entry(pivot, pivot))
+        for row in FAMILIES:
+            reduced = F.col(_entry(row, column)) - F.col(_entry(row, pivot)) * scaled
+            entries[_entry(row, column)] = scaled if row == pivot else reduced
+    return equations.withColumns(entries)
 
 
 def _is_complete(stage: str) -> Column:
@@ -56,28 +58,27 @@ def meta_prediction() -> Column:
 
 def fit_meta_models(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
     """Fit each run's model to its complete validation rows. The intercept is not penalized."""
-    usable = {name: F.when(_is_complete("valid"), F.col(name)) for name in (*FAMILIES, "target")}
-    moments = rows.groupBy("run_id").agg(
-        F.count(usable["target"]).alias("fit_rows"),
-        *(F.avg(value).alias(f"{name}_mean") for name, value in usable.items()),
-        *(
-            F.covar_pop(usable[left], value).alias(f"{left}_by_{right}")
-            for left in FAMILIES
-            for right, value in usable.items()
-        ),
-    )
+    usable = {name: F.when(_is_complete("valid"), F.col(name)) for name in _VARIABLES}
+    count = F.count("target")
 
-    def scatter(left: str, right: str) -> Column:
-        return F.col(f"{left}_by_{right}") * F.col("fit_rows") + (penalty if left == right else 0.0)
+    def scatter(row: str, column: str) -> Column:
+        total = F.covar_pop(row, column) * count + (penalty if row == column else 0.0)
+        return total.alias(_entry(row, column))
 
-    slopes = _solve(
-        [[scatter(left, right) for right in FAMILIES] for left in FAMILIES],
-        [scatter(left, "target") for left in FAMILIES],
+    equations = (
+        rows.withColumns(usable)
+        .groupBy("run_id")
+        .agg(
+            count.alias("fit_rows"),
+            *(F.avg(name).alias(f"{name}_mean") for name in _VARIABLES),
+            *(scatter(row, column) for row in FAMILIES for column in _VARIABLES),
+        )
     )
+    slopes = [F.col(_entry(name, "target")) for name in FAMILIES]
     explained = sum(slope * F.col(f"{name}_mean") for slope, name in zip(slopes, FAMILIES))
     enough = F.col("fit_rows") >= MIN_FIT_ROWS
     values = [F.col("target_mean") - explained, *slopes]
-    return moments.select(
+    return reduce(_eliminate, FAMILIES, equations).select(
         "run_id",
         "fit_rows",
         *(F.when(enough, value).alias(name) for value, name in zip(values, PARAMETERS)),

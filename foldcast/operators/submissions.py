@@ -13,7 +13,7 @@ from foldcast.functions.metrics import r2, scored_rows
 from foldcast.functions.values import finite, is_decimal, parse_number, trim_ascii
 from foldcast.operators.joins import attach
 from foldcast.operators.ordering import number_rows
-from foldcast.storage.scratch import materialize
+from foldcast.operators.sizes import Sized
 
 FILE = ["dataset", "fold", "file_name"]
 
@@ -25,30 +25,34 @@ MISSING_FIELD = r"\A\s*+(?:nan|NaN)?+\s*+\z"
 class Submissions:
     """Prediction files, each identified by ``FILE``.
 
-    ``headers`` has one row per file: its ``columns``, ``pred_rows`` and ``known_format``.
-    ``records`` has one row per data line: its ``row_index`` and untrimmed ``fields``.
+    ``headers`` has one row per file: its ``columns``, ``pred_rows``, ``known_format``, and the
+    ``header_id`` after which its data lines begin. ``lines`` has the untrimmed ``fields`` of every
+    line that is not blank, under an ascending ``line_id``.
     """
 
-    headers: DataFrame
-    records: DataFrame
+    headers: Sized
+    lines: DataFrame
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Self:
         """Parse unquoted comma-separated ``line_text`` in ``line_id`` order, skipping blanks."""
         trimmed = lines.select(*FILE, "line_id", trim_ascii(F.col("line_text")).alias("line"))
         filled = F.col("line") != ""
-        header = F.min_by("line", F.when(filled, F.col("line_id")))
+        filled_id = F.when(filled, F.col("line_id"))
         headers = trimmed.groupBy(*FILE).agg(
-            F.transform(F.split(header, ","), trim_ascii).alias("columns"),
-            F.greatest(F.count_if(filled) - 1, F.lit(0)).alias("pred_rows"),
-        )
-        records = number_rows(trimmed.where(filled), FILE, "line_id", name="line_no").select(
-            *FILE, (F.col("line_no") - 1).alias("row_index"), F.split("line", ",").alias("fields")
-        )
-        return cls(
-            materialize(headers.withColumn("known_format", F.col("file_name").endswith(".csv"))),
-            records.where(F.col("row_index") >= 0),
+            F.min(filled_id).alias("header_id"),
+            F.transform(F.split(F.min_by("line", filled_id), ","), trim_ascii).alias("columns"),
+            F.greatest(F.count(filled_id) - 1, F.lit(0)).alias("pred_rows"),
+            F.col("file_name").endswith(".csv").alias("known_format"),
         )
+        fields = F.split("line", ",").alias("fields")
+        return cls(Sized.of(headers), trimmed.where(filled).select(*FILE, "line_id", fields))
+
+    def records(self, *from_header: Column) -> DataFrame:
+        """The data lines of the files of a known format, with some columns from their header."""
+        known = self.headers.table.where("known_format").select(*FILE, "header_id", *from_header)
+        lines = attach(self.lines, Sized(known, self.headers.size), FILE, "inner")
+        return lines.where(F.col("line_id") > F.col("header_id"))
 
 
 def _place_of(column_name: str) -> Column:
@@ -66,13 +70,11 @@ def evaluate(submissions: Submissions, truth: DataFrame) -> DataFrame:
     ``truth`` has ``dataset``, ``fold``, ``row_index`` and ``target``. The predictions are the
     column ``y_pred``, or else the first.
     """
-    headers = submissions.headers
-    chosen = headers.where("known_format").select(
-        *FILE, F.coalesce(_place_of("y_pred"), F.lit(0)).alias("place")
-    )
-    predictions = attach(submissions.records, chosen, FILE, "inner").select(
-        *FILE, "row_index", parse_number(_field()).alias("prediction")
+    place = F.coalesce(_place_of("y_pred"), F.lit(0)).alias("place")
+    parsed = submissions.records(place).select(
+        *FILE, "line_id", parse_number(_field()).alias("prediction")
     )
+    predictions = number_rows(parsed, FILE, "line_id")
     targets = truth.select("dataset", "fold", "row_index", finite("target").alias("target"))
     scores = (
         predictions.join(targets, ["dataset", "fold", "row_index"])
@@ -88,7 +90,7 @@ def evaluate(submissions: Submissions, truth: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        headers.join(lengths, ["dataset", "fold"], "left")
+        submissions.headers.table.join(lengths, ["dataset", "fold"], "left")
         .fillna(0, ["true_rows"])
         .join(scores, FILE, "left")
         .select(
@@ -114,16 +116,11 @@ def to_float32(submissions: Submissions) -> Conversion:
 
     A file is rejected whole if that column is not numeric or has a missing field.
     """
-    records = materialize(submissions.records)
-    headers = submissions.headers.withColumn("wanted", _place_of("pred"))
-    candidates = headers.where("known_format").select(
-        *FILE,
-        F.coalesce("wanted", F.lit(0)).alias("first"),
-        F.coalesce("wanted", F.size("columns") - 1).alias("last"),
-    )
+    wanted = _place_of("pred")
+    first, last = (F.coalesce(wanted, place) for place in (F.lit(0), F.size("columns") - 1))
     missing = F.coalesce(_field().rlike(MISSING_FIELD), F.lit(True))
     first_numeric = (
-        attach(records, candidates, FILE, "inner")
+        submissions.records(first.alias("first"), last.alias("last"))
         .withColumn("place", F.explode(F.sequence("first", "last")))
         .groupBy(*FILE, "place")
         .agg(
@@ -137,15 +134,19 @@ def to_float32(submissions: Submissions) -> Conversion:
     reason = (
         F.when(~F.col("known_format"), "bad_format")
         .when(F.col("pred_rows") == 0, "no_predictions")
-        .when(F.col("place").isNull() & F.col("wanted").isNull(), "no_numeric_column")
+        .when(F.col("place").isNull() & wanted.isNull(), "no_numeric_column")
         .when(F.col("place").isNull(), "not_numeric")
         .when(F.col("has_gaps"), "missing_predictions")
     )
-    verdicts = materialize(
-        headers.join(first_numeric, FILE, "left").select(*FILE, "place", reason.alias("reason"))
+    verdicts = Sized.of(
+        submissions.headers.table.join(first_numeric, FILE, "left").withColumn("reason", reason)
+    )
+    is_sound = F.col("reason").isNull()
+    accepted = Submissions(Sized(verdicts.table.where(is_sound), verdicts.size), submissions.lines)
+    values = accepted.records(F.col("place")).select(
+        *FILE, "line_id", _field().try_cast("double").cast("float").alias("prediction")
     )
-    accepted = verdicts.where(F.col("reason").isNull()).drop("reason")
-    values = attach(records, accepted, FILE, "inner").select(
-        *FILE, "row_index", _field().try_cast("double").cast("float").alias("prediction")
+    return Conversion(
+        number_rows(values, FILE, "line_id").select(*FILE, "row_index", "prediction"),
+        verdicts.table.where(~is_sound).select(*FILE, "reason"),
     )
-    return Conversion(values, verdicts.where(F.col("reason").isNotNull()).drop("place"))

@@ -22,6 +22,9 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression is slow on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has its session to itself, so generated code can be shared and kept.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

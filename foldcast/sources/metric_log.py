@@ -9,10 +9,11 @@ from datetime import UTC, datetime
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.operators.logs import EVENT_FILE_PREFIX
+from foldcast.session import in_parallel
 from foldcast.sources.tables import SCHEMAS
 from foldcast.storage import editions
 
@@ -20,6 +21,11 @@ _SCHEMA = SCHEMAS["metric_events"]
 _EVENT = ["job_id", "event_id"]
 
 
+def _span() -> list[Column]:
+    """Aggregates for the first and last wall time, as texts that no time zone can change."""
+    return [F.min("wall_time").cast("string"), F.max("wall_time").cast("string")]
+
+
 @dataclass(frozen=True)
 class MetricLog:
     """An append-only table of metric events, in which no event is stored twice.
@@ -38,22 +44,21 @@ class MetricLog:
 
     def append(self, events: DataFrame) -> None:
         """Store the events of a batch that the log does not have yet."""
-        span = [F.min("wall_time").cast("string"), F.max("wall_time").cast("string")]
-        earliest, latest = events.agg(*span).first()
-        if earliest is None:
-            return
-        # A copy has its original's wall time, so files from other periods need not be read.
-        period = [F.lit(moment).cast("timestamp_ntz") for moment in (earliest, latest)]
-        known = self.events().where(F.col("wall_time").between(*period))
-        self._store(events.distinct().join(known, _EVENT, "left_anti"))
+        earliest, latest = events.agg(*_span()).first()
+        if earliest is not None:
+            self._append_between(events, earliest, latest)
 
     def append_by_month(self, events: DataFrame) -> None:
-        """Load a backlog of events in one batch per calendar month."""
-        month = F.trunc("wall_time", "month")
-        for (first_day,) in sorted(events.select(month).distinct().collect()):
-            start = F.lit(first_day).cast("timestamp_ntz")
-            end = start + F.expr("interval 1 month")
-            self.append(events.where((F.col("wall_time") >= start) & (F.col("wall_time") < end)))
+        """Load a backlog in one batch per calendar month, side by side as they share no event."""
+        months = events.groupBy(F.trunc("wall_time", "month")).agg(*_span()).collect()
+        in_parallel(self.spark, lambda month: self._append_between(events, *month[1:]), months)
+
+    def _append_between(self, events: DataFrame, earliest: str, latest: str) -> None:
+        # A copy has its original's wall time, so files from other periods need not be read.
+        period = [F.lit(moment).cast("timestamp_ntz") for moment in (earliest, latest)]
+        inside = F.col("wall_time").between(*period)
+        known = self.events().where(inside)
+        self._store(events.where(inside).distinct().join(known, _EVENT, "left_anti"))
 
     @contextmanager
     def job(self, dataset: str) -> Iterator["JobLog"]:
@@ -63,11 +68,12 @@ class MetricLog:
             yield job
         finally:
             if job.events:
-                self._store(self.spark.createDataFrame(pa.Table.from_pylist(job.events), _SCHEMA))
+                events = self.spark.createDataFrame(pa.Table.from_pylist(job.events), _SCHEMA)
+                self._store(events.coalesce(1))
 
     def _store(self, events: DataFrame) -> None:
         with editions.new_edition(self.spark, self.path) as folder:
-            events.hint("rebalance").write.parquet(folder)
+            events.write.parquet(folder)
 
 
 @dataclass

@@ -1,6 +1,6 @@
 """A Parquet table that takes upserts, for results that a stream keeps current."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,15 +39,15 @@ class KeyedTable:
                 files.write_text(self.spark, f"{folder}/{_SNAPSHOT}")
         return stored
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``narrow`` may pick some keys before their versions are shuffled."""
         live = self._live_editions()
         rows = self.spark.read.schema(self.schema).parquet(*live)
         if len(live) <= 1:
-            return rows
+            return narrow(rows)
         newest = Window.partitionBy(*map(quote, self.keys)).orderBy(F.desc("_file"))
         return (
-            rows.withColumn("_file", F.col("_metadata.file_path"))
+            narrow(rows.withColumn("_file", F.col("_metadata.file_path")))
             .withColumn("_age", F.row_number().over(newest))
             .where(F.col("_age") == 1)
             .drop("_file", "_age")

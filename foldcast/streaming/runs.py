@@ -79,6 +79,7 @@ def track_leaderboard(reports: DataFrame, output: str) -> StreamJob:
 
     def store(changed: DataFrame, batch_id: int) -> None:
         touched = scored.upsert(changed).select("study_id").distinct()
-        board.upsert(trials.leaderboard(attach(scored.read(), touched, ["study_id"], "inner")))
+        current = scored.read(lambda rows: attach(rows, touched, ["study_id"], "inner"))
+        board.upsert(trials.leaderboard(current))
 
     return on_changes(scores, output, store, board.read)

@@ -13,6 +13,9 @@ from tests.awkward_tables import write_awkward_tables
 from tests.rentals import write_rentals
 from tests.support import data_folder
 
+# Thousands of short jobs run faster with a throughput collector and room for generated code.
+JVM_OPTIONS = "-Xms4g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         },
@@ -62,6 +66,13 @@ def as_if_large(configure: Callable) -> None:
     configure(BROADCAST_SETTING, -1)
 
 
+@pytest.fixture(params=["small", "large"])
+def at_either_size(request: pytest.FixtureRequest) -> None:
+    """Runs a test once on the paths for small tables and once on those for large ones."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture(scope="session")
 def samples() -> str:
     """The folder of mid-sized sample tables."""

@@ -135,6 +135,16 @@ def test_arranging_for_models_warns_about_absent_columns(table, caplog):
     assert "PH" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("size", "family"),
+    [("id % 50", "tree_a"), ("id % 51", "tree_b"), ("greatest(id, 4949)", "tree_b")],
+)
+def test_the_first_tree_family_follows_all_rows(spark, size, family):
+    rows = spark.range(5_000).selectExpr("id AS row_id", f"if(id > 0, double({size}), null) AS m2")
+    assert profiling.first_tree_family(rows) == family
+    assert profiling.route_tree_family(rows).first().family == family
+
+
 def test_standardized_targets_can_be_restored(table):
     rows = table(
         "fold string, target double",

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from foldcast.functions import folds, metrics, values
+from foldcast.functions import folds, metrics, values, wide
 from foldcast.functions.schema import Kind, feature_kinds, nans_as_nulls
 from foldcast.learners.ensembles import weights_from_scores
 from tests.support import INF, NAN, tuples
@@ -85,6 +85,14 @@ def test_kinds_follow_declared_types(table):
         feature_kinds(table("tags array<string>", []))
 
 
+def test_wide_expressions_bear_any_column_name(spark):
+    names = ["a.b", "`", "it's {0}", "back\\slash", "größe"]
+    rows = spark.range(1).select(*(F.lit(at).alias(name) for at, name in enumerate(names)))
+    doubles = wide.array_of(wide.for_each(wide.AS_DOUBLE, names))
+    found = rows.select(doubles, wide.literal_array(names), wide.array_of([], "int")).first()
+    assert found == ([0.0, 1.0, 2.0, 3.0, 4.0], names, [])
+
+
 def test_nan_becomes_null_under_any_column_name(table):
     rows = table("`hoa_(BRL)` double, `a.b` float, `x``y` string", [(NAN, NAN, "NaN")])
     cleaned = nans_as_nulls(rows)

@@ -12,6 +12,7 @@ from foldcast.learners.basis import fit_basis, model_inputs
 from foldcast.learners.boosting import TreeModel, TreeSettings, boost_until_stale, with_vectors
 from foldcast.learners.external import predict_in_python
 from foldcast.learners.in_context import score_in_context
+from foldcast.learners.interactions import with_interactions
 from foldcast.learners.network import Network
 from foldcast.learners.search import Range, draw_settings, first_best
 from foldcast.learners.store import load_model, save_model
@@ -53,6 +54,60 @@ def test_the_earliest_of_the_highest_scores_wins():
     assert first_best([None, None]) == 0
 
 
+@pytest.mark.parametrize("count", [4, 30, 31, 2019])
+def test_a_training_set_splits_into_parts_of_exact_size(spark, count):
+    rows = spark.range(count).selectExpr("id * 7 - 90 AS row_id", "1D AS target")
+    pool, held_out = TrainingSet.of(rows).hold_out()
+    dealt, held = frame(pool.dealt(3).rows, "row_index"), frame(held_out, "row_id")
+
+    assert len(held) == -(-count // 10) == count - pool.count
+    assert sorted([*dealt["row_id"], *held["row_id"]]) == [7 * at - 90 for at in range(count)]
+    assert dealt["row_index"].tolist() == list(range(pool.count))
+    sizes = {fold: pool.count // 3 + (fold <= pool.count % 3) for fold in (1, 2, 3)}
+    assert dealt["cv_fold"].value_counts().to_dict() == sizes
+    with pytest.raises(ValueError):
+        pool.dealt(count)
+
+
+def test_the_order_of_a_training_set_follows_the_seed_alone(rentals, training):
+    def order(of):
+        return tuples(of.rows, "row_index", "row_id")
+
+    stored_otherwise = rentals.labelled(rentals.train).orderBy("listed").repartition(3)
+    assert order(TrainingSet.of(stored_otherwise)) == order(training)
+    assert order(TrainingSet.of(stored_otherwise, seed=1)) != order(training)
+
+
+@pytest.mark.parametrize(
+    ("joint_effect", "pairs"),
+    [
+        ("0", []),
+        ("if(workday, hour, -hour)", [{"hour", "workday"}]),
+        ("3 * hour * temp", [{"hour", "temp"}]),
+    ],
+)
+def test_only_real_interactions_are_learned(spark, tmp_path, joint_effect, pairs):
+    def uniform(name):
+        return f"xxhash64('{name}', id) / pow(2, 63) AS {name}"
+
+    rows = spark.range(4_000).selectExpr(
+        "id AS row_id",
+        "if(id % 500 > 0, id % 3 = 0, null) AS workday",
+        *map(uniform, ["hour", "temp", "wind", "noise"]),
+    )
+    target = F.expr(f"temp + {joint_effect} + noise / 10")
+    labelled = rows.withColumn("target", target).drop("noise")
+    learning = TrainingSet.of(labelled.where("row_id < 3000"))
+    basis = with_interactions(learning, fit_basis(learning.rows))
+    features = list(basis.kinds)
+    assert [{features[term], features[other]} for term, other, _ in basis.interactions] == pairs
+
+    (moments,) = additive.gather_moments(learning, [(basis, additive.all_rows)])
+    saved = load_model(spark, save_model(spark, moments.solve(), str(tmp_path)))
+    scored = saved.predict(labelled.where("row_id >= 3000"))
+    assert saved.basis == basis and r2_of(*zip(*tuples(scored, "target", "prediction"))) > 0.97
+
+
 def test_every_row_becomes_gap_free_single_precision_numbers(basis, local):
     assert "never" not in basis.kinds
     design, compact = basis.design(local[0]), basis.compact(local[0])

@@ -132,7 +132,7 @@ def test_cross_validation(spark, samples, job, dataset, floor):
 
 def test_fit_predict_any_dataset(spark, samples):
     scored = frame(training.fit_predict_any_dataset(spark, samples), "row_id")
-    floors = {"bike": 0.7, "car": 0.75, "conductor": 0.8, "house": 0.9, "wine": 0.35}
+    floors = {"bike": 0.8, "car": 0.75, "conductor": 0.8, "house": 0.9, "wine": 0.35}
     assert {*scored["dataset"]} == {*floors}
     for dataset, own in scored.groupby("dataset"):
         score = accuracy(own, samples, dataset, "prediction", "x.fold = '1'")
@@ -169,7 +169,7 @@ def test_score_per_fold_ensemble(spark, samples):
     scored = frame(scoring.score_per_fold_ensemble(spark, samples), "row_id")
     assert {*scored["members"]} == {labelled_rows(samples, "bike")["fold"].nunique()}
     assert is_numbered_in_order(scored.astype({"fold": int}).sort_values(["fold", "row_id"]))
-    assert accuracy(scored, samples, "bike", "prediction") > 0.7
+    assert accuracy(scored, samples, "bike", "prediction") > 0.85
 
 
 def test_score_saved_tree_model(spark, samples):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldcast.operators.joins import attach
-from foldcast.operators.ordering import fill_in_order, number_rows, rank_rows
+from foldcast.operators.ordering import fill_in_order, number_rows, rank_rows, sort_and_number
 from foldcast.operators.quantiles import exact_quantiles, quantile, quantile_after_median_fill
 from tests.support import INF, frame, tuples
 
@@ -39,6 +39,13 @@ def test_numbering_spreads_a_single_large_group_over_tasks(spark, as_if_large):
     assert all(task.ok and task.rows < 150_000 for task in tasks.collect())
 
 
+@pytest.mark.parametrize("count", [0, 1, 3, 400])
+def test_sorted_rows_are_numbered_and_stay_in_order(table, at_either_size, count):
+    keys = [(str(row_id % 11), row_id) for row_id in scattered_ids(900)[:count]]
+    numbered = sort_and_number(table("fold string, row_id bigint", keys), ["fold", "row_id"])
+    assert numbered.collect() == [(*key, place) for place, key in enumerate(sorted(keys))]
+
+
 def test_gaps_are_filled_across_blocks_but_not_across_files(table):
     draw = random.Random(1)
     rows = table(
@@ -58,7 +65,7 @@ def test_gaps_are_filled_across_blocks_but_not_across_files(table):
     pd.testing.assert_frame_equal(found, expected.fillna(0), check_dtype=False)
 
 
-def test_texts_are_ranked_by_code_point_across_partitions(table, as_if_large):
+def test_texts_are_ranked_by_code_point_across_partitions(table, at_either_size):
     texts = [*map(str, range(300)), "", "Z", "a", "￮", "\U0001f697"]
     rows = table("owner int, text string", [(1, text) for text in texts] + [(2, "only")])
     ranked = rank_rows(rows, ["owner"], ["text"], "place", total="size")
@@ -66,7 +73,7 @@ def test_texts_are_ranked_by_code_point_across_partitions(table, as_if_large):
     assert tuples(ranked, "owner", "place", "text", "size") == [*expected, (2, 0, "only", 1)]
 
 
-def test_quantiles_are_exact_before_and_after_filling(table, as_if_large):
+def test_quantiles_are_exact_before_and_after_filling(table, at_either_size):
     draw = np.random.default_rng(2)
     sizes = [(1, 0), (1, 4), (2, 1), (2, 300), (7, 3), (8, 700), (400, 0), (501, 40), (0, 3)]
     groups = {group: draw.normal(size=size).round(1) for group, (size, _) in enumerate(sizes)}
@@ -90,7 +97,7 @@ def test_quantiles_are_exact_before_and_after_filling(table, as_if_large):
         assert figures == pytest.approx(expected)
 
 
-def test_quantiles_beside_infinite_values(table):
+def test_quantiles_beside_infinite_values(table, at_either_size):
     counts = table("value double, row_count bigint", [(-INF, 1), (1.0, 1), (2.0, 1), (INF, 2)])
     ranks = {"low": quantile(0.1), "middle": quantile(0.5), "high": quantile(0.9)}
     assert tuples(exact_quantiles(counts, [], ranks)) == [(5, -INF, 2.0, INF)]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldcast.operators.bootstrap import BLOCK_ROWS, Sample, bootstrap, plan_samples
-from foldcast.operators.sampling import deal_folds, hold_out
+from foldcast.operators.sampling import RandomOrder, deal_folds, hold_out, shuffle_key
 from foldcast.plans import folds
 from tests.support import frame, query, tuples
 
@@ -51,6 +51,19 @@ def test_splits_depend_on_the_seed_and_the_own_group_only(groups, configure, spl
     assert outcome(groups, by=["dataset"], seed=1) != first
 
 
+@pytest.mark.parametrize("partitions", [1, 7, 50])
+def test_random_order_numbers_rows_by_their_key_in_any_partitioning(groups, partitions):
+    arranged = RandomOrder.of(groups, seed=5).arrange(partitions).select("row_index", "row_id")
+    by_key = tuples(groups.select(shuffle_key(5), "row_id"))
+    assert arranged.collect() == [(place, row_id) for place, (_, row_id) in enumerate(by_key)]
+
+
+def test_random_order_balances_tasks_whatever_the_ids(spark):
+    ids = spark.range(40_000).select(F.shiftleft("id", 40).alias("row_id"))
+    tasks = RandomOrder.of(ids, seed=5).arrange(8).groupBy(F.spark_partition_id()).count()
+    assert [4_700 < rows < 5_300 for _, rows in tasks.collect()] == [True] * 8
+
+
 def test_held_out_rows_come_from_everywhere(spark):
     split = hold_out(spark.range(50_000).withColumnRenamed("id", "row_id"))
     shares = split.groupBy(F.floor(F.col("row_id") / 5_000)).agg(F.count_if("held_out"))

@@ -49,6 +49,7 @@ def test_upserts_keep_the_newest_row_per_key_through_snapshots(spark, table, tmp
         stored.upsert(table(schema, list(change.items())))
         expected |= change
         assert dict(stored.read().collect()) == expected
+        assert stored.read(lambda rows: rows.where("name = 'a'")).first().value == expected["a"]
     assert list(tmp_path.glob("*/_SNAPSHOT"))
 
 
@@ -61,6 +62,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert scratch.run_folder(spark, "model").startswith(named)
 
 
+@pytest.mark.parametrize(("count", "figures"), [(0, [0, None]), (5, [5, 4])])
+def test_a_checkpoint_can_be_summarized_in_the_same_pass(spark, count, figures):
+    rows = spark.range(9).repartition(3).where(F.col("id") < count)
+    kept, *found = scratch.materialize_with(rows, F.count("*"), F.max("id"))
+    assert (kept.count(), found) == (count, figures)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     # A made-up session that claims to run on a cluster and has no settings.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from foldcast.functions.folds import is_test
 from foldcast.jobs import bagging, ensemble, kfold, per_fold, regressor, trees
 from foldcast.jobs.run import metric_log
+from foldcast.learners.boosting import TreeSettings, boost_until_stale
 from foldcast.learners.store import load_model
 from foldcast.operators import logs
 from foldcast.operators.cleaning import NoFeaturesLeft
+from foldcast.session import PARALLEL_JOBS_SETTING
 from tests.rentals import BRIEF
 from tests.support import frame, logged, newest_edition, r2_of, read_csv_pieces, tuples
 
@@ -77,6 +79,35 @@ def test_tree_selection_saves_the_winner_and_all_scores(spark, rentals, tmp_path
     assert held_out_r2(rentals, tmp_path / "tree") > 0.85
 
 
+def test_a_stopped_tree_search_repeats_no_finished_fit(rentals, tmp_path, monkeypatch, configure):
+    def tune(folder):
+        return trees.tune_trees(rentals, str(tmp_path / folder), "tree_a", effort=BRIEF)
+
+    def stop_at_the_last(*arguments):
+        fits.append(arguments)
+        if len(fits) == BRIEF.tree_trials * BRIEF.tree_folds:
+            raise InterruptedError
+        return boost_until_stale(*arguments)
+
+    unbroken, fits = tune("unbroken"), []
+    configure(PARALLEL_JOBS_SETTING, 1)
+    monkeypatch.setattr(trees, "boost_until_stale", stop_at_the_last)
+    with pytest.raises(InterruptedError):
+        tune("stopped")
+    assert tune("stopped") == unbroken
+    assert len(fits) == BRIEF.tree_trials * BRIEF.tree_folds + 1
+
+
+def test_trees_are_the_same_when_levels_are_too_many_to_broadcast(rentals, tmp_path, request):
+    def predictions():
+        path = trees.fit_trees(rentals, str(tmp_path), TreeSettings(row_fraction=0.5), trees=2)
+        return tuples(load_model(rentals.spark, path).predict(rentals.test), "row_id", "prediction")
+
+    with_broadcasts = predictions()
+    request.getfixturevalue("as_if_large")
+    assert predictions() == with_broadcasts
+
+
 def test_training_needs_rows_and_features(rentals, tmp_path):
     with pytest.raises(ValueError, match="no train rows"):
         trees.train_trees(rentals.only(is_test()), str(tmp_path))
