@@ -19,11 +19,13 @@ from foldcast.learners.search import QUICK, STANDARD, THOROUGH, Effort
 from foldcast.learners.store import find_members, save_model
 from foldcast.operators import logs
 from foldcast.operators.folds import overview, validate
+from foldcast.plans.directory import BATCH_QUERIES, STREAM_QUERIES
 from foldcast.session import build_session
 from foldcast.sources.catalog import fold_files, open_dataset, open_datasets
 from foldcast.sources.dataset import Dataset
 from foldcast.sources.fold_table import FoldTable
 from foldcast.sources.prediction_files import read_submission
+from foldcast.storage import editions
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +40,8 @@ ARGUMENTS = {
     "predictions": {"help": "CSV or Parquet file of predictions"},
     "model": {"help": "saved model file or folder"},
     "output": {"help": "folder for what the job writes"},
+    "query": {"choices": list(BATCH_QUERIES), "metavar": "query", "help": "one of those below"},
+    "stream": {"choices": list(STREAM_QUERIES), "metavar": "stream", "help": "one of those below"},
     "--seed": {"type": int, "default": 42},
     "--fold": {"help": "use only this fold"},
     "--folds": {"type": int, "default": 10, "help": "number of cross-validation folds"},
@@ -247,6 +251,24 @@ def report_scores(spark: SparkSession, args: Namespace) -> DataFrame:
     return logs.box_plot(scores, "component", "reading")
 
 
+@_command("query", "data_dir", "output")
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query and store its result as Parquet."""
+    return editions.publish(BATCH_QUERIES[args.query](spark, args.data_dir), args.output)
+
+
+@_command("stream", "data_dir", "output")
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring a stream's stored table up to date with the files that have arrived since."""
+    return STREAM_QUERIES[args.stream](spark, args.data_dir, args.output)
+
+
+def _list_queries(arguments: Sequence[str]) -> str:
+    """For the help of a command that takes a query's name, what each query gives."""
+    queries = {"query": BATCH_QUERIES, "stream": STREAM_QUERIES}.get(arguments[0], {})
+    return "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in queries.items())
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="foldcast", description=__doc__)
@@ -254,7 +276,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for job, arguments in _COMMANDS.items():
         name = job.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(
+            name,
+            help=job.__doc__,
+            description=job.__doc__,
+            epilog=_list_queries(arguments),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         for argument in arguments:
             command.add_argument(argument, **ARGUMENTS[argument])

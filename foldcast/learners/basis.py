@@ -20,11 +20,12 @@ from foldcast.functions.wide import AS_DOUBLE, HASHED, array_of, for_each
 from foldcast.operators.columns import absent_columns
 from foldcast.operators.profiling import has_value, most_frequent, per_feature, value_counts
 
-# Numeric features share this many slots, within the limits on knots per feature.
-NUMERIC_SLOTS = 330
-MIN_KNOTS = 3
+# The numeric features share this many slots, and so do the categorical ones, within these limits
+# on the knots or levels of a single feature.
+SHARED_SLOTS = 330
+MIN_POINTS = 3
 MAX_KNOTS = 12
-OWN_LEVELS = 32
+MAX_OWN_LEVELS = 32
 
 _CATEGORICAL = (Kind.TEXT, Kind.BOOLEAN)
 _SKETCH_ACCURACY = 500
@@ -192,11 +193,11 @@ def fit_bases(train: DataFrame, by: Sequence[str]) -> dict[tuple, Basis]:
     kinds = feature_kinds(train)
     levelled = {name: kind for name, kind in kinds.items() if kind in _CATEGORICAL}
     scaled = {name: kind for name, kind in kinds.items() if name not in levelled}
-    knots = min(MAX_KNOTS, max(MIN_KNOTS, NUMERIC_SLOTS // max(len(scaled), 1) - 1))
-    scaled["target"] = Kind.FLOAT
+    knots = _points_each(len(scaled), MAX_KNOTS)
+    quantiles = _quantile_knots(train, by, {**scaled, "target": Kind.FLOAT}, knots)
+    levels = _own_levels(train, by, levelled)
 
     points: dict[tuple, dict[str, tuple[float, ...]]] = defaultdict(dict)
-    quantiles, levels = _quantile_knots(train, by, scaled, knots), _own_levels(train, by, levelled)
     for *group, name, values in quantiles.union(levels).where(F.size("points") > 0).collect():
         points[tuple(group)][name] = tuple(sorted(set(values)))
     return {
@@ -208,6 +209,10 @@ def fit_bases(train: DataFrame, by: Sequence[str]) -> dict[tuple, Basis]:
     }
 
 
+def _points_each(features: int, most: int) -> int:
+    return min(most, max(MIN_POINTS, SHARED_SLOTS // max(features, 1) - 1))
+
+
 def _as_numbers(rows: DataFrame, by: Sequence[str], kinds: Mapping[str, Kind]) -> DataFrame:
     numbers = (f"{_as_number(name, kind)} AS {quote(name)}" for name, kind in kinds.items())
     return rows.selectExpr(*by, *numbers)
@@ -228,7 +233,7 @@ def _quantile_knots(
 def _own_levels(train: DataFrame, by: Sequence[str], kinds: Mapping[str, Kind]) -> DataFrame:
     counts = value_counts(_as_numbers(train, by, kinds), by, list(kinds)).where(has_value())
     return (
-        most_frequent(counts, [*by, "feature"], ["real"], OWN_LEVELS)
+        most_frequent(counts, [*by, "feature"], ["real"], _points_each(len(kinds), MAX_OWN_LEVELS))
         .groupBy(*by, "feature")
         .agg(F.collect_list("real").alias("points"))
     )

@@ -7,7 +7,7 @@ the counts are distributed exactly like independent uniform draws with replaceme
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,27 +31,28 @@ class Sample:
     population: int
 
     def draws(self, row_index: np.ndarray) -> np.ndarray:
-        """How often each of the given rows is drawn. This is fastest for sorted rows."""
+        """How often each of the given rows is drawn. This is fastest for neighbouring rows."""
         blocks, places = np.divmod(row_index, BLOCK_ROWS)
-        counts = np.empty(len(row_index), np.int32)
-        for block in np.unique(blocks):
-            inside = blocks == block
-            counts[inside] = self._draws_in_block(int(block))[places[inside]]
-        return counts
-
-    def _draws_in_block(self, block: int) -> np.ndarray:
-        low, high, size = 0, -(-self.population // BLOCK_ROWS), self.size
-        while True:
-            random = np.random.default_rng([self.seed % 2**64, low, high])
-            rows = min(high * BLOCK_ROWS, self.population) - low * BLOCK_ROWS
-            if high - low == 1:
-                return np.bincount(random.integers(rows, size=size), minlength=rows)
-            middle = (low + high) // 2
-            in_first_half = random.binomial(size, (middle - low) * BLOCK_ROWS / rows)
-            if block < middle:
-                high, size = middle, in_first_half
-            else:
-                low, size = middle, size - in_first_half
+        wanted = np.unique(blocks)
+        counts = np.zeros((len(wanted), BLOCK_ROWS), np.int32)
+        all_blocks = range(-(-self.population // BLOCK_ROWS))
+        for line, drawn in zip(counts, self._share(self.size, all_blocks, wanted.tolist())):
+            line[: len(drawn)] = drawn
+        return counts[np.searchsorted(wanted, blocks), places]
+
+    def _share(self, size: int, blocks: range, wanted: list[int]) -> Iterator[np.ndarray]:
+        """Share ``size`` draws among some blocks, and give the counts of the wanted ones."""
+        if not (wanted := [block for block in wanted if block in blocks]):
+            return
+        random = np.random.default_rng([self.seed % 2**64, blocks.start, blocks.stop])
+        rows = min(blocks.stop * BLOCK_ROWS, self.population) - blocks.start * BLOCK_ROWS
+        if len(blocks) == 1:
+            yield np.bincount(random.integers(rows, size=size))
+            return
+        half = len(blocks) // 2
+        in_first_half = random.binomial(size, half * BLOCK_ROWS / rows)
+        yield from self._share(in_first_half, blocks[:half], wanted)
+        yield from self._share(size - in_first_half, blocks[half:], wanted)
 
 
 def plan_samples(population: int, replicates: int, fraction: float, seed: int) -> list[Sample]:

@@ -4,11 +4,11 @@ The levels of a feature are a table like any other: they are ranked, stored and
 cluster, so there may be as many levels as rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
@@ -26,7 +26,7 @@ from foldcast.functions.wide import AS_DOUBLE, array_of
 from foldcast.operators import profiling
 from foldcast.operators.cleaning import NoFeaturesLeft
 from foldcast.operators.columns import absent_columns, expand_timestamps
-from foldcast.operators.joins import attach
+from foldcast.operators.joins import attach, attach_each
 from foldcast.operators.ordering import rank_rows
 from foldcast.operators.sizes import Sized, size_in_bytes
 from foldcast.session import side_by_side
@@ -42,6 +42,15 @@ def _values(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.where(profiling.has_value()).select(*by, "feature", "whole", "text")
 
 
+def _as_level(rows: DataFrame, name: str, kind: Kind) -> Column:
+    """A feature in the form that its levels are stored in."""
+    level = F.expr(profiling.stored_value(name, kind))
+    if kind == Kind.INTEGER and isinstance(rows.schema[name].dataType, FractionalType):
+        # Files with gaps often hold integers as floats; a true fraction is no known level.
+        return F.when(level == named(name), level)
+    return level
+
+
 @dataclass(frozen=True)
 class Levels:
     """The distinct values of some features, each with its 0-based rank as ``code``.
@@ -73,23 +82,29 @@ class Levels:
         )
 
     @property
-    def are_small(self) -> bool:
+    def can_broadcast(self) -> bool:
         """Whether every feature's levels are broadcast, so that looking up moves no rows."""
-        return all(Sized(self.table, size).is_small for size in self.sizes.values())
-
-    def look_up(self, rows: DataFrame, feature: str, kind: Kind, column: str) -> DataFrame:
-        """Add the code of each row's value as ``column``; null for gaps and unseen values."""
-        codes = self.table.where(F.col("feature") == feature).select(
-            *self.by,
-            F.col(profiling.value_column(kind)).alias("_level"),
-            F.col("code").alias(column),
-        )
-        level = F.expr(profiling.stored_value(feature, kind))
-        if kind == Kind.INTEGER and isinstance(rows.schema[feature].dataType, FractionalType):
-            # Files with gaps often hold integers as floats; a true fraction is no known level.
-            level = F.when(level == named(feature), level)
-        sized = Sized(codes, self.sizes.get(feature, 0))
-        return attach(rows.withColumn("_level", level), sized, [*self.by, "_level"]).drop("_level")
+        return all(Sized(self.table, size).can_broadcast for size in self.sizes.values())
+
+    def look_up(
+        self, rows: DataFrame, kinds: Mapping[str, Kind]
+    ) -> tuple[DataFrame, dict[str, str]]:
+        """The rows with a column of codes for each given feature, and those columns' names.
+
+        An unseen value gets ``UNSEEN``, and a gap stays a gap.
+        """
+        keys, tables, codes = {}, [], {}
+        for place, (name, kind) in enumerate(kinds.items()):
+            level, present, code = f"_level{place}", f"_present{place}", f"_code{place}"
+            value = quote(name) if kind == Kind.TEXT else _NUMBER.format(quote(name))
+            keys |= {level: _as_level(rows, name, kind), present: F.expr(f"{value} IS NOT NULL")}
+            own = self.table.where(F.col("feature") == name).selectExpr(
+                *self.by, f"{profiling.value_column(kind)} AS {level}", f"code AS {code}"
+            )
+            tables.append((Sized(own, self.sizes.get(name, 0)), [*self.by, level]))
+            codes[code] = F.expr(f"if({present}, coalesce({code}, {UNSEEN}), null)")
+        coded = attach_each(rows.withColumns(keys), tables).withColumns(codes)
+        return keep_columns(coded, [*rows.columns, *codes]), dict(zip(kinds, codes))
 
     def save(self, folder: str) -> None:
         """Store the levels in a folder that holds none yet."""
@@ -104,12 +119,6 @@ class Levels:
         return cls(spark.read.parquet(f"{folder}/levels"), **summary)
 
 
-def _ordinal(name: str, kind: Kind, code: str, gap: int | None = None) -> str:
-    """SQL for a feature's looked-up ``code``, with unseen values and gaps told apart."""
-    value = quote(name) if kind == Kind.TEXT else _NUMBER.format(quote(name))
-    return f"nvl2({value}, coalesce({code}, {UNSEEN}), {'null' if gap is None else gap})"
-
-
 @dataclass(frozen=True)
 class OrdinalEncoder:
     """Codes for the categorical features of each group: texts, and integers with few values.
@@ -151,14 +160,17 @@ class OrdinalEncoder:
     ) -> DataFrame:
         """Replace categories by their codes, unseen ones by -1 and their gaps by ``gap``."""
         kinds, by = feature_kinds(rows), self.levels.by
-        encoded = attach(rows, self.roles, by) if by else rows
-        for name in self.coded:
-            value = F.expr(_ordinal(name, kinds[name], "_code", gap))
+        with_roles = attach(rows, self.roles, by) if by else rows
+        coded, codes = self.levels.look_up(with_roles, {name: kinds[name] for name in self.coded})
+
+        def encoded(name: str) -> Column:
+            value = F.coalesce(codes[name], F.lit(gap))
             if by and kinds[name] != Kind.TEXT:
                 value = F.when(F.array_contains("_categorical", name), value).otherwise(named(name))
-            encoded = self.levels.look_up(encoded, name, kinds[name], "_code")
-            encoded = encoded.withColumn(name, value.cast(precision)).drop("_code")
-        return keep_columns(encoded, rows.columns)
+            return value.cast(precision)
+
+        replaced = coded.withColumns({name: encoded(name) for name in codes})
+        return keep_columns(replaced, rows.columns)
 
     def save(self, folder: str) -> None:
         """Store the encoder in a folder that holds none yet."""
@@ -230,19 +242,18 @@ class TreePreparation:
         """
         sources = list(dict.fromkeys(feature.source for feature in self.features))
         absent = absent_columns(rows, sources)
-        prepared, values = rows, []
-        for place, feature in enumerate(self.features):
-            value = quote(feature.source)
+        present = [feature for feature in self.features if feature.source not in absent]
+        categorical = {feature.source: feature.kind for feature in present if feature.coded}
+        coded, codes = self.levels.look_up(rows, categorical)
+
+        def value(feature: PreparedFeature) -> str:
             if feature.source in absent:
-                value = "0"
-            elif feature.part:
-                value = f"{feature.part}({value})"
-            elif feature.coded:
-                code = f"_code{place}"
-                prepared = self.levels.look_up(prepared, feature.source, feature.kind, code)
-                value = _ordinal(feature.source, feature.kind, code)
-            values.append(_NUMBER.format(value))
-        return keep_columns(prepared.withColumn(column, array_of(values)), [*rows.columns, column])
+                return "0"
+            source = quote(codes.get(feature.source, feature.source))
+            return f"{feature.part}({source})" if feature.part else source
+
+        values = array_of(_NUMBER.format(value(feature)) for feature in self.features)
+        return keep_columns(coded.withColumn(column, values), [*rows.columns, column])
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace a table's features by the prepared ones, a column of doubles each."""

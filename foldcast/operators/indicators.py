@@ -56,11 +56,10 @@ def one_hot_with_missing(rows: DataFrame) -> NumberedIndicators:
     bounds = [0, *accumulate(levels.counts.get(name, 0) + 1 for name in kinds)]
     spans = [(name, start, end - 1) for name, start, end in zip(kinds, bounds, bounds[1:])]
 
-    encoded = rows
-    for name, start, gap in spans:
-        encoded = levels.look_up(encoded, name, kinds[name], "_code")
-        number = F.coalesce(F.col("_code") + start, F.lit(gap))
-        encoded = encoded.withColumn(name, number).drop("_code")
+    coded, codes = levels.look_up(rows, kinds)
+    encoded = coded.withColumns(
+        {name: F.coalesce(F.col(codes[name]) + start, F.lit(gap)) for name, start, gap in spans}
+    )
 
     starts = small_table(rows.sparkSession, "feature string, start bigint, gap bigint", spans)
     for_levels = levels.table.join(starts, "feature").select(
@@ -85,9 +84,10 @@ def one_hot_drop_first(rows: DataFrame, train: DataFrame, feature: str) -> DataF
     level = _level_text(feature_names(rows, Kind.BOOLEAN))
     names = levels.table.select("code", F.concat(F.lit(f"{feature}_"), level).alias("column_name"))
     keys = bookkeeping_columns(rows)
-    coded = levels.look_up(rows, feature, feature_kinds(rows)[feature], "_own")
-    cells = repeat_rows(coded.select(*keys, "_own"), "code", 1, levels.counts.get(feature, 0) - 1)
-    flag = F.col("_own").eqNullSafe(F.col("code")).cast("int")
+    coded, codes = levels.look_up(rows, {feature: feature_kinds(rows)[feature]})
+    own = coded.select(*keys, codes[feature])
+    cells = repeat_rows(own, "code", 1, levels.counts.get(feature, 0) - 1)
+    flag = F.col(codes[feature]).eqNullSafe(F.col("code")).cast("int")
     return attach(cells, names, ["code"]).select(*keys, "column_name", flag.alias("flag"))
 
 

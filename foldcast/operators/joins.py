@@ -24,23 +24,31 @@ def attach(
     if not keys:
         only_row = sized.table.select(F.struct("*")).scalar()
         return rows.withColumn("_only", only_row).select("*", "_only.*").drop("_only")
-    if sized.is_small:
-        return rows.join(F.broadcast(sized.table), list(keys), how)
-    if rows.isStreaming:
-        # The size of a micro-batch already bounds its hottest key.
-        return rows.join(sized.table.hint("merge"), list(keys), how)
-    return _salted_join(rows, sized.table, list(keys), how)
+    joined = attach_each(rows, [(sized, keys)], how)
+    # A salted plan holds the rows twice, and would double again with every later step.
+    return joined if sized.can_broadcast or rows.isStreaming else materialize(joined)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each key over all partitions, copying a table row only to the salts that need it."""
-    salts = shuffle_partitions(rows.sparkSession)
+def attach_each(
+    rows: DataFrame, tables: Sequence[tuple[Sized, Sequence[str]]], how: str = "left"
+) -> DataFrame:
+    """:func:`attach` several tables, each by its own columns of ``rows``, in one lazy plan."""
     identity = ["row_id"] if "row_id" in rows.columns else map(quote, rows.columns)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*identity), F.lit(salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(table.hint("merge"), keys)
-    joined = salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-    # The rows appear twice in this plan, which would double with every further join.
-    return materialize(joined)
+    salt = F.expr(f"pmod(xxhash64({', '.join(identity)}), {shuffle_partitions(rows.sparkSession)})")
+    joined = rows
+    for sized, keys in tables:
+        if sized.can_broadcast:
+            joined = joined.join(F.broadcast(sized.table), list(keys), how)
+        elif rows.isStreaming:
+            # The size of a micro-batch already bounds its hottest key.
+            joined = joined.join(sized.table.hint("merge"), list(keys), how)
+        else:
+            # A table row is copied only to the salts at which its key occurs.
+            needed = rows.select(*keys, salt.alias("_salt")).distinct()
+            copies = needed.join(sized.table.hint("merge"), list(keys)).hint("merge")
+            salted = joined.withColumn("_salt", salt)
+            joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return joined
 
 
 def repeat_rows(rows: DataFrame, column: str, first: int, last: int) -> DataFrame:

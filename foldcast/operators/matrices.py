@@ -38,13 +38,11 @@ def float32_matrix(rows: DataFrame, train: DataFrame, one_hot: list[str]) -> Dat
     kinds = feature_kinds(rows)
     plain = [name for name in kinds if name not in one_hot]
     levels = Levels.learn(train, one_hot)
-    numbers = coerce_to_numbers(rows, "float", plain)
-    for name in one_hot:
-        numbers = levels.look_up(numbers, name, kinds[name], "_code")
-        numbers = numbers.withColumn(name, F.col("_code")).drop("_code")
+    coded, codes = levels.look_up(rows, {name: kinds[name] for name in one_hot})
+    numbers = coerce_to_numbers(coded, "float", plain)
     features = F.concat(
         F.array(*map(named, plain)),
-        *(_drop_first_flags(named(name), levels.counts.get(name, 0)) for name in one_hot),
+        *(_drop_first_flags(F.col(codes[name]), levels.counts.get(name, 0)) for name in one_hot),
     )
     return fill_in_order(numbers, plain).select(
         *bookkeeping_columns(rows), features.alias("features")

@@ -204,7 +204,7 @@ def rank_rows(
     is used only if the rows are measured to be few.
     """
     sized, group = Sized.of(rows), Window.partitionBy(*by)
-    if sized.is_small:
+    if sized.fits_one_task:
         rank = F.row_number().over(group.orderBy(*order)).cast("bigint") - 1
         totals = {total: F.count("*").over(group)} if total else {}
         return sized.table.withColumns({**totals, name: rank})

@@ -51,7 +51,7 @@ def exact_quantiles(
     null value counts the gaps.
     """
     sized = Sized.of(counts)
-    if sized.is_small:
+    if sized.fits_one_task:
         placed = _place(sized.table.withColumns(_tallies()), by, "value", ranks)
     else:
         placed = _place_by_ranges(sized.table, by, ranks)

@@ -13,6 +13,9 @@ from foldcast.storage.scratch import materialize_with
 BROADCAST_SETTING = "spark.foldcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+# A single task sorts at most this share of the broadcast limit.
+_ONE_TASK_SHARE = 1 / 4
+
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 _BYTES_PER_FIELD = 16
 
@@ -41,7 +44,15 @@ class Sized:
         return cls(*materialize_with(table, size_in_bytes(table)))
 
     @property
-    def is_small(self) -> bool:
-        """Whether one task, and therefore every executor, can hold the whole table."""
-        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size <= int(limit)
+    def can_broadcast(self) -> bool:
+        """Whether every executor can hold the whole table."""
+        return self.size <= self._limit()
+
+    @property
+    def fits_one_task(self) -> bool:
+        """Whether one task sorts the table sooner than a sort across the cluster gets going."""
+        return self.size <= self._limit() * _ONE_TASK_SHARE
+
+    def _limit(self) -> int:
+        settings = self.table.sparkSession.conf
+        return int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

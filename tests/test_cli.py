@@ -6,8 +6,9 @@ import shutil
 import pytest
 
 from foldcast.cli import main
+from foldcast.plans import expected_sql
 from foldcast.sources.fold_folders import write_fold
-from tests.support import newest_edition
+from tests.support import assert_same_table, newest_edition, run_sql
 
 BRIEF = "--effort quick --tree-folds 2 --max-trees 2 --bag-trials 1".split()
 
@@ -96,3 +97,13 @@ def test_an_unknown_dataset_or_fold_ends_with_an_error(spark, flats, tmp_path, c
     assert main(["fit-predict", str(flats.parent / "castles"), str(tmp_path)]) == 1
     assert main(["fit-predict", str(flats), str(tmp_path), "--fold", "9"]) == 1
     assert "No dataset castles" in caplog.text and "no fold 9" in caplog.text
+
+
+def test_ready_made_queries_are_run_by_name(spark, command, awkward, tmp_path):
+    assert "weight" in command("query", "logged_r2_weights", awkward, tmp_path / "weights")
+    stored = spark.read.parquet(str(newest_edition(tmp_path / "weights")))
+    assert_same_table(stored.toArrow(), run_sql(expected_sql("logged_r2_weights"), awkward))
+
+    for _ in range(2):
+        assert "max_reading" in command("stream", "stream_latest_metrics", awkward, tmp_path)
+    assert len(list((tmp_path / "table").glob("edition=*"))) == 1

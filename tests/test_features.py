@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from foldcast.operators import cleaning, columns, indicators, matrices, profilin
 from foldcast.operators.cleaning import NoFeaturesLeft
 from foldcast.operators.encoding import OrdinalEncoder, TreePreparation
 from foldcast.plans import expected_sql, profiles
+from foldcast.storage.scratch import shared_folder
 from tests.support import INF, NAN, frame, query, tuples
 
 KEYS = "row_id bigint, fold string, split string"
@@ -60,6 +62,16 @@ def test_tree_preparation_bears_other_columns_and_types(listings, table, caplog)
     assert "model.name, km_(total), at" in caplog.text
 
 
+def test_large_level_tables_are_joined_without_storing_the_rows(spark, listings, as_if_large):
+    def checkpoints():
+        return set(Path(shared_folder(spark)).glob("*/rdd-*"))
+
+    preparation = TreePreparation.fit(listings)
+    before = checkpoints()
+    assert preparation.transform(listings).count() == listings.count()
+    assert not preparation.levels.can_broadcast and checkpoints() <= before
+
+
 def test_preparations_fail_when_every_feature_is_constant(listings):
     constant = listings.select("row_id", "fold", "split", "currency")
     with pytest.raises(NoFeaturesLeft):

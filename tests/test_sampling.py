@@ -106,6 +106,12 @@ def test_draws_add_up_however_the_rows_are_batched(population):
     assert sample.draws(some).tolist() == whole[some].tolist()
 
 
+def test_a_task_finds_its_draws_among_a_trillion_rows():
+    sample = Sample(seed=3, size=8 * 10**11, population=10**12)
+    assert sample.draws(np.arange(10**12 - 20_000, 10**12)).mean() == pytest.approx(0.8, abs=0.03)
+    assert sample.draws(np.arange(0)).tolist() == []
+
+
 def test_draws_are_distributed_like_independent_uniform_ones():
     population = 2 * BLOCK_ROWS + 500
     rows = np.arange(population)
