@@ -1,9 +1,9 @@
 """Row numbers, ranks and gap filling over groups that are too large for one window partition.
 
-Rows ordered by a unique integer are cut into *blocks* by the high bits of that integer, and blocks
-into *regions* by higher bits still. Windows run within a block, over the blocks of a region and
-over the regions of a group, so the bit widths bound every window however the ids are distributed.
-Rows ordered by anything else are cut into ranges by a distributed sort.
+Rows ordered by a unique integer are cut into *blocks* by the high bits of that integer, so that a
+window within a block is bounded, and only a summary of each block is passed on. Those summaries,
+and rows ordered by anything else, are cut into *ranges* of even size by a distributed sort. A
+window over a whole group sees one row per range, or rows that were measured to be few.
 """
 
 import itertools
@@ -19,7 +19,6 @@ from foldcast.operators.sizes import Sized
 from foldcast.storage.scratch import materialize
 
 BLOCK_BITS = 14
-REGION_BITS = 24
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _PLACE_BITS = 33
@@ -36,9 +35,9 @@ def so_far(window: WindowSpec) -> WindowSpec:
 
 
 def _carry_into_blocks(
-    blocks: DataFrame,
+    blocks: Sized,
     by: Sequence[str],
-    sections: Sequence[str],
+    order: Sequence[str],
     values: Sequence[str],
     accumulate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
@@ -48,26 +47,25 @@ def _carry_into_blocks(
     ``accumulate`` is the window aggregate, and ``combine(earlier, later)`` the same operation
     on two values, either of which may be null.
     """
-    region = [*by, *sections, "_region"]
-    in_region = Window.partitionBy(*region).orderBy("_block")
-    in_group = Window.partitionBy(*by).orderBy(*sections, "_region")
-    near = blocks.withColumn("_region", F.shiftright("_block", REGION_BITS)).select(
-        "*",
-        F.lead("_block").over(in_region).isNull().alias("_closes_region"),
-        *(accumulate(name).over(before(in_region)).alias(f"{name}_near") for name in values),
-    )
-    totals = near.where("_closes_region").select(
-        *region, *(combine(F.col(f"{name}_near"), F.col(name)).alias(name) for name in values)
-    )
-    far = totals.select(
-        *region, *(accumulate(name).over(before(in_group)).alias(f"{name}_far") for name in values)
-    )
-    return near.join(far, region, "left").select(
-        *by,
-        *sections,
-        "_block",
-        *(combine(F.col(f"{name}_far"), F.col(f"{name}_near")).alias(name) for name in values),
+
+    def earlier(partition: Sequence[str], along: Sequence[str], suffix: str = "") -> list[Column]:
+        window = before(Window.partitionBy(*partition).orderBy(*along))
+        return [accumulate(name).over(window).alias(name + suffix) for name in values]
+
+    def combined(first: str, second: str) -> list[Column]:
+        return [combine(F.col(name + first), F.col(name + second)).alias(name) for name in values]
+
+    if blocks.fits_one_task:
+        return blocks.table.select(*by, *order, *earlier(by, order))
+
+    span = [*by, "_range"]
+    is_last = F.lead("_place").over(Window.partitionBy(*span).orderBy("_place")).isNull()
+    near = sorted_ranges(blocks.table, [*by, *order]).select(
+        "*", is_last.alias("_is_last"), *earlier(span, ["_place"], "_near")
     )
+    totals = near.where("_is_last").select(*span, *combined("_near", ""))
+    far = totals.select(*span, *earlier(by, ["_range"], "_far"))
+    return attach(near, far, span).select(*by, *order, *combined("_far", "_near"))
 
 
 def number_rows(
@@ -88,13 +86,13 @@ def number_rows(
     if section is not None:
         blocked = blocked.withColumn("_section", section)
     offsets = _carry_into_blocks(
-        blocked.groupBy(*block).agg(F.count("*").alias("_offset")),
+        Sized.of(blocked.groupBy(*block).agg(F.count("*").alias("_offset"))),
         by,
-        sections,
+        [*sections, "_block"],
         ["_offset"],
         accumulate=F.sum,
-        combine=lambda earlier, later: F.coalesce(earlier + later, earlier, later, F.lit(0)),
-    )
+        combine=lambda earlier, later: F.coalesce(earlier + later, earlier, later),
+    ).fillna(0, ["_offset"])
     place = F.row_number().over(Window.partitionBy(*block).orderBy(order)) - 1
     kept = [quote(column) for column in rows.columns if column != name]
     return (
@@ -125,7 +123,7 @@ def fill_in_order(
     lasts = {name: f"_last{place}" for place, name in enumerate(features)}
     block = [*by, "_block"]
     blocked = rows.withColumn("_block", F.shiftright(order, BLOCK_BITS))
-    edges = materialize(
+    edges = Sized.of(
         blocked.groupBy(*block).agg(
             *(edge(F.min_by, named(name), order).alias(firsts[name]) for name in features),
             *(edge(F.max_by, named(name), order).alias(lasts[name]) for name in features),
@@ -134,12 +132,12 @@ def fill_in_order(
     carried = _carry_into_blocks(
         edges,
         by,
-        [],
+        ["_block"],
         list(lasts.values()),
         accumulate=lambda name: F.last(name, ignorenulls=True),
         combine=lambda earlier, later: F.coalesce(later, earlier),
     )
-    openings = edges.groupBy(*by).agg(
+    openings = edges.table.groupBy(*by).agg(
         *(edge(F.min_by, F.col(first), "_block").alias(first) for first in firsts.values())
     )
     in_block = so_far(Window.partitionBy(*block).orderBy(order))

@@ -10,6 +10,7 @@ from foldcast.functions.schema import NUMERIC, Kind, feature_kinds, feature_name
 from foldcast.functions.values import EPOCH_MICROS
 from foldcast.functions.wide import AS_DOUBLE, HASHED, array_of, for_each, literal_array
 from foldcast.operators.columns import expand_timestamps
+from foldcast.session import small_table
 
 # An integer feature is categorical with fewer distinct values than this share of the rows.
 CATEGORICAL_PERCENT = 5
@@ -131,22 +132,19 @@ def distinct_values(
     """
     kinds = feature_kinds(rows)
     counted = list(kinds if features is None else features)
-    levels = (
-        value_counts(rows, by, counted)
-        .groupBy(*by, "feature")
-        .agg(F.count_if(has_value()).alias("levels"))
-    )
-    distinct = F.when(_is_among(counted), F.coalesce("levels", F.lit(0)))
-    return (
-        per_feature(rows, by, list(kinds), {})
-        .join(levels, [*by, "feature"], "left")
-        .select(
-            *by,
-            "feature",
-            _name_at_place(list(kinds.values())).alias("kind"),
-            "row_count",
-            distinct.alias("distinct_values"),
-        )
+    counts = value_counts(rows, by, counted)
+    if others := [name for name in kinds if name not in counted]:
+        counts = counts.unionByName(per_feature(rows, by, others, {}), allowMissingColumns=True)
+    if not by:
+        # Even a table without rows lists its features.
+        zeros = [(name, 0) for name in counted]
+        listed = small_table(rows.sparkSession, "feature string, row_count bigint", zeros)
+        counts = counts.unionByName(listed, allowMissingColumns=True)
+    kind_of = F.map_from_arrays(literal_array(kinds), literal_array(kinds.values()))
+    return counts.groupBy(*by, "feature").agg(
+        kind_of[F.col("feature")].alias("kind"),
+        F.sum("row_count").alias("row_count"),
+        F.when(_is_among(counted), F.count_if(has_value())).alias("distinct_values"),
     )
 
 

@@ -5,6 +5,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from foldcast.storage import files
+
 # What training runs leave behind. Feature tables differ by dataset and bring their own schema.
 SCHEMAS = {
     "fold_targets": "row_id bigint, dataset string, fold string, split string, target double",
@@ -42,7 +44,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table at rest."""
+    """A table at rest. Fails if the data folder has none of that name."""
+    if not files.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, name))
 

@@ -103,6 +103,7 @@ def test_ready_made_queries_are_run_by_name(spark, command, awkward, tmp_path):
     assert "weight" in command("query", "logged_r2_weights", awkward, tmp_path / "weights")
     stored = spark.read.parquet(str(newest_edition(tmp_path / "weights")))
     assert_same_table(stored.toArrow(), run_sql(expected_sql("logged_r2_weights"), awkward))
+    assert main(["query", "logged_r2_weights", str(tmp_path), str(tmp_path)]) == 1
 
     for _ in range(2):
         assert "max_reading" in command("stream", "stream_latest_metrics", awkward, tmp_path)

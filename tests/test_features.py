@@ -157,6 +157,11 @@ def test_the_first_tree_family_follows_all_rows(spark, size, family):
     assert profiling.route_tree_family(rows).first().family == family
 
 
+def test_a_table_without_rows_has_no_distinct_values(table):
+    found = profiling.distinct_values(table("row_id bigint, city string, size double", []))
+    assert tuples(found) == [("city", "text", 0, 0), ("size", "float", 0, 0)]
+
+
 def test_standardized_targets_can_be_restored(table):
     rows = table(
         "fold string, target double",

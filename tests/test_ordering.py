@@ -14,13 +14,13 @@ from tests.support import INF, frame, tuples
 
 
 def scattered_ids(count):
-    """Unique ids in dense runs and far apart, so that they span many blocks and regions."""
+    """Unique ids in dense runs and far apart, so that they span many blocks and ranges."""
     draw = random.Random(0)
     ids = {draw.randrange(-50, 50) << draw.choice([0, 9, 15, 33, 40, 56]) for _ in range(count)}
     return draw.sample([*ids, -(2**63), 2**63 - 1], len(ids) + 2)
 
 
-def test_rows_are_numbered_within_groups_and_across_sections(table):
+def test_rows_are_numbered_within_groups_and_across_sections(table, at_either_size):
     rows = table(
         "row_id bigint, owner string, fold string",
         [(row_id, "aab"[row_id % 3], str(row_id % 11)) for row_id in scattered_ids(900)],
@@ -39,6 +39,11 @@ def test_numbering_spreads_a_single_large_group_over_tasks(spark, as_if_large):
     assert all(task.ok and task.rows < 150_000 for task in tasks.collect())
 
 
+def test_hashed_ids_are_numbered_with_a_block_each(spark, as_if_large):
+    found = frame(number_rows(spark.range(20_000).selectExpr("xxhash64(id) AS row_id")), "row_id")
+    assert found["row_index"].tolist() == list(range(20_000))
+
+
 @pytest.mark.parametrize("count", [0, 1, 3, 400])
 def test_sorted_rows_are_numbered_and_stay_in_order(table, at_either_size, count):
     keys = [(str(row_id % 11), row_id) for row_id in scattered_ids(900)[:count]]
@@ -46,7 +51,7 @@ def test_sorted_rows_are_numbered_and_stay_in_order(table, at_either_size, count
     assert numbered.collect() == [(*key, place) for place, key in enumerate(sorted(keys))]
 
 
-def test_gaps_are_filled_across_blocks_but_not_across_files(table):
+def test_gaps_are_filled_across_blocks_but_not_across_files(table, at_either_size):
     draw = random.Random(1)
     rows = table(
         "row_id bigint, fold string, split string, dense double, rare double, never int",
