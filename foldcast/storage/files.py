@@ -1,8 +1,12 @@
 """Listings and small JSON documents on any file system that Spark can reach."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -38,6 +42,45 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+
+
+@contextmanager
+def staging(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new hidden folder to prepare files in, and remove what is left of it afterwards."""
+    folder = f"{parent}/_staged-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        system, location = locate(spark, folder)
+        system.delete(location, True)
+
+
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file or folder unless the target exists, and say whether that was done.
+
+    It is one atomic step wherever the file system's rename is.
+    """
+    (system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    if system.exists(destination):
+        return False
+    context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
+        system.getUri(), spark._jsc.hadoopConfiguration()
+    )
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    try:
+        context.rename(origin, destination, spark.sparkContext._gateway.new_array(option, 0))
+    except Py4JJavaError:
+        if not (system.exists(origin) and system.exists(destination)):
+            raise
+        return False
+    return True
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file. It is an error if the file exists."""
     system, location = locate(spark, path)
