@@ -1,5 +1,8 @@
 """A linear-chain conditional random field. Tag 0 means "outside", and surrounds every sequence."""
 
+import math
+from functools import reduce
+
 import numpy as np
 
 
@@ -32,14 +35,22 @@ def gradients(
     return (joint / norm)[1:] - observed, by_transitions - taken.reshape(count, count)
 
 
-def transition_gains(transitions: np.ndarray) -> np.ndarray:
-    """The most that the two transitions around a position can favour each tag over "outside".
+def contested(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The positions that need decoding; at all others the best path is provably outside.
 
-    Where the emission for "outside" leads every other tag by more, the best path is outside
-    whatever its neighbours are. Only the *contested* positions between such need decoding.
+    ``emissions`` is steps by tags by consecutive stretches of a sequence, and the result
+    stretches by steps. A position is *settled* if being outside gains a whole point there, even
+    after the most favourable transitions into and out of another tag. Cutting a span costs at most
+    ``reach`` points, so no best path keeps one going over more settled positions than that.
     """
-    into, out_of = transitions - transitions[:, :1], transitions - transitions[:1]
-    return into.max(axis=0) + out_of.max(axis=1)
+    entry = transitions.max(axis=0) - transitions[0, 0]
+    lead = 1 + transitions[:, 0].max() - transitions[0, 0]
+    rival = reduce(np.maximum, (emissions[:, tag] + entry[tag] for tag in range(1, len(entry))))
+    unsettled = (rival + lead >= emissions[:, 0]).T
+    cuts = transitions[0, 0] - transitions[:, 0].min(), (transitions - transitions[0]).max()
+    reach = math.ceil(max(cuts))
+    seen = np.cumsum(np.pad(unsettled.ravel(), (reach + 1, reach), constant_values=True))
+    return (seen[2 * reach + 1 :] > seen[: unsettled.size]).reshape(unsettled.shape)
 
 
 def best_paths(emissions: np.ndarray, starts: np.ndarray, transitions: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ _PERSONAL = {
         "{w}.{w}(at){w}.org",
         "{w}##[at]{w}[dot]net",
     ),
-    "ip": ("{n}.{n}.{n}.{n}", "{n}.{n}.{n}.{n}", "{n}[.]{n}[.]{n}[.]{n}", "2001:db8:~~~~::~~~:~~~~"),
+    "ip": ("{n}.{n}.{n}.{n}", "10.#.{n}.{n}", "{n}[.]{n}[.]{n}[.]{n}", "2001:db8:~~~~::~~~:~~~~"),
     "card": ("################", "#### #### #### ####", "####-####-####-####", "3### ###### #####"),
     "phone": (
         "+# (###) ###-####",
@@ -92,7 +92,7 @@ def invent_examples(prose: Sequence[str], count: int, seed: int = 0) -> list[Exa
     examples = []
     for _ in range(count):
         text, spans, at = "", [], random.randrange(len(tokens))
-        shouted, length = random.random() < 0.05, random.choice((1, 30, 60, 60, 60, 60))
+        shouted, length = random.random() < 0.05, random.choice((1, 45, 45, 45, 100, 100))
         while len(text) < length:
             kind, at = None, (at + 1) % len(tokens)
             value, gap = tokens[at][:-1], tokens[at][-1]

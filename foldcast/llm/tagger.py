@@ -17,6 +17,7 @@ from foldcast.llm.words import borders_of, ranges
 # The network tells all ASCII characters apart. These stand for any other, and for none.
 _OTHER, _PADDING = 128, 129
 _WINDOWS_AT_ONCE = 512
+_HANDICAP = 3.0
 
 
 class Span(NamedTuple):
@@ -83,13 +84,19 @@ def emissions_of(weights: Weights, codes: np.ndarray) -> np.ndarray:
     return emissions
 
 
-def likelihood_gradients(weights: Weights, codes: np.ndarray, tags: np.ndarray) -> Weights:
-    """The gradient of the negative log-likelihood of ``tags``, by back-propagation through time."""
+def likelihood_gradients(
+    weights: Weights, codes: np.ndarray, tags: np.ndarray, handicap: float = _HANDICAP
+) -> Weights:
+    """The gradient of the negative log-likelihood of ``tags``, by back-propagation through time.
+
+    Every wrong tag gets a head start of ``handicap``, so the right one learns to win clearly.
+    """
     trace = [[values.copy() for values in step] for step in _recur(weights, codes)]
     inputs, gates, cells, states = map(np.stack, zip(*trace))
     shares, width = weights.output @ states, len(weights.embedding)
     emissions = shares[:, 0] + shares[::-1, 1] + weights.offsets
-    by_emissions, by_transitions = crf.gradients(emissions.astype(float), weights.transitions, tags)
+    emissions = emissions + handicap * (tags[:, None] != np.arange(len(weights.offsets))[:, None])
+    by_emissions, by_transitions = crf.gradients(emissions, weights.transitions, tags)
     by_shares = np.stack([by_emissions, by_emissions[::-1]], axis=1).astype(states.dtype)
 
     admit, keep, reveal, content = np.split(gates, 4, axis=2)
@@ -125,8 +132,8 @@ class Tagger:
 
     kinds: tuple[str, ...]
     weights: Weights
-    core: int = 224
-    margin: int = 32
+    core: int = 256
+    margin: int = 24
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each whole text.
@@ -164,10 +171,8 @@ class Tagger:
         codes = stream[np.arange(-self.margin, self.core + self.margin)[:, None] + cores]
         inner = slice(self.margin, self.margin + self.core)
         emissions = emissions_of(self.weights, codes.astype(np.intp))[inner]
-        contested = np.zeros((self.core, len(cores)), bool)
-        for tag, gain in enumerate(crf.transition_gains(self.weights.transitions)[1:], start=1):
-            contested |= emissions[:, tag] + gain >= emissions[:, 0]
-        window, step = np.nonzero((contested & (codes[inner] != _PADDING)).T)
+        contested = crf.contested(emissions, self.weights.transitions)
+        window, step = np.nonzero(contested & (codes[inner] != _PADDING).T)
         return cores[window] + step, emissions[step, :, window]
 
 
@@ -210,10 +215,10 @@ def _crops(
 def fit_tagger(
     examples: Sequence[Example],
     kinds: Sequence[str],
-    hidden: int = 16,
-    steps: int = 600,
-    batch: int = 48,
-    length: int = 80,
+    hidden: int = 12,
+    steps: int = 500,
+    batch: int = 64,
+    length: int = 64,
     seed: int = 0,
 ) -> Tagger:
     """Train with Adam on ``steps`` batches of crops of ``length`` characters."""
@@ -229,8 +234,8 @@ def fit_tagger(
         gradients = likelihood_gradients(weights, codes.take(drawn, 1), tags.take(drawn, 1))
         norm = max(np.sqrt(sum(np.square(gradient).sum() for gradient in gradients)), batch)
         pace = min(1, 2 - 2 * (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for array, gradient, momentum, scale, rate in zip(weights, gradients, momenta, scales, rates):
-            momentum += 0.1 * (gradient / norm - momentum)
-            scale += 0.01 * (np.square(gradient / norm) - scale)
+        for array, slope, momentum, scale, rate in zip(weights, gradients, momenta, scales, rates):
+            momentum += 0.1 * (slope / norm - momentum)
+            scale += 0.01 * (np.square(slope / norm) - scale)
             array -= rate * pace * momentum / (np.sqrt(scale) + 1e-6)
     return Tagger(tuple(kinds), weights)

@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.functions.schema import named
@@ -30,11 +30,12 @@ from foldcast.llm.frames import (
     text_of,
 )
 from foldcast.llm.words import GOLDEN, LETTERS_AND_DIGITS, Words, scramble, split_words
-from foldcast.storage.scratch import materialize_with
+from foldcast.storage.scratch import materialize, materialize_with
 
 _FEATURE_BITS = 24
+_ANY_WORD = -1
 _BEGINNING_BYTES = range(4, 9)
-_STEPS, _STEP_SIZE = 400, 0.2
+_STEPS, _STEP_SIZE = 300, 0.05
 
 
 @dataclass(frozen=True)
@@ -42,14 +43,16 @@ class Training:
     """How a classifier is fitted.
 
     It sees a uniform sample of at most ``max_examples`` different texts of either kind. A feature
-    needs a likelihood-ratio statistic of ``min_evidence``, and the ``max_features`` strongest are
-    kept. ``penalty`` shrinks the weights, the less the more confirmed texts there are.
+    needs a likelihood-ratio statistic of ``min_evidence``, and toxic texts must account for an
+    estimated ``min_precision`` of its occurrences; the ``max_features`` strongest are kept.
+    ``penalty`` shrinks the weights, the less the more confirmed texts there are.
     """
 
     max_examples: int = 30_000
     max_features: int = 2_000
     min_evidence: float = 20.0
-    penalty: float = 0.002
+    min_precision: float = 0.3
+    penalty: float = 0.0005
     seed: int = 0
 
 
@@ -71,12 +74,16 @@ def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(keys, return_counts=True)
 
 
-def _texts_per_feature(batch: pa.RecordBatch) -> Columns:
+def _count_features(batch: pa.RecordBatch) -> Columns:
+    """Per feature, its ``texts`` and its ``uses``, in which each word of a text counts once."""
     words = _split(batch["text"])
     owners = np.repeat(np.arange(len(batch)), words.counts)
-    pairs, _ = _tally(np.concatenate([found << 32 | owners[at] for at, found in _features(words)]))
-    features, counts = _tally(pairs >> 32)
-    return {"feature": features, "texts": counts}
+    first = np.zeros(len(owners), bool)
+    first[np.unique(words.hashes + owners.view(np.uint64), return_index=True)[1]] = True
+    pairs = [(found << 32 | owners[at])[first[at]] for at, found in _features(words)]
+    pairs = np.concatenate([*pairs, _ANY_WORD << 32 | owners[first]])
+    features, uses = _tally(pairs >> 32)
+    return {"feature": features, "texts": _tally(_tally(pairs)[0] >> 32)[1], "uses": uses}
 
 
 class Examples(NamedTuple):
@@ -128,21 +135,19 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 def minimise_risk(
     positive: Examples, unlabelled: Examples, width: int, prior: float, penalty: float
 ) -> np.ndarray:
-    """Logistic weights and intercept under the non-negative risk estimator, found with Adam.
+    """Weights and intercept under the sigmoid loss and the non-negative risk, found with Adam.
 
-    Whenever the estimated loss on negatives is below zero, the step raises it instead.
+    Whenever the estimated loss on negatives is below zero, the step raises it instead. Features
+    only ever speak for toxicity, so their weights are not negative.
     """
-    weights = np.append(np.zeros(width), np.log(prior / (1 - prior)))
+    weights = np.append(np.ones(width), np.log(prior / (1 - prior)))
     momentum, scale = np.zeros((2, width + 1))
     for step in range(1, _STEPS + 1):
-        confirmed, mixed = positive.margins(weights), unlabelled.margins(weights)
-        risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, confirmed).mean()
-        gradient = unlabelled.gradient(_sigmoid(mixed), width)
-        gradient -= prior * positive.gradient(_sigmoid(confirmed), width)
-        if risk < 0:
-            gradient = -gradient
-        else:
-            gradient -= prior * positive.gradient(_sigmoid(-confirmed), width)
+        confirmed, mixed = (_sigmoid(side.margins(weights)) for side in (positive, unlabelled))
+        by_confirmed = prior * positive.gradient(confirmed * (1 - confirmed), width)
+        by_negatives = unlabelled.gradient(mixed * (1 - mixed), width) - by_confirmed
+        overfitted = mixed.mean() < prior * confirmed.mean()
+        gradient = -by_negatives if overfitted else by_negatives - by_confirmed
         gradient[:-1] += penalty / positive.size * weights[:-1]
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)
@@ -179,25 +184,37 @@ class ToxicityModel:
         return self.score(rows).where(F.col("score") < threshold).select("doc.*")
 
 
-def _telling_features(samples: list[tuple[DataFrame, int]], training: Training) -> np.ndarray:
-    (positive, n_positive), (unlabelled, n_unlabelled) = samples
+def _telling_features(
+    positive: DataFrame, unlabelled: DataFrame, prior: float, training: Training
+) -> np.ndarray:
     toxic, mixed = (
-        flat_map_texts(texts, "feature int, texts int", _texts_per_feature)
+        flat_map_texts(texts, "feature int, texts int, uses int", _count_features)
         .groupBy("feature")
-        .agg(F.sum("texts").alias(name))
-        for texts, name in ((positive, "toxic"), (unlabelled, "mixed"))
+        .agg(F.struct(*(F.sum(unit).alias(unit) for unit in ("texts", "uses"))).alias(side))
+        for texts, side in ((positive, "toxic"), (unlabelled, "mixed"))
+    )
+    overall = F.col("feature") == _ANY_WORD
+    counts, *totals = materialize_with(
+        toxic.where("toxic.texts > 1").join(mixed, "feature", "left"),
+        *(F.max(F.when(overall, F.col(side))) for side in ("toxic", "mixed")),
     )
-    pooled = (F.col("toxic") + F.col("mixed")) / (n_positive + n_unlabelled)
+    if None in totals:
+        return np.zeros(0, np.int64)
+
+    def precision(unit: str) -> Column:
+        expected = prior * F.col("toxic")[unit] * totals[1][unit] / totals[0][unit]
+        return expected / F.coalesce(F.col("mixed")[unit], F.lit(1))
+
+    uses = [F.coalesce(F.col(side)["uses"], F.lit(0)) for side in ("toxic", "mixed")]
+    rate = sum(uses) / sum(total.uses for total in totals)
     evidence = 2 * sum(
-        F.when(seen > 0, seen * F.log(F.try_divide(seen, size * share))).otherwise(0)
-        for having, size in ((F.col("toxic"), n_positive), (F.col("mixed"), n_unlabelled))
-        for seen, share in ((having, pooled), (size - having, 1 - pooled))
+        F.when(seen > 0, seen * F.log(seen / total.uses / rate)).otherwise(0)
+        for seen, total in zip(uses, totals)
     )
     strongest = (
-        toxic.where("toxic > 1")
-        .join(mixed, "feature", "left")
-        .fillna(0)
-        .where((F.col("toxic") > n_positive * pooled) & (evidence >= training.min_evidence))
+        counts.where(~overall & (uses[0] > rate * totals[0].uses))
+        .where(F.least(precision("texts"), precision("uses")) >= training.min_precision)
+        .where(evidence >= training.min_evidence)
         .orderBy(evidence.desc(), "feature")
         .limit(training.max_features)
     )
@@ -228,8 +245,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from toxic texts and from unlabelled ones, of which the share ``prior`` is toxic.
 
-    Null texts are empty and repeated texts count once. Without any text of either kind there is
-    nothing to learn, and the model finds nothing toxic.
+    Null texts are empty and repeated texts count once. If no feature sets the two kinds apart, as
+    when either has no texts, the model finds nothing toxic.
     """
     if not 0 < prior < 1:
         raise ValueError("The prior must be between 0 and 1")
@@ -237,11 +254,10 @@ def train_toxicity(
     for docs in (confirmed, unlabelled):
         texts = docs.select(text_of(text_column).alias("text"))
         sample = sample_distinct(texts, "text", training.max_examples, training.seed)
-        samples.append(materialize_with(sample, F.count("*")))
-    if not all(size for _, size in samples):
-        return ToxicityModel(np.zeros(0, np.int64), np.array([-np.inf]))
-    features = _telling_features(samples, training)
-    examples = [_gather(texts, Vocabulary(features)) for texts, _ in samples]
+        samples.append(materialize(sample))
+    if not len(features := _telling_features(*samples, prior, training)):
+        return ToxicityModel(features, np.array([-np.inf]))
+    examples = [_gather(texts, Vocabulary(features)) for texts in samples]
     return ToxicityModel(features, minimise_risk(*examples, len(features), prior, training.penalty))
 
 
