@@ -32,7 +32,7 @@ def train_from_spans(
     rows = labelled.select(F.struct(text_of("text"), "spans").alias("example"))
     examples = []
     for ((text, marked),) in sample_distinct(rows, "example", max_examples, seed).collect():
-        spans = (Span(**span.asDict()) for span in marked or () if span and None not in span)
+        spans = (Span(**span.asDict()) for span in marked or () if span and None not in [*span])
         examples.append((text, [span for span in spans if 0 <= span.start < span.end <= len(text)]))
     others = {span.kind for _, spans in examples for span in spans} - {*KINDS}
     return fit_tagger(sorted(examples), (*KINDS, *sorted(others)), seed=seed, **network)

@@ -20,3 +20,31 @@ def words_of(text: str | None) -> list[str]:
 def lower_ascii(text: str | None) -> str:
     """A text with only A-Z lower-cased."""
     return (text or "").encode().lower().decode()
+
+
+def _luhn(digits: str) -> bool:
+    doubled = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
+    return sum(value - 9 * (value > 9) for value in doubled) % 10 == 0
+
+
+def personal_data_by_definition(text: str | None) -> list[tuple[str, int, int]]:
+    """The matches of the plain patterns that pass their checks, by start and then by kind."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    checks = {
+        "email": lambda found, digits: True,
+        "ip": lambda found, digits: max(map(int, found.split("."))) <= 255,
+        "card": lambda found, digits: 12 <= len(digits) <= 19 and _luhn(digits),
+        "phone": lambda found, digits: 9 <= len(digits) <= 15,
+    }
+    spans = [
+        (kind, *match.span())
+        for kind, pattern in patterns.items()
+        for match in re.finditer(pattern, text or "")
+        if checks[kind](match[0], re.sub("[^0-9]", "", match[0]))
+    ]
+    return sorted(spans, key=lambda span: span[1])
