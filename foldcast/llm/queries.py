@@ -48,7 +48,7 @@ def _count_of(kind: str) -> Column:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its pattern matches by kind and their digest, and all spans of personal data."""
+    """Per document: the counts and digest of its pattern matches, and all its personal data."""
     docs = read_table(spark, data_dir, "documents")
     return pii.find_pii(docs, pii.train_for_corpus(docs)).select(
         "doc_id",
@@ -73,8 +73,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of a document in a mix of the corpus's size whose sources are evened out."""
     docs = read_table(spark, data_dir, "documents")
-    sizes = materialize(docs.select("doc_id", "source", word_count().cast("long").alias("n_tokens")))
-    return mix_sources(sizes, tokens=F.col("n_tokens"))
+    sizes = docs.select("doc_id", "source", word_count().cast("bigint").alias("n_tokens"))
+    return mix_sources(materialize(sizes), tokens=F.col("n_tokens"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

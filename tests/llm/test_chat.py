@@ -38,7 +38,8 @@ def test_windows_hold_every_turn_once_within_the_budget(table, tokenizer, sectio
     done, learned = 0, []
     for window in sorted(formatted.collect()):
         history = turns[done - window.n_repeated + 1 : done] if done else []
-        assert read_turns(window.text) == turns[: bool(done)] + history + turns[done:][: window.n_turns]
+        new = turns[done : done + window.n_turns]
+        assert read_turns(window.text) == turns[: bool(done)] + history + new
         assert window.first_turn == done and (1 <= len(history) <= 2 or not done)
         assert len(window.input_ids) <= budget.tokens and decode(window.input_ids) == window.text
         targets = [window.text[start:end] for start, end in window.loss_spans]

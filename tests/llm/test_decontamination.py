@@ -15,8 +15,8 @@ QUESTION = "Which café on the 3rd corner sells one two three four five?"
 
 @pytest.mark.parametrize("automaton_bytes", [1 << 20, 60])
 def test_matches_ignore_case_and_punctuation_and_point_into_the_original(table, automaton_bytes):
-    items = [(9, QUESTION, "The blue one"), (10, "four, five, six", None), (10, "four five six", "")]
-    items += [(None, "nameless item", "?!"), (11, None, None)]
+    items = [(9, QUESTION, "The blue one"), (10, "four, five, six", None)]
+    items += [(10, "four five six", ""), (None, "nameless item", "?!"), (11, None, None)]
     texts = [
         "😀 WHICH café -- on the 3rd corner sells one\ntwo three (four) five six. End",
         "café on the 3rd corner sells one two three",

@@ -58,9 +58,15 @@ def test_the_mix_fills_each_budget_with_whole_passes_and_a_partial_one(spark):
 
 
 def test_even_sources_keep_every_odd_row_once(table):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (2, None, "x"), (None, " c\n" * 4, None), (3, "", "y")]
-    docs = table(f"{DOCS}, source string, epoch string, tokens int", [(*row, "", 7) for row in rows])
+    rows = [*[(1, "a b", "x")] * 2, (2, None, "x"), (None, " c\n" * 4, None), (3, "", "y")]
+    docs = table(f"{DOCS}, source string", rows).selectExpr("*", "'old' AS epoch", "7 AS tokens")
     assert tuples(mix_sources(docs), "doc_id", "tokens", "epoch", "weight") == [
         (doc_id, 7, 0, 0.5) for doc_id in (1, 1, 2, None)
     ]
     assert mix_sources(docs.limit(0)).collect() == []
+
+
+def test_a_document_beyond_its_budget_is_left_out_whole(table):
+    rows = [(1, "word " * 300_000, "long"), (2, "word " * 100_000, "short")]
+    mixed = mix_sources(table(f"{DOCS}, source string", rows), Target(entropy=1))
+    assert tuples(mixed, "doc_id", "epoch") == [(2, 0), (2, 1)]

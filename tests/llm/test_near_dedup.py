@@ -55,8 +55,8 @@ def crowded_corpus():
 
 @pytest.mark.parametrize(("percent", "block_shingles"), [(85, 3000), (80, 250_000)])
 def test_classes_equal_those_of_all_pairs(table, percent, block_shingles):
-    docs = crowded_corpus()
-    found = near_duplicate_classes(table(DOCS, docs), MinHash(percent), block_shingles=block_shingles)
+    docs, method = crowded_corpus(), MinHash(percent)
+    found = near_duplicate_classes(table(DOCS, docs), method, block_shingles=block_shingles)
     assert tuples(found.drop("n_rows")) == classes_by_all_pairs(docs, percent)
 
 
@@ -101,7 +101,7 @@ def test_dropping_keeps_one_row_of_each_group_with_its_own_columns(table):
 def test_components_of_a_long_chain_and_random_links(table):
     random = Random(4)
     chain = random.sample(range(200), 200)
-    links = [*zip(chain, chain[1:]), *((*random.choices(range(200, 500), k=2),) for _ in range(200))]
+    links = [*zip(chain, chain[1:]), *(random.choices(range(200, 500), k=2) for _ in range(200))]
     labels = lowest_reachable(range(500), links)
     found = connected_components(table("a bigint, b bigint", [*links, *links[:9], (7, None)]))
     assert tuples(found) == [(node, label) for node, label in labels.items() if node != label]

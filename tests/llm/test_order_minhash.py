@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foldcast.llm.order_minhash import fingerprint, likeness, with_signature
 from tests.llm.texts import DOCS, prose, words_of
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 
 def spark_hash(*values):
@@ -62,8 +62,9 @@ def test_other_columns_pass_through_and_no_python_or_shuffle_is_needed(table):
     docs = table(f"{DOCS}, words string, Signature int, doc int", [(None, "a b", "mine", 1, 2)])
     signed = with_signature(docs)
     assert signed.columns == ["doc_id", "text", "words", "doc", "signature"]
-    assert tuples(signed.select("words", "doc", F.length(fingerprint("signature")))) == [("mine", 2, 8)]
+    digits = F.length(fingerprint("signature"))
+    assert tuples(signed.select("words", "doc", digits)) == [("mine", 2, 8)]
     assert with_signature(docs.limit(0)).collect() == []
     spread = with_signature(docs.sparkSession.range(9).selectExpr("string(id) AS text"))
-    plan = spread._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(spread)
     assert "Python" not in plan and "Exchange" not in plan and plan.count("split(") == 1

@@ -104,7 +104,8 @@ def test_spans_cross_the_borders_of_windows(tagger):
 
 def test_the_tagger_adds_to_the_patterns_and_leaves_prose_alone(table, tagger):
     long = " ".join(prose(Random(3), 100_000))
-    texts = ["😀 to ann@mail.example.org or (202) 555-0143 now", f"{long} 192.0.2.17", long, None, ""]
+    texts = ["😀 to ann@mail.example.org or (202) 555-0143 now", f"{long} 192.0.2.17"]
+    texts += [long, None, ""]
     rows = sorted(find_pii(table(DOCS, list(enumerate(texts))), tagger).collect())
     assert rows[0].base_spans == [("email", 5, 25)]
     assert rows[0].spans == [("email", 5, 25), ("phone", 29, 43)]

@@ -93,7 +93,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, table, tmp_path):
     mixed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
     texts[23] = texts[23].replace("ann@example.org", "[EMAIL]")
     kept = [(at, texts[at], len(texts[at] or ""), "mine") for at in [20, *range(23, 200)]]
-    assert tuples(mixed, "doc_id", "text", "n_chars", "score") == [*kept, (None, "no id", 5, "mine")]
+    kept.append((None, "no id", 5, "mine"))
+    assert tuples(mixed, "doc_id", "text", "n_chars", "score") == kept
     for name, _ in corpus_pipeline.STAGES[:-1]:
         between = spark.read.parquet(str(tmp_path / "stages" / name))
         assert between.dtypes == stored["documents"].dtypes

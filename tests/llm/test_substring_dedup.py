@@ -32,9 +32,10 @@ def test_matching_statistics_equal_a_direct_search(text, stream, depth):
 def test_a_wavelet_tree_counts_symbols_in_less_space_than_they_take():
     symbols = np.random.default_rng(0).integers(1000, size=50_000).astype(np.int32)
     tree, places = WaveletTree(symbols, 1000), np.arange(0, 50_001, 500)
-    asked = symbols[places - 1]
-    assert tree.rank(asked, places).tolist() == [(symbols[:at] == symbols[at - 1]).sum() for at in places]
-    assert sum(bits.words.nbytes + bits.counts.nbytes for bits, _ in tree.levels) < symbols.nbytes / 2
+    expected = [(symbols[:at] == symbols[at - 1]).sum() for at in places]
+    assert tree.rank(symbols[places - 1], places).tolist() == expected
+    stored = sum(bits.words.nbytes + bits.counts.nbytes for bits, _ in tree.levels)
+    assert stored < symbols.nbytes / 2
 
 
 def kept_by_definition(docs, length):
@@ -56,7 +57,8 @@ def repetitive_corpus():
     texts = [None, "", "short text", "a " * 300, "a b " * 90, " ".join(prose(random, 3000, 2))]
     for _ in range(80):
         parts = [random.choice([*passages, prose(random, random.randrange(30))]) for _ in range(4)]
-        texts.append(random.choice([" ", "\n", " \t"]).join(word for part in parts for word in part))
+        gap = random.choice([" ", "\n", " \t"])
+        texts.append(gap.join(word for part in parts for word in part))
     long = " ".join(prose(random, 40_000))
     texts += [*texts[10:20], long, f"{long[100_000:]} {long[:999].upper()}"]
     return list(zip(random.sample(range(-200, 200), len(texts)), texts))
@@ -69,7 +71,8 @@ def test_removed_words_equal_the_definition(table, length, shard_words):
     found = sorted((row.doc_id, row.n_words, row.n_removed, row.kept_text) for row in rows)
     assert found == kept_by_definition(docs, length)
     for row in rows:
-        assert sum(len(words_of(row.text[start:end])) for start, end in row.removed) == row.n_removed
+        removed = " ".join(row.text[start:end] for start, end in row.removed)
+        assert len(words_of(removed)) == row.n_removed
 
 
 def test_repeated_rows_missing_ids_clashing_columns_and_no_rows(table):

@@ -39,7 +39,8 @@ def test_totals_equal_a_recount_after_every_batch(spark, table, tmp_path):
     for batch in range(4):
         changes = []
         for sequence in range(40):
-            key, action = (random.randrange(20), random.choice(["v1", None])), random.choice(ACTIONS)
+            key = random.randrange(20), random.choice(["v1", None])
+            action = random.choice(ACTIONS)
             value = random.choice(["web", None]), random.choice(["en", "de"]), random.randrange(9)
             changes.append((*key, sequence, action, *value))
             state[key] = None if action == "delete" else value
@@ -60,7 +61,8 @@ def test_ties_rows_without_id_replays_and_empty_batches(spark, table, tmp_path):
     changes = table(CHANGES, rows).selectExpr("*", "-1 AS n_documents")
     assert ledger.commit("first", changes) and ledger.commit("empty", changes.limit(0))
     assert not ledger.commit("first", changes) and not ledger.commit("empty", changes)
-    assert tuples(ledger.totals()) == tuples(ledger.totals(as_of=1)) == [("web", "en", "v1", 4, 207)]
+    for commits in (1, None):
+        assert tuples(ledger.totals(as_of=commits)) == [("web", "en", "v1", 4, 207)]
     with pytest.raises(PySparkException, match="Unknown ledger action"):
         ledger.commit("odd", changes.replace("insert", "upsert"))
     assert files.children(spark, str(tmp_path)) == ["batches", "commits"]

@@ -5,7 +5,13 @@ from random import Random
 import numpy as np
 import pytest
 
-from foldcast.llm.toxicity import Examples, Training, minimise_risk, train_from_labels, train_toxicity
+from foldcast.llm.toxicity import (
+    Examples,
+    Training,
+    minimise_risk,
+    train_from_labels,
+    train_toxicity,
+)
 from tests.llm.texts import DOCS, prose
 from tests.support import frame, tuples
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from foldcast.llm.frames import SLICE_BYTES, annotate, sample_distinct
 from foldcast.llm.words import LETTERS_AND_DIGITS, VERBATIM, split_words
 from tests.llm.texts import DOCS, lower_ascii, words_of
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 TEXTS = st.lists(st.none() | st.text("aB9é😀\0 \n\x0b\xa0.", max_size=40), max_size=6)
 
@@ -27,7 +27,8 @@ def test_words_and_their_offsets_follow_the_patterns(texts):
 
     plain = split_words(column, LETTERS_AND_DIGITS).spellings().to_pylist()
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-    assert plain == [word.encode() for text in texts for word in re.findall(pattern, lower_ascii(text))]
+    expected = (word for text in texts for word in re.findall(pattern, lower_ascii(text)))
+    assert plain == [word.encode() for word in expected]
 
 
 @given(st.lists(st.text("ab\0", min_size=1, max_size=20), min_size=2, max_size=30))
@@ -46,7 +47,7 @@ def test_slices_keep_rows_and_results_together_and_a_filter_calls_python_once(ta
     sized = annotate(docs, "text", "n int", lambda texts: {"n": [*map(len, texts.to_pylist())]})
     kept = sized.where("n > 0")
     assert tuples(kept, "doc_id", "n") == sorted((size, size) for size in sizes if size)
-    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert plan_of(kept).count("ArrowEvalPython") == 1
 
 
 def test_a_sample_is_distinct_bounded_and_free_of_partitioning(spark):
