@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from foldcast.functions.metrics import FAMILIES, proportional_weights
 from foldcast.functions.values import clamp, finite
+from foldcast.operators.joins import attach
 from foldcast.operators.ordering import number_rows
 from foldcast.operators.scaling import unscaled
 from foldcast.storage.scratch import materialize, materialize_with
@@ -39,7 +40,7 @@ def in_target_units(outputs: DataFrame, members: DataFrame) -> DataFrame:
     scalers = members.select(*MEMBER, "target_mean", "target_scale")
     value = F.when(F.col("family") == "kfold", unscaled("prediction"))
     return (
-        outputs.join(scalers, MEMBER, "left")
+        attach(outputs, scalers, MEMBER)
         .withColumn("value", finite(value.otherwise(F.col("prediction"))))
         .drop("prediction", "target_mean", "target_scale")
     )
@@ -133,11 +134,9 @@ def weighted_blend(outputs: DataFrame, members: DataFrame, ensembles: DataFrame)
         F.when(F.col(f"{name}_weight") > 0, F.col(f"{name}_weight") * F.col(name)).otherwise(0.0)
         for name in FAMILIES
     ]
-    return (
-        family_means(member_values(outputs.where(F.col("stage") == "test"), members))
-        .join(weights, "run_id")
-        .select(*ROW, *FAMILIES, reduce(operator.add, terms).alias("y_pred"))
-    )
+    means = family_means(member_values(outputs.where(F.col("stage") == "test"), members))
+    weighted = attach(means, weights, ["run_id"], "inner")
+    return weighted.select(*ROW, *FAMILIES, reduce(operator.add, terms).alias("y_pred"))
 
 
 def spot_check(numbered: DataFrame, step: int = SPOT_CHECK_STEP) -> DataFrame:

@@ -84,7 +84,7 @@ class Levels:
     @property
     def can_broadcast(self) -> bool:
         """Whether every feature's levels are broadcast, so that looking up moves no rows."""
-        return all(Sized(self.table, size).can_broadcast for size in self.sizes.values())
+        return Sized(self.table, sum(self.sizes.values())).can_broadcast
 
     def look_up(
         self, rows: DataFrame, kinds: Mapping[str, Kind]

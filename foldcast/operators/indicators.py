@@ -126,11 +126,23 @@ class AlignedMatrices:
         )
 
     def deliver(self, fold: str) -> tuple[DataFrame, DataFrame]:
-        """The train and test matrix of one fold as ordinary tables of doubles."""
+        """The train and test matrix of one fold as ordinary tables of doubles.
+
+        Beyond ``MAX_DENSE_COLUMNS`` they have one column ``cells`` instead, which maps the index of
+        each column to its value and leaves out the zeros.
+        """
         in_fold = F.col("fold") == fold
         layout = self.columns.where(in_fold).orderBy("column_index").take(MAX_DENSE_COLUMNS + 1)
         if len(layout) > MAX_DENSE_COLUMNS:
-            raise ValueError(f"Fold {fold} has {layout[0].column_count} columns; use cells()")
+            entries = F.sort_array(F.collect_list(F.struct("column_index", "cell")))
+            filled = self.cells().where(in_fold).groupBy("row_id").agg(entries.alias("cells"))
+            matrix = (
+                self.rows.where(in_fold)
+                .select(*bookkeeping_columns(self.rows))
+                .join(filled, "row_id", "left")
+                .withColumn("cells", F.map_from_entries(F.coalesce("cells", F.array())))
+            )
+            return matrix.where(is_train()), matrix.where(is_test())
 
         def value(feature: str, column_name: str) -> Column:
             if feature == column_name:

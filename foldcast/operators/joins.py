@@ -1,6 +1,7 @@
 """Joining rows to statistics and dictionaries whose size is only known at run time."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +33,17 @@ def attach(
 def attach_each(
     rows: DataFrame, tables: Sequence[tuple[Sized, Sequence[str]]], how: str = "left"
 ) -> DataFrame:
-    """:func:`attach` several tables, each by its own columns of ``rows``, in one lazy plan."""
+    """:func:`attach` several tables, each by its own columns of ``rows``, in one lazy plan.
+
+    They share one broadcast limit, which goes to the smallest first.
+    """
     identity = ["row_id"] if "row_id" in rows.columns else map(quote, rows.columns)
     salt = F.expr(f"pmod(xxhash64({', '.join(identity)}), {shuffle_partitions(rows.sparkSession)})")
     joined = rows
-    for sized, keys in tables:
-        if sized.can_broadcast:
+    by_size = sorted(range(len(tables)), key=lambda place: tables[place][0].size)
+    totals = dict(zip(by_size, accumulate(tables[place][0].size for place in by_size)))
+    for place, (sized, keys) in enumerate(tables):
+        if Sized(sized.table, totals[place]).can_broadcast:
             joined = joined.join(F.broadcast(sized.table), list(keys), how)
         elif rows.isStreaming:
             # The size of a micro-batch already bounds its hottest key.

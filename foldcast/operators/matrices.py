@@ -49,6 +49,12 @@ def float32_matrix(rows: DataFrame, train: DataFrame, one_hot: list[str]) -> Dat
     )
 
 
+def absent_for_models(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Every ``run_id`` with each ``feature`` that its model expects and the rows lack."""
+    absent = F.array_except("feature_names", F.lit(feature_names(rows)))
+    return models.select("run_id", F.explode(absent).alias("feature"))
+
+
 def arrange_for_models(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Every numeric row once per model, as ``features`` in the order that the model expects.
 

@@ -1,5 +1,6 @@
 """Column profiles. Each covers all features of a table in one pass and has a row per feature."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -19,10 +20,14 @@ CATEGORICAL_PERCENT = 5
 ROUTING_CATEGORICAL_PERCENT = 30
 ROUTING_DISTINCT_VALUES = 50
 
-_GLIMPSE_ROWS = 1000
-
 # 2**14 registers give a relative standard error of 0.8%.
-_DISTINCT_ESTIMATE = "hll_sketch_estimate(hll_sketch_agg({0}, 14))"
+_DISTINCT_SKETCH = "hll_sketch_agg({0}, 14)"
+
+# A quantile sketch of size k is off by about 3 / k in rank once in a hundred times. This many
+# entries per unit of the allowed error make exceeding it practically impossible.
+_QUANTILE_ENTRIES = 10
+
+_PARTITIONS_PER_MERGE = 128
 
 # The columns in which :func:`value_counts` keeps values without losing order or precision.
 VALUE_COLUMNS = {"whole": "bigint", "real": "double", "text": "string"}
@@ -148,6 +153,26 @@ def distinct_values(
     )
 
 
+def _merged(
+    rows: DataFrame, by: Sequence[str], features: Sequence[str], sketch: str, merge: str
+) -> DataFrame:
+    """Every feature's count ``n`` and its ``sketch``, which is null if it has no values.
+
+    Sketches are merged within runs of partitions and then by feature, so no task reads them all.
+    """
+    measures = {"n": for_each("count({0})", features), "sketch": for_each(sketch, features)}
+    runs = rows.withColumn("_run", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE))
+    sketches = per_feature(runs, [*by, "_run"], features, measures)
+    if not by:
+        # Even a table without rows lists its features.
+        zeros = [(name, 0) for name in features]
+        listed = small_table(rows.sparkSession, "feature string, n bigint", zeros)
+        sketches = sketches.unionByName(listed, allowMissingColumns=True)
+    return sketches.groupBy(*by, "feature").agg(
+        F.sum("n").alias("n"), F.when(F.sum("n") > 0, F.expr(merge)).alias("sketch")
+    )
+
+
 def approximate_distinct_values(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``present`` values of every feature and an ``estimate`` of how many of them differ.
 
@@ -155,13 +180,9 @@ def approximate_distinct_values(rows: DataFrame, by: Sequence[str] = ()) -> Data
     """
     features = feature_names(rows)
     hashed = rows.selectExpr(*by, *for_each(HASHED + " AS {0}", features))
-    measures = {
-        "present": for_each("count({0})", features),
-        "estimate": for_each(_DISTINCT_ESTIMATE, features),
-    }
-    return per_feature(hashed, by, features, measures).select(
-        *by, "feature", "present", F.least("estimate", "present").alias("estimate")
-    )
+    merged = _merged(hashed, by, features, _DISTINCT_SKETCH, "hll_union_agg(sketch)")
+    estimate = F.least(F.hll_sketch_estimate("sketch"), "n")
+    return merged.select(*by, "feature", F.col("n").alias("present"), estimate.alias("estimate"))
 
 
 def approximate_quantiles(
@@ -174,14 +195,13 @@ def approximate_quantiles(
 
     The rank of each result is off by less than ``rank_error * n``.
     """
-    features = feature_names(rows, *NUMERIC)
-    wanted = ", ".join(map(str, shares.values()))
-    # Merging sketches loosens their guarantee, so they are kept finer than the error asked for.
-    sketch = f"percentile_approx({AS_DOUBLE}, array({wanted}), {round(4 / rank_error)})"
-    measures = {"n": for_each("count({0})", features), "quantiles": for_each(sketch, features)}
-    found = F.col("quantiles").cast("array<double>")
-    return per_feature(rows, by, features, measures).select(
-        *by, "feature", "n", *(F.get(found, place).alias(name) for place, name in enumerate(shares))
+    size = math.ceil(_QUANTILE_ENTRIES / rank_error)
+    sketch = f"kll_sketch_agg_double({AS_DOUBLE}, {size})"
+    merge = f"kll_merge_agg_double(sketch, {size})"
+    found = F.kll_sketch_get_quantile_double("sketch", F.lit([*map(float, shares.values())]))
+    merged = _merged(rows, by, feature_names(rows, *NUMERIC), sketch, merge)
+    return merged.withColumn("found", found).select(
+        *by, "feature", "n", *(F.get("found", at).alias(name) for at, name in enumerate(shares))
     )
 
 
@@ -265,15 +285,7 @@ def route_tree_family(train: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def first_tree_family(train: DataFrame) -> str:
-    """The family that :func:`route_tree_family` gives for a whole table, mostly without a pass.
-
-    A feature that has many values in a few of the rows has many in all of them. Only if there is
-    no such feature are all values counted.
-    """
-    hashes = for_each(HASHED, feature_names(train, Kind.TEXT, *NUMERIC))
-    glimpse = train.selectExpr(*hashes).take(_GLIMPSE_ROWS)
-    if any(len({*values} - {None}) > ROUTING_DISTINCT_VALUES for values in zip(*glimpse)):
-        return "tree_b"
+    """The family that :func:`route_tree_family` gives for a whole table."""
     return route_tree_family(train).first().family
 
 

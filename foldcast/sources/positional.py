@@ -5,24 +5,23 @@ own row index plus the length of the earlier pieces, so reading sorts and shuffl
 """
 
 import logging
-import posixpath
 import re
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote, urlparse
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldcast.functions.schema import named, nans_as_nulls
 from foldcast.functions.values import from_epoch_micros
 from foldcast.operators.joins import attach
+from foldcast.operators.ordering import so_far
 from foldcast.operators.sizes import Sized
+from foldcast.session import small_table
 from foldcast.storage import files
 
 log = logging.getLogger(__name__)
@@ -153,25 +152,32 @@ def _scan(
         F.col("_metadata.row_index").alias("_position"),
         *columns,
     )
-    offsets, lengths = _piece_offsets(spark, dict(rows.groupBy("_piece").count().collect()), paths)
-    placed = attach(rows, Sized(spark.createDataFrame(offsets), offsets.nbytes), ["_piece"])
+    pieces = Sized.of(_with_offsets(rows.groupBy("_piece").count(), paths))
+    lengths = dict.fromkeys(paths, 0) | dict(pieces.table.groupBy("_file").sum("count").collect())
+    placed = attach(rows, Sized(pieces.table.drop("count"), pieces.size), ["_piece"])
     numbered = placed.withColumn("row_index", F.col("_position") + F.col("_offset"))
     return PositionalRows(numbered.drop("_piece", "_position", "_offset"), lengths)
 
 
-def _piece_offsets(
-    spark: SparkSession, piece_rows: Mapping[str, int], paths: Mapping[int, str]
-) -> tuple[pa.Table, dict[int, int]]:
-    """For every piece its file and the rows before it there, and for every file its length."""
-    numbers = {}
+def _natural_key(name: Column) -> Column:
+    """Like :func:`natural_order`: the name with every number padded to the same width."""
+    padded = F.regexp_replace(name, "[0-9]+", "0" * 20 + "$0")
+    return F.regexp_replace(padded, "0*([0-9]{20,})", "$1")
+
+
+def _with_offsets(pieces: DataFrame, paths: Mapping[int, str]) -> DataFrame:
+    """Add to the ``count`` of every piece its ``_file`` and the ``_offset`` of its rows there."""
+    spark, owners = pieces.sparkSession, []
     for number, path in paths.items():
         system, location = files.locate(spark, path)
-        numbers[system.makeQualified(location).toUri().getPath()] = number
-    offsets, lengths = [], dict.fromkeys(paths, 0)
-    for piece in sorted(piece_rows, key=natural_order):
-        path = unquote(urlparse(piece).path)
-        number = numbers[path if path in numbers else posixpath.dirname(path)]
-        offsets.append({"_piece": piece, "_file": number, "_offset": lengths[number]})
-        lengths[number] += piece_rows[piece]
-    schema = pa.schema({"_piece": pa.string(), "_file": pa.int32(), "_offset": pa.int64()})
-    return pa.Table.from_pylist(offsets, schema), lengths
+        owners.append((system.makeQualified(location).toUri().getPath(), number))
+    encoded = F.regexp_replace("_piece", "^[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
+    itself_or_folder = F.explode(F.array(path, F.regexp_replace(path, "/[^/]*$", "")))
+    in_file = so_far(Window.partitionBy("_file").orderBy(_natural_key(path), "_piece"))
+    return (
+        pieces.withColumn("path", itself_or_folder)
+        .join(small_table(spark, "path string, _file int", owners), "path")
+        .withColumn("_offset", F.sum("count").over(in_file) - F.col("count"))
+        .drop("path")
+    )

@@ -20,7 +20,9 @@ INF = math.inf
 
 def data_folder(name: str) -> str:
     """One of the folders of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(root) / name)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -53,6 +55,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of a result."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def r2_of(target: Sequence[float], prediction: Sequence[float]) -> float:
     """1 - SSE/SST over the pairs in which both numbers are finite."""
     target, prediction = np.asarray(target, float), np.asarray(prediction, float)

@@ -14,7 +14,7 @@ from foldcast.operators.cleaning import NoFeaturesLeft
 from foldcast.operators.encoding import OrdinalEncoder, TreePreparation
 from foldcast.plans import expected_sql, profiles
 from foldcast.storage.scratch import shared_folder
-from tests.support import INF, NAN, frame, query, tuples
+from tests.support import INF, NAN, frame, plan_of, query, tuples
 
 KEYS = "row_id bigint, fold string, split string"
 
@@ -129,8 +129,10 @@ def test_very_wide_matrices_are_only_delivered_sparse(table):
     count = indicators.MAX_DENSE_COLUMNS + 5
     rows = table(f"{KEYS}, name string", [(at, "1", "train", str(at)) for at in range(count)])
     aligned = indicators.align_indicators(rows)
-    with pytest.raises(ValueError, match="cells"):
-        aligned.deliver("1")
+    train, test = aligned.deliver("1")
+    places = {name: place for place, name in enumerate(sorted(map(str, range(count))))}
+    assert tuples(train, "row_id", "cells") == [(at, {places[str(at)]: 1}) for at in range(count)]
+    assert test.isEmpty()
     assert tuples(aligned.cells(), "column_index") == [(place,) for place in range(count)]
 
 
@@ -211,6 +213,15 @@ def test_estimated_quantiles_are_within_a_thousandth_of_their_rank(spark):
     assert found[2:] == pytest.approx(exact, abs=count / 1000)
 
 
+def test_sketches_of_many_partitions_keep_their_bounds_without_a_single_task(spark):
+    rows = spark.range(600_000, numPartitions=300).selectExpr("double(id) AS x", "id % 7 AS day")
+    quantiles = profiling.approximate_quantiles(rows, {"low": 0.01, "median": 0.5})
+    distinct = profiling.approximate_distinct_values(rows)
+    assert "SinglePartition" not in plan_of(quantiles) + plan_of(distinct)
+    assert tuples(quantiles)[1][1:] == pytest.approx((600_000, 6_000, 300_000), abs=600)
+    assert tuples(distinct, "estimate") == [(7,), (pytest.approx(600_000, rel=0.05),)]
+
+
 def test_estimated_cleaning_quantiles_cover_the_wide_table(spark, samples):
     train = query("SELECT * FROM conductor_features WHERE split = 'train'", samples)
     found = profiles.cleaning_quantiles_approx(spark, samples).collect()
