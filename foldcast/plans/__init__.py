@@ -1,8 +1,9 @@
 """Ready-made queries over a data folder: functions of ``(spark, data_dir)`` that give a DataFrame.
 
 Each applies the library to the standard tables, and shows how to use it on others. What a query
-saves along the way goes to a fresh folder under ``spark.checkpoint.dir``. Where SQL can state a
-query's result, ``sql/<query>.sql`` does so for DuckDB, independently of the Spark code.
+saves goes under its ``output``, by default a fresh folder in ``spark.checkpoint.dir``.
+Where SQL can state a query's result, ``sql/<query>.sql`` does so for DuckDB, independently of the
+Spark code.
 """
 
 from importlib import resources

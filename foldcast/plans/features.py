@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from foldcast.functions.folds import is_numbered, is_train
 from foldcast.functions.schema import NUMERIC, Kind, feature_columns, feature_names, keep_features
+from foldcast.jobs.folds import deliver_folds
 from foldcast.operators import cleaning, columns, indicators, matrices, scaling
 from foldcast.operators.encoding import OrdinalEncoder, TreePreparation
 from foldcast.operators.ordering import fill_in_order
 from foldcast.sources.catalog import open_dataset, read_targets
 from foldcast.sources.tables import read_table
 from foldcast.storage import editions
-from foldcast.storage.scratch import run_folder
+from foldcast.storage.scratch import place_for
 
 
 def _of_kind(rows: DataFrame, *kinds: Kind) -> DataFrame:
@@ -67,12 +68,12 @@ def fill_forward_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_in_order(numbers, feature_names(numbers)).drop("fold")
 
 
-def standardize_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_target(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All targets standardized by their fold's train rows; the scalers are saved to undo it."""
     by = ["dataset", "fold"]
     targets = read_targets(spark, data_dir).where(is_numbered())
     fitted = scaling.fit_scalers(targets.where(is_train()), by)
-    scalers = editions.publish(fitted, run_folder(spark, "target-scalers"))
+    scalers = editions.publish(fitted, place_for(spark, output, "target-scalers"))
     return scaling.standardize(targets, scalers, by).select(
         "row_id", *by, "split", "target_mean", "target_scale", "scaled"
     )
@@ -84,14 +85,15 @@ def float32_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrices.float32_matrix(car.features, car.train, one_hot=["color"]).drop("fold")
 
 
-def tree_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_feature_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Both car splits as the trees see them, by a preparation that is fitted on train and saved.
 
     The dropped features are shown too, as null throughout.
     """
     car = open_dataset(spark, data_dir, "car")
     preparation = TreePreparation.fit(car.train)
-    preparation.save(run_folder(spark, "tree-preparation"))
+    with editions.new_edition(spark, place_for(spark, output, "tree-preparation")) as folder:
+        preparation.save(folder)
     prepared = preparation.transform(car.features)
     expanded = columns.expand_timestamps(car.features)
     dropped = {*feature_names(expanded)} - {*prepared.columns}
@@ -99,11 +101,12 @@ def tree_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared.withColumns(blanks).select("row_id", "split", *feature_columns(expanded))
 
 
-def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordinal_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The house features with categories ranked within each fold; the level lists are saved."""
     house = open_dataset(spark, data_dir, "house").numbered()
     encoder = OrdinalEncoder.fit(house.train, ["fold"])
-    encoder.save(run_folder(spark, "fold-levels"))
+    with editions.new_edition(spark, place_for(spark, output, "fold-levels")) as folder:
+        encoder.save(folder)
     return columns.coerce_to_numbers(encoder.transform(house.features))
 
 
@@ -114,19 +117,25 @@ def category_codes_float32(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.coerce_to_numbers(coded, "float").drop("split")
 
 
-def align_to_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_to_model_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The wine test rows in the column order of each saved wine model, zeros for what they lack."""
     wine = open_dataset(spark, data_dir, "wine")
     coded = OrdinalEncoder.fit(_of_kind(wine.train, Kind.TEXT)).transform(wine.test)
     models = read_table(spark, data_dir, "saved_ensembles").where(F.col("dataset") == wine.name)
+    absent = matrices.absent_for_models(coded, models)
+    editions.publish(absent, place_for(spark, output, "absent-columns"))
     return matrices.arrange_for_models(coded, models)
 
 
-def one_hot_with_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_with_missing(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The car texts and booleans as indicator numbers; the list of indicators is saved."""
     rows = _of_kind(open_dataset(spark, data_dir, "car").features, Kind.TEXT, Kind.BOOLEAN)
     encoded = indicators.one_hot_with_missing(rows.drop("fold", "split"))
-    editions.publish(encoded.indicators, run_folder(spark, "indicators"))
+    editions.publish(encoded.indicators, place_for(spark, output, "indicators"))
     return encoded.rows.withColumn("column_count", F.lit(encoded.column_count).cast("bigint"))
 
 
@@ -142,10 +151,15 @@ def one_hot_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.one_hot_feature_set(bike.features).cells()
 
 
-def align_train_test_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_train_test_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The columns that each house fold's train and test file share once they are aligned.
 
-    ``align_indicators(rows).deliver(fold)`` gives a fold's aligned rows.
+    With an ``output``, every fold's aligned rows are written under it.
     """
     house = open_dataset(spark, data_dir, "house").numbered()
-    return indicators.align_indicators(house.features).columns.drop("feature", "column_count")
+    aligned = indicators.align_indicators(house.features)
+    if output:
+        deliver_folds(house, aligned.deliver, output)
+    return aligned.columns.drop("feature", "column_count")

@@ -6,7 +6,7 @@ from foldcast.operators import logs, trials
 from foldcast.operators.pruning import replay_median_pruning
 from foldcast.sources.metric_log import MetricLog
 from foldcast.sources.tables import read_table
-from foldcast.storage.scratch import run_folder
+from foldcast.storage.scratch import place_for
 
 
 def select_logged_r2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +24,9 @@ def logged_r2_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.logged_weights(read_table(spark, data_dir, "metric_events"))
 
 
-def append_metric_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_metric_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load all events into a stored log month by month, and give each step's current value."""
-    stored = MetricLog(spark, run_folder(spark, "metric-log"))
+    stored = MetricLog(spark, place_for(spark, output, "metric-log"))
     stored.append_by_month(read_table(spark, data_dir, "metric_events"))
     return logs.current_values(stored.events())
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldcast.functions.folds import is_numbered, is_train
+from foldcast.jobs.folds import deliver_folds
 from foldcast.operators import cleaning, profiling
 from foldcast.sources.catalog import for_each_dataset, open_dataset, read_targets
+from foldcast.sources.dataset import Dataset
 
 
 def missing_value_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,16 +49,21 @@ def all_positive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def drop_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_constant_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The features that each numbered fold drops for being constant in its train rows.
 
-    ``drop_constant_features(rows).deliver(fold)`` gives a fold's rows without them.
+    With an ``output``, the rows of every such fold are written under it without them.
     """
-    return for_each_dataset(
-        spark,
-        data_dir,
-        lambda dataset: cleaning.drop_constant_features(dataset.numbered().features).decisions,
-    )
+
+    def decide(dataset: Dataset) -> DataFrame:
+        varying = cleaning.drop_constant_features(dataset.numbered().features)
+        if output:
+            deliver_folds(dataset.numbered().only(is_train()), varying.deliver, output)
+        return varying.decisions
+
+    return for_each_dataset(spark, data_dir, decide)
 
 
 def route_tree_family(spark: SparkSession, data_dir: str) -> DataFrame:

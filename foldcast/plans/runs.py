@@ -13,7 +13,7 @@ from foldcast.operators.submissions import Submissions
 from foldcast.sources.prediction_files import write_csv
 from foldcast.sources.tables import read_table
 from foldcast.storage import editions
-from foldcast.storage.scratch import materialize, run_folder
+from foldcast.storage.scratch import materialize, place_for
 
 OUTPUTS = "member_outputs"
 MEMBERS = "ensemble_members"
@@ -36,16 +36,20 @@ def blend_tree_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return blending.tree_pairs(*_read(spark, data_dir, OUTPUTS))
 
 
-def kfold_unscaled_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def kfold_unscaled_mean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The mean test prediction of each run's fold models, each unscaled by its own scaler."""
-    return blending.unscaled_fold_means(*_read(spark, data_dir, OUTPUTS, MEMBERS))
+    outputs, members = _read(spark, data_dir, OUTPUTS, MEMBERS)
+    skipped = blending.members_without_scaler(outputs.where("stage = 'test'"), members)
+    editions.publish(skipped, place_for(spark, output, "members-without-scaler"))
+    return blending.unscaled_fold_means(outputs, members)
 
 
-def weighted_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_blend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The three families blended by each saved run's weights; each run's CSV is written too."""
     tables = _read(spark, data_dir, OUTPUTS, MEMBERS, ENSEMBLES)
     blend = materialize(blending.weighted_blend(*tables))
-    write_csv(blend, run_folder(spark, "blends"), ["y_pred"], order="row_id", per=["run_id"])
+    folder = place_for(spark, output, "blends")
+    write_csv(blend, folder, ["y_pred"], order="row_id", per=["run_id"])
     return blend
 
 
@@ -61,10 +65,12 @@ def ensemble_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ensemble_report(*_read(spark, data_dir, OUTPUTS, MEMBERS, ENSEMBLES, TARGETS))
 
 
-def stack_ridge_meta_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def stack_ridge_meta_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A ridge combination of each run's families with its test error; the models are saved."""
     stacking = stack_families(*_read(spark, data_dir, OUTPUTS, MEMBERS, TARGETS))
-    editions.publish(stacking.models, run_folder(spark, "meta-models"))
+    editions.publish(stacking.models, place_for(spark, output, "meta-models"))
     return stacking.report
 
 
@@ -93,12 +99,14 @@ def pooled_test_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.pooled_test_r2(*_read(spark, data_dir, OUTPUTS, TARGETS))
 
 
-def select_best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_best_candidate(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each run's tree candidates with the best marked; the scores are written as JSON lines."""
     candidates = materialize(evaluation.tree_candidates(*_read(spark, data_dir, OUTPUTS, TARGETS)))
     names = [f"val_{candidate}" for candidate in evaluation.CANDIDATES]
     scores = candidates.groupBy("run_id").pivot("metric_name", names).max("r2")
-    with editions.new_edition(spark, run_folder(spark, "candidate-scores")) as folder:
+    with editions.new_edition(spark, place_for(spark, output, "candidate-scores")) as folder:
         scores.write.json(folder, ignoreNullFields=False)
     return candidates
 
@@ -123,7 +131,9 @@ def evaluate_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.evaluate(Submissions.from_lines(lines), truth)
 
 
-def export_predictions_float32(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_predictions_float32(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export the submitted files in single precision, refusing any with missing predictions."""
     received = Submissions.from_lines(*_read(spark, data_dir, "prediction_lines"))
-    return export_files(received, run_folder(spark, "exports"))
+    return export_files(received, place_for(spark, output, "exports"))

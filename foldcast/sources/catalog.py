@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcast.functions.folds import is_train
 from foldcast.functions.schema import feature_names, nans_as_nulls
 from foldcast.operators.folds import FoldFiles
 from foldcast.session import in_parallel, small_table
@@ -52,6 +53,20 @@ def open_dataset(spark: SparkSession, data_dir: str, name: str) -> Dataset:
     raise LookupError(f"No dataset {name} in {data_dir}; it has {list_datasets(spark, data_dir)}")
 
 
+def open_for_training(
+    spark: SparkSession, data_dir: str, name: str, fold: str | None = None
+) -> Dataset:
+    """The train rows of one numbered fold, or of all.
+
+    Of fold folders it opens no test file, and fails on a train file that is absent or incomplete.
+    """
+    folder = f"{data_dir}/{name}"
+    folds = [each for each in list_folds(spark, folder) if fold in (None, each)]
+    if folds and not files.exists(spark, f"{folder}{_TABLE_SUFFIX}"):
+        return read_fold_folders(spark, folder, folds, ["train"], strict=True)
+    return open_dataset(spark, data_dir, name).numbered().fold(fold).only(is_train())
+
+
 def open_files(spark: SparkSession, feature_path: str, target_path: str, split: str) -> Dataset:
     """A dataset from one feature file and one target file.
 

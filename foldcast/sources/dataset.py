@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from foldcast.functions.folds import is_numbered, is_test, is_train
 from foldcast.functions.schema import keep_columns
 from foldcast.functions.values import finite, is_finite
+from foldcast.storage import editions
 
 log = logging.getLogger(__name__)
 
@@ -24,12 +25,13 @@ class Dataset:
 
     ``features`` has ``row_id``, ``fold``, ``split`` and the features; ascending ids are the row
     order of a file. ``targets`` has ``row_id``, ``dataset``, ``fold``, ``split`` and ``target``,
-    and may be shared with other datasets. Gaps are null in both.
+    and unless ``own_targets`` may be shared with other datasets. Gaps are null in both.
     """
 
     name: str
     features: DataFrame
     targets: DataFrame
+    own_targets: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -49,6 +51,8 @@ class Dataset:
     @cached_property
     def targets_by_id(self) -> DataFrame:
         """``row_id`` and ``target``, limited to the features' id range so the scan can skip."""
+        if self.own_targets:
+            return self.targets.select("row_id", "target")
         lowest, highest = self.features.agg(F.min("row_id"), F.max("row_id")).first()
         in_range = F.col("row_id").between(F.lit(lowest), F.lit(highest))
         return self.targets.where(in_range).select("row_id", "target")
@@ -83,10 +87,16 @@ class Dataset:
             raise LookupError(f"Dataset {self.name} has no fold {fold}")
         return single
 
-    def checked_test(self) -> DataFrame:
-        """The test rows. Warns about folds without a test file, and fails if no fold has one."""
+    def checked_test(self, output: str | None = None) -> DataFrame:
+        """The test rows. Warns about folds without a test file, and fails if no fold has one.
+
+        The full list of such folds goes to ``<output>/folds_without_test``.
+        """
         folds = self.features.groupBy("fold").agg(F.bool_or(is_test()).alias("tested"))
-        for row in folds.where(~F.col("tested")).orderBy("fold").take(_FOLDS_IN_WARNING):
+        untested = folds.where(~F.col("tested")).select("fold")
+        if output:
+            untested = editions.publish(untested, f"{output}/folds_without_test")
+        for row in untested.orderBy("fold").take(_FOLDS_IN_WARNING):
             log.warning("Fold %s of dataset %s has no test file", row.fold, self.name)
         if self.test.isEmpty():
             raise FileNotFoundError(f"Dataset {self.name} has no test file")

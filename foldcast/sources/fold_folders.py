@@ -6,6 +6,7 @@ Feature and target files carry no ids and pair up by row position.
 import logging
 import posixpath
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from foldcast.session import in_parallel, small_table
 from foldcast.sources.dataset import Dataset
 from foldcast.sources.positional import read_positional
 from foldcast.sources.tables import SCHEMAS
-from foldcast.storage import editions, files
+from foldcast.storage import files
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,7 @@ def read_fold_folders(
     """
     pairs = []
     for fold in list_folds(spark, folder) if folds is None else folds:
-        place = editions.resolve(spark, f"{folder}/{fold}")
+        place = f"{folder}/{fold}"
         pairs += [
             FilePair(fold, split, f"{place}/X_{split}.parquet", f"{place}/y_{split}.parquet")
             for split in splits
@@ -77,7 +78,7 @@ def read_test_folders(spark: SparkSession, folder: str) -> Dataset:
         places = {"1": folder}
     else:
         folds = list_folds(spark, folder, numbered_only=False)
-        places = {fold: editions.resolve(spark, f"{folder}/{fold}") for fold in folds}
+        places = {fold: f"{folder}/{fold}" for fold in folds}
     pairs = [FilePair(fold, "test", f"{at}/X_test.parquet", None) for fold, at in places.items()]
     return read_pairs(spark, posixpath.basename(folder.rstrip("/")), pairs)
 
@@ -120,7 +121,7 @@ def read_pairs(
     # No feature row has a negative id, so these rows stay countable but unpaired.
     target_id = F.when(F.col("_file").isin(uneven), -row_id - 1).otherwise(row_id).alias("row_id")
     labels = targets.rows.select(target_id, F.lit(name).alias("dataset"), *origin, "target")
-    return Dataset(name, keyed, labels)
+    return Dataset(name, keyed, labels, own_targets=True)
 
 
 def positional_id(file_number: Column) -> Column:
@@ -136,18 +137,27 @@ def position_in_file() -> Column:
 def write_fold(rows: DataFrame, folder: str, fold: str) -> str:
     """Write rows with ``split`` and ``target`` as the four files of a fold, in ``row_id`` order.
 
-    They replace an earlier fold of that name; other folds are left alone.
+    They replace an earlier fold of that name, whose files are kept in its ``_superseded`` folder.
+    Other folds are left alone. A job that stops halfway never leaves old files beside new ones.
     """
-    spark = rows.sparkSession
+    spark, place = rows.sparkSession, f"{folder}/{fold}"
     # All four files come from one sorted checkpoint, so their pieces line up row for row.
     ordered = sorted_ranges(rows, ["row_id"])
-    contents = {"X": feature_columns(rows), "y": ["target"]}
-    with editions.new_edition(spark, f"{folder}/{fold}") as place:
+    parts = {
+        f"{side}_{split}.parquet": ordered.where(F.col("split") == split).select(*columns)
+        for side, columns in (("X", feature_columns(rows)), ("y", ["target"]))
+        for split in SPLITS
+    }
+    with files.staging(spark, place) as staged:
+        in_parallel(spark, lambda name: parts[name].write.parquet(f"{staged}/{name}"), parts)
+        if earlier := [name for name in parts if files.exists(spark, f"{place}/{name}")]:
+            _move_all(spark, earlier, place, f"{place}/_superseded/{uuid.uuid4().hex[:12]}")
+        _move_all(spark, list(parts), staged, place)
+    return place
 
-        def write(file: tuple[str, str]) -> None:
-            side, split = file
-            part = ordered.where(F.col("split") == split).select(*contents[side])
-            part.write.parquet(f"{place}/{side}_{split}.parquet")
 
-        in_parallel(spark, write, [(side, split) for side in contents for split in SPLITS])
-    return place
+def _move_all(spark: SparkSession, names: Sequence[str], source: str, target: str) -> None:
+    files.make_folder(spark, target)
+    for name in names:
+        if not files.move(spark, f"{source}/{name}", f"{target}/{name}"):
+            raise FileExistsError(f"Another job has written {target}/{name}")

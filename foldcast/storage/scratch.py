@@ -34,6 +34,11 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def place_for(spark: SparkSession, output: str | None, name: str) -> str:
+    """``<output>/<name>``, or a fresh :func:`run_folder` if the caller chose no output."""
+    return f"{output}/{name}" if output else run_folder(spark, name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, keeping their partitions and order."""
     shared_folder(rows.sparkSession)

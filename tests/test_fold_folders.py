@@ -167,6 +167,18 @@ def test_one_fold_of_each_overlapping_dataset_is_picked(spark, samples):
     assert houses.values.tolist() == expected.values.tolist()
 
 
+def test_the_clean_fold_takes_the_place_of_stale_plain_files(spark, homes):
+    write_fold(homes / "11", "train", [77] * 7, [770.0] * 7)
+    dataset = open_dataset(spark, str(homes.parent), "homes")
+    built = frame(fold_jobs.build_clean_fold(dataset, str(homes), 0.5), "row_id")
+    sizes = built[built["split"] == "train"]["size_(m2)"].tolist()
+    paths = [str(homes / "11" / f"{side}_train.parquet") for side in "Xy"]
+    assert pd.read_parquet(paths[0])["size_(m2)"].tolist() == sizes
+    assert frame(open_files(spark, *paths, "train").train, "row_id")["size_(m2)"].tolist() == sizes
+    (kept,) = (homes / "11").glob("_superseded/*/X_train.parquet")
+    assert len(pd.read_parquet(kept)) == 7 and not list((homes / "11").glob("_staged*"))
+
+
 def test_the_clean_fold_is_readable_leak_free_and_replaceable(spark, homes):
     def rebuild(share):
         dataset = open_dataset(spark, str(homes.parent), "homes")
