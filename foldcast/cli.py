@@ -1,6 +1,7 @@
 """Train, score and inspect tabular regression models on Spark."""
 
 import argparse
+import inspect
 import json
 import logging
 import posixpath
@@ -12,16 +13,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.jobs import bagging, ensemble, folds, kfold, per_fold, regressor, scoring, trees
+from foldcast.jobs.clean_fold import train_on_clean_fold
 from foldcast.jobs.run import metric_log
 from foldcast.jobs.submissions import evaluate_file, export_files
 from foldcast.learners.boosting import TREE_SPACES
-from foldcast.learners.search import QUICK, STANDARD, THOROUGH, Effort
+from foldcast.learners.search import QUICK, STANDARD, THOROUGH, Effort, default_effort
 from foldcast.learners.store import find_members, save_model
 from foldcast.operators import logs
 from foldcast.operators.folds import overview, validate
 from foldcast.plans.directory import BATCH_QUERIES, STREAM_QUERIES
 from foldcast.session import build_session
-from foldcast.sources.catalog import fold_files, open_dataset, open_datasets
+from foldcast.sources.catalog import fold_files, open_dataset, open_datasets, open_for_training
 from foldcast.sources.dataset import Dataset
 from foldcast.sources.fold_table import FoldTable
 from foldcast.sources.prediction_files import read_submission
@@ -52,7 +54,7 @@ ARGUMENTS = {
     "--test-share": {"type": Fraction, "default": folds.CLEAN_TEST_SHARE},
     "--pattern": {"default": per_fold.FOLD_MODELS, "help": "file names of the models"},
     "--strict": {"action": "store_true", "help": "fail on a fold that is unusable"},
-    "--effort": {"choices": list(EFFORTS), "default": "thorough"},
+    "--effort": {"choices": list(EFFORTS), "help": "by default thorough"},
 }
 
 Command = Callable[[SparkSession, Namespace], DataFrame | dict]
@@ -73,17 +75,22 @@ def _dataset(spark: SparkSession, args: Namespace) -> Dataset:
     return open_dataset(spark, data_dir or ".", name).numbered().fold(getattr(args, "fold", None))
 
 
+def _train_rows(spark: SparkSession, args: Namespace) -> Dataset:
+    data_dir, name = posixpath.split(args.dataset.rstrip("/"))
+    return open_for_training(spark, data_dir or ".", name, args.fold)
+
+
 def _effort(args: Namespace) -> Effort:
     given = {field.name: getattr(args, field.name) for field in fields(Effort)}
     overrides = {name: limit for name, limit in given.items() if limit is not None}
-    return replace(EFFORTS[args.effort], **overrides)
+    return replace(EFFORTS.get(args.effort) or default_effort(), **overrides)
 
 
 @_command("dataset", "output", "--fold", "--seed", "--learner", "--effort")
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the weighted ensemble, score the test rows and export them; resumes after a stop."""
-    dataset = _dataset(spark, args)
-    return ensemble.train_score_export(dataset, args.output, args.seed, _effort(args), args.learner)
+    settings = args.seed, _effort(args), args.learner, _train_rows(spark, args)
+    return ensemble.train_score_export(_dataset(spark, args), args.output, *settings)
 
 
 @_command("dataset", "output", "--fold", "--seed")
@@ -95,17 +102,24 @@ def fit_predict(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("dataset", "output", "--fold", "--seed", "--learner", "--effort")
 def train_ensemble(spark: SparkSession, args: Namespace) -> dict:
     """Train all three families and save them weighted by their validation R2."""
-    dataset, effort = _dataset(spark, args), _effort(args)
+    dataset, effort = _train_rows(spark, args), _effort(args)
     return asdict(ensemble.train_ensemble(dataset, args.output, args.seed, effort, args.learner))
 
 
 @_command("dataset", "output", "--fold", "--seed", "--effort")
 def train_trees(spark: SparkSession, args: Namespace) -> dict:
     """Tune both tree families on the merged folds and save the best candidate."""
-    selection = trees.train_trees(_dataset(spark, args), args.output, args.seed, _effort(args))
+    selection = trees.train_trees(_train_rows(spark, args), args.output, args.seed, _effort(args))
     return {**asdict(selection.family), "best": selection.best}
 
 
+@_command("dataset", "output", "--seed", "--effort")
+def train_clean(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Select tree models on the leak-free fold and on the stacked folds, and compare their R2."""
+    rows = train_on_clean_fold(_dataset(spark, args), args.output, args.seed, _effort(args))
+    return rows.groupBy("basis", "role", "best", "r2").count().orderBy("basis", "role")
+
+
 @_command("features", "targets", "output", "--seed", "--effort")
 def train_trees_on_files(spark: SparkSession, args: Namespace) -> dict:
     """Like train-trees, for one pair of feature and target files."""
@@ -117,7 +131,7 @@ def train_trees_on_files(spark: SparkSession, args: Namespace) -> dict:
 @_command("dataset", "output", "--family", "--fold", "--seed", "--effort")
 def tune_trees(spark: SparkSession, args: Namespace) -> dict:
     """Tune one tree family by cross-validation and save the refitted winner."""
-    dataset = _dataset(spark, args)
+    dataset = _train_rows(spark, args)
     return asdict(trees.tune_trees(dataset, args.output, args.family, args.seed, _effort(args)))
 
 
@@ -125,13 +139,13 @@ def tune_trees(spark: SparkSession, args: Namespace) -> dict:
 def train_bagged(spark: SparkSession, args: Namespace) -> dict:
     """Fit models on bootstrap samples and save their mean."""
     settings = args.replicates, args.fraction, args.seed
-    return asdict(bagging.train_bagged(_dataset(spark, args), args.output, *settings).family)
+    return asdict(bagging.train_bagged(_train_rows(spark, args), args.output, *settings).family)
 
 
 @_command("dataset", "output", "--fold", "--seed", "--effort")
 def tune_bagged(spark: SparkSession, args: Namespace) -> dict:
     """Search the bagging settings under median pruning and save the winner."""
-    tuned = bagging.tune_bagged(_dataset(spark, args), args.output, args.seed, _effort(args))
+    tuned = bagging.tune_bagged(_train_rows(spark, args), args.output, args.seed, _effort(args))
     return asdict(tuned.family)
 
 
@@ -139,7 +153,7 @@ def tune_bagged(spark: SparkSession, args: Namespace) -> dict:
 def train_kfold(spark: SparkSession, args: Namespace) -> dict:
     """Tune one model per cross-validation fold on a standardized target."""
     settings = args.folds, args.learner, args.seed, _effort(args)
-    return asdict(kfold.train_kfold(_dataset(spark, args), args.output, *settings).family)
+    return asdict(kfold.train_kfold(_train_rows(spark, args), args.output, *settings).family)
 
 
 @_command("dataset", "output", "--seed")
@@ -185,10 +199,10 @@ def score_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return scoring.score_test_folder(spark, args.dataset, args.model, args.output)
 
 
-@_command("dataset", "output", "--fold", "--seed")
+@_command("dataset", "model", "output", "--fold")
 def score_in_context(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score test rows from the train rows themselves, without a saved model."""
-    return scoring.score_with_context(_dataset(spark, args), args.output, seed=args.seed)
+    """Score test rows with a frozen attention model that reads the train rows as its context."""
+    return scoring.score_with_context(_dataset(spark, args), args.model, args.output)
 
 
 @_command("model", "features", "targets")
@@ -251,10 +265,13 @@ def report_scores(spark: SparkSession, args: Namespace) -> DataFrame:
     return logs.box_plot(scores, "component", "reading")
 
 
-@_command("query", "data_dir", "output")
+@_command("query", "data_dir", "output", "--effort")
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query and store its result as Parquet."""
-    return editions.publish(BATCH_QUERIES[args.query](spark, args.data_dir), args.output)
+    """Run a ready-made query and store its result as Parquet, beside whatever else it writes."""
+    chosen, options = BATCH_QUERIES[args.query], {"output": args.output, "effort": _effort(args)}
+    taken = inspect.signature(chosen).parameters.keys() & options.keys()
+    result = chosen(spark, args.data_dir, **{name: options[name] for name in taken})
+    return editions.publish(result, args.output)
 
 
 @_command("stream", "data_dir", "output")
@@ -289,7 +306,8 @@ def build_parser() -> argparse.ArgumentParser:
         if "--effort" in arguments:
             overrides = command.add_argument_group("single limits that override --effort")
             for field in fields(Effort):
-                overrides.add_argument(f"--{field.name.replace('_', '-')}", type=int, metavar="N")
+                flag = f"--{field.name.replace('_', '-')}"
+                overrides.add_argument(flag, type=field.type, metavar="N")
     return parser
 
 

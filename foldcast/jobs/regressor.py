@@ -12,9 +12,10 @@ from foldcast.functions.values import is_finite
 from foldcast.jobs.scoring import in_row_order
 from foldcast.learners import additive
 from foldcast.learners.basis import fit_basis
-from foldcast.learners.interactions import with_interactions
+from foldcast.learners.interactions import moments_with_interactions
+from foldcast.learners.levels import with_level_effects
 from foldcast.learners.model import Model
-from foldcast.learners.search import draw_settings, first_best, mean_and_deviation
+from foldcast.learners.search import THOROUGH, Effort, draw_settings, first_best, mean_and_deviation
 from foldcast.learners.training_set import TrainingSet
 from foldcast.sources.dataset import Dataset
 from foldcast.sources.prediction_files import write_csv
@@ -40,21 +41,23 @@ class TabularRegressor(Estimator):
     cross-validation.
     """
 
-    def __init__(self, seed: int = 42, folds: int = 5, trials: int = 20) -> None:
+    def __init__(self, seed: int = 42, folds: int = 5, effort: Effort = THOROUGH) -> None:
         super().__init__()
-        self.seed, self.folds, self.trials = seed, folds, trials
+        self.seed, self.folds, self.effort = seed, folds, effort
 
     def _fit(self, dataset: DataFrame) -> TabularModel:
-        training = TrainingSet.of(dataset.where(is_finite("target")), self.seed)
-        basis = with_interactions(training, fit_basis(training.rows))
-        folds = additive.fold_moments(training.dealt(self.folds), basis, self.folds)
-        drawn = draw_settings(additive.PENALTY_SPACE, self.trials, self.seed)
+        training = TrainingSet.of(dataset.where(is_finite("target")), self.seed).dealt(self.folds)
+        plain = [(fit_basis(training.rows, self.effort), additive.all_rows)]
+        (whole,) = moments_with_interactions(training, plain, self.effort.interaction_slots)
+        parts = [additive.rows_where("cv_fold", fold) for fold in range(1, self.folds + 1)]
+        folds = list(additive.gather_moments(training, [(whole.basis, rows) for rows in parts]))
+        drawn = draw_settings(additive.PENALTY_SPACE, self.effort.kfold_trials, self.seed)
         scores = [
-            mean_and_deviation([inside.r2(outside.solve(**chosen)) for outside, inside in folds])[0]
+            mean_and_deviation([fold.r2((whole - fold).solve(**chosen)) for fold in folds])[0]
             for chosen in drawn
         ]
-        outside, inside = folds[0]
-        return TabularModel((outside + inside).solve(**drawn[first_best(scores)]))
+        model = whole.solve(**drawn[first_best(scores)])
+        return TabularModel(with_level_effects(training, [model], F.lit([1]))[0])
 
 
 def fit_predict(dataset: Dataset, output: str, fold: str = "1", seed: int = 42) -> DataFrame:

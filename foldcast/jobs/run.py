@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from foldcast.functions.schema import quote
 from foldcast.learners.basis import Basis, fit_basis
-from foldcast.learners.interactions import with_interactions
 from foldcast.learners.search import THOROUGH, Effort
 from foldcast.learners.training_set import TrainingSet
 from foldcast.operators.evaluation import prediction_histograms
@@ -75,8 +74,7 @@ class Run:
         self.spark = training.rows.sparkSession
         self.training, self.output, self.log = training, output, job_log
         self.seed, self.effort = seed, effort
-        self._basis = _shared(lambda: fit_basis(training.rows))
-        self._additive_basis = _shared(lambda: with_interactions(training, self.basis))
+        self._basis = _shared(lambda: fit_basis(training.rows, effort))
         self._checksum = _shared(lambda: checksum(training.rows))
 
     @property
@@ -84,17 +82,12 @@ class Run:
         """The feature preparation of the bagged and the cross-validation models."""
         return self._basis()
 
-    @property
-    def additive_basis(self) -> Basis:
-        """That preparation with the interactions that additive models cannot find themselves."""
-        return self._additive_basis()
-
     def once(self, stage: str, work: Callable[[], dict], *inputs: object) -> dict:
         """Do a stage and keep its outcome, unless an earlier attempt has finished it.
 
         An attempt counts if it had the same train rows, seed and effort, and the same ``inputs``.
         """
-        attempt = self._checksum(), self.seed, self.effort, inputs
+        attempt = self._checksum(), self.training.partitions, self.seed, self.effort, inputs
         digest = hashlib.sha256(repr(attempt).encode()).hexdigest()[:16]
         receipts = f"{self.output}/stages/{stage}/{digest}"
         if finished := editions.newest(self.spark, receipts):
@@ -116,4 +109,5 @@ def training_run(
         with job_log.timed("Time/total_s"):
             training = TrainingSet.of(dataset.labelled(dataset.train), seed)
             log.info("Training on %d rows of dataset %s", training.count, dataset.name)
+            job_log.record_all("Data/", {"rows": training.count, "partitions": training.partitions})
             yield Run(training, output, job_log, seed, effort)

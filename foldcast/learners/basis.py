@@ -1,8 +1,9 @@
 """The feature preparation of the additive models and the attention network.
 
 A numeric feature is placed on a scale of its own train quantiles, which tames outliers, and a
-categorical one among its most frequent levels. Gaps, rare levels and unseen levels share a last
-slot, so every row turns into gap-free numbers. Its size depends on the features, not on the rows.
+categorical one among its most frequent levels. Its other levels share a slot, and get their own
+effects from :mod:`foldcast.learners.levels`. Gaps have the last slot, so every row turns into
+gap-free numbers. The size of a basis depends on the features, not on the rows.
 """
 
 from collections import defaultdict
@@ -17,16 +18,10 @@ from pyspark.sql import functions as F
 from foldcast.functions.schema import Kind, feature_kinds, quote
 from foldcast.functions.values import EPOCH_MICROS
 from foldcast.functions.wide import AS_DOUBLE, HASHED, array_of, for_each
+from foldcast.learners.search import THOROUGH, Effort
 from foldcast.operators.columns import absent_columns
 from foldcast.operators.profiling import has_value, most_frequent, per_feature, value_counts
 
-# The numeric features share this many slots, and so do the categorical ones, within these limits
-# on the knots or levels of a single feature.
-SHARED_SLOTS = 330
-MIN_POINTS = 3
-MAX_KNOTS = 12
-MAX_OWN_LEVELS = 32
-
 _CATEGORICAL = (Kind.TEXT, Kind.BOOLEAN)
 _SKETCH_ACCURACY = 500
 
@@ -50,23 +45,32 @@ def model_inputs(rows: DataFrame, kinds: Mapping[str, Kind]) -> Column:
 
 @dataclass(frozen=True)
 class Term:
-    """One feature with its sorted ``points``: quantile knots, or the hashes of its levels."""
+    """One feature with its sorted ``points``: quantile knots, or the hashes of its own levels.
+
+    ``rare_levels`` counts the levels that are not among the points.
+    """
 
     feature: str
     kind: Kind
     points: tuple[float, ...]
+    rare_levels: int = 0
 
     @property
     def categorical(self) -> bool:
         """Whether the points are levels rather than knots."""
         return self.kind in _CATEGORICAL
 
+    @property
+    def slots(self) -> int:
+        """One slot per point, one for all other levels of a category, and one for gaps."""
+        return len(self.points) + self.categorical + 1
+
     def locate(self, values: np.ndarray) -> np.ndarray:
         """Each value's slot; fractional between two knots, and the last slot for a gap."""
         points, last = np.array(self.points), len(self.points)
         if self.categorical:
             slots = np.searchsorted(points, values).clip(max=last - 1)
-            return np.where(points[slots] == values, slots, last)
+            return np.where(points[slots] == values, slots, last + np.isnan(values))
         return np.where(np.isfinite(values), np.interp(values, points, np.arange(last)), last)
 
     def factor(self, slots: np.ndarray, level: int) -> np.ndarray:
@@ -101,6 +105,11 @@ class Basis:
         """The features that the basis reads, in order."""
         return {term.feature: term.kind for term in self.terms}
 
+    @property
+    def rare_terms(self) -> list[Term]:
+        """The categories with more levels than slots."""
+        return [term for term in self.terms if term.rare_levels]
+
     @property
     def curves(self) -> list[Term]:
         """The term that each curve runs over: all in order, then those of the interactions."""
@@ -109,7 +118,7 @@ class Basis:
     @property
     def starts(self) -> np.ndarray:
         """The first slot of every curve, followed by the number of slots."""
-        return np.cumsum([1, *(len(term.points) + 1 for term in self.curves)])
+        return np.cumsum([1, *(term.slots for term in self.curves)])
 
     @property
     def width(self) -> int:
@@ -169,7 +178,7 @@ class Basis:
     def from_json(cls, document: Mapping) -> Self:
         """The inverse of :meth:`to_json`."""
         terms = (
-            Term(term["feature"], Kind(term["kind"]), tuple(term["points"]))
+            Term(term["feature"], Kind(term["kind"]), tuple(term["points"]), term["rare_levels"])
             for term in document["terms"]
         )
         interactions = (Interaction(*each) for each in document["interactions"])
@@ -183,34 +192,28 @@ def shared_inputs(bases: Sequence[Basis]) -> tuple[dict[str, Kind], list[list[in
     return kinds, [[places[name] for name in basis.kinds] for basis in bases]
 
 
-def fit_basis(train: DataFrame) -> Basis:
-    """Learn one basis from all labelled train rows."""
-    return fit_bases(train, [])[()]
+def fit_basis(train: DataFrame, effort: Effort = THOROUGH) -> Basis:
+    """Learn one basis from the rows of a training set."""
+    return fit_bases(train, [], effort)[()]
 
 
-def fit_bases(train: DataFrame, by: Sequence[str]) -> dict[tuple, Basis]:
+def fit_bases(train: DataFrame, by: Sequence[str], effort: Effort = THOROUGH) -> dict[tuple, Basis]:
     """Learn a basis for each group that will get a model. Features without values are left out."""
-    kinds = feature_kinds(train)
+    kinds = {**feature_kinds(train), "target": Kind.FLOAT}
     levelled = {name: kind for name, kind in kinds.items() if kind in _CATEGORICAL}
     scaled = {name: kind for name, kind in kinds.items() if name not in levelled}
-    knots = _points_each(len(scaled), MAX_KNOTS)
-    quantiles = _quantile_knots(train, by, {**scaled, "target": Kind.FLOAT}, knots)
-    levels = _own_levels(train, by, levelled)
-
-    points: dict[tuple, dict[str, tuple[float, ...]]] = defaultdict(dict)
-    for *group, name, values in quantiles.union(levels).where(F.size("points") > 0).collect():
-        points[tuple(group)][name] = tuple(sorted(set(values)))
-    return {
-        group: Basis(
-            tuple(Term(name, kind, found[name]) for name, kind in kinds.items() if name in found),
-            center=found["target"][len(found["target"]) // 2],
-        )
-        for group, found in points.items()
-    }
-
+    quantiles = _quantile_knots(train, by, scaled, effort.knots)
+    levels = _own_levels(train, by, levelled, effort.own_levels)
 
-def _points_each(features: int, most: int) -> int:
-    return min(most, max(MIN_POINTS, SHARED_SLOTS // max(features, 1) - 1))
+    terms: dict[tuple, dict[str, Term]] = defaultdict(dict)
+    for *group, name, points, rare in quantiles.union(levels).collect():
+        terms[tuple(group)][name] = Term(name, kinds[name], tuple(sorted(set(points))), rare)
+    bases = {}
+    for group, found in terms.items():
+        targets = found.pop("target").points
+        in_order = tuple(found[name] for name in kinds if name in found)
+        bases[group] = Basis(in_order, center=targets[len(targets) // 2])
+    return bases
 
 
 def _as_numbers(rows: DataFrame, by: Sequence[str], kinds: Mapping[str, Kind]) -> DataFrame:
@@ -221,19 +224,32 @@ def _as_numbers(rows: DataFrame, by: Sequence[str], kinds: Mapping[str, Kind]) -
 def _quantile_knots(
     train: DataFrame, by: Sequence[str], kinds: Mapping[str, Kind], knots: int
 ) -> DataFrame:
+    """Each knot is the median of its estimates from all partitions, which are random samples.
+
+    No sketches are merged, so the result does not depend on the order in which tasks finish.
+    """
     shares = ", ".join(f"{share}D" for share in np.linspace(0.01, 0.99, knots))
     finite = "if(abs({0}) < double('infinity'), {0}, null)"
     sketch = f"percentile_approx({finite}, array({shares}), {_SKETCH_ACCURACY})"
-    found = per_feature(
-        _as_numbers(train, by, kinds), by, list(kinds), {"points": for_each(sketch, kinds)}
+    parts = _as_numbers(train, by, kinds).withColumn("_part", F.spark_partition_id())
+    return (
+        per_feature(parts, [*by, "_part"], list(kinds), {"points": for_each(sketch, kinds)})
+        .select(*by, "feature", F.posexplode("points").alias("knot", "point"))
+        .groupBy(*by, "feature", "knot")
+        .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY point)").alias("point"))
+        .groupBy(*by, "feature")
+        .agg(F.collect_list("point"), F.lit(0))
     )
-    return found.select(*by, "feature", "points")
 
 
-def _own_levels(train: DataFrame, by: Sequence[str], kinds: Mapping[str, Kind]) -> DataFrame:
+def _own_levels(
+    train: DataFrame, by: Sequence[str], kinds: Mapping[str, Kind], limit: int
+) -> DataFrame:
     counts = value_counts(_as_numbers(train, by, kinds), by, list(kinds)).where(has_value())
     return (
-        most_frequent(counts, [*by, "feature"], ["real"], _points_each(len(kinds), MAX_OWN_LEVELS))
+        most_frequent(counts, [*by, "feature"], ["real"], limit)
         .groupBy(*by, "feature")
         .agg(F.collect_list("real").alias("points"))
+        .join(counts.groupBy(*by, "feature").count(), [*by, "feature"])
+        .select(*by, "feature", "points", F.col("count") - F.size("points"))
     )

@@ -9,14 +9,13 @@ from typing import Self
 from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.learners.model import Model
 from foldcast.learners.search import Range
 from foldcast.operators.encoding import TreePreparation
 from foldcast.session import in_parallel
-from foldcast.storage.scratch import materialize
 
 # The search ranges of the two families: A suits numeric data, B data with many categories.
 TREE_SPACES = {
@@ -35,9 +34,7 @@ TREE_SPACES = {
 }
 
 VECTOR = "_vector"
-
-# No leaf holds less than this share of the rows, which bounds a tree's size on any table.
-MIN_LEAF_SHARE = 1 / 4096
+_SUM = "_sum_of_trees"
 
 # MLlib takes no gaps. They go below all values instead, where a split can set them apart.
 _LARGEST = 1e300
@@ -46,7 +43,10 @@ _GAP = -2 * _LARGEST
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How trees are grown. ``border_count`` is the number of split points per feature."""
+    """How trees are grown. ``border_count`` is the number of split points per feature.
+
+    The first tree is the starting estimate; the learning rate applies to all that follow.
+    """
 
     learning_rate: float = 0.3
     max_depth: int = 5
@@ -60,13 +60,12 @@ class TreeSettings:
         return GBTRegressor(
             featuresCol=VECTOR,
             labelCol="target",
-            predictionCol="_stage",
+            predictionCol=_SUM,
             maxIter=trees,
             # MLlib's squared-error gradient is twice the residual.
             stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=MIN_LEAF_SHARE,
             featureSubsetStrategy=str(float(self.feature_fraction)),
             subsamplingRate=self.row_fraction,
             maxBins=self.border_count + 1,
@@ -87,22 +86,42 @@ def with_vectors(rows: DataFrame, preparation: TreePreparation) -> DataFrame:
 
 @dataclass(frozen=True)
 class Booster:
-    """Boosted trees, grown in ``stages`` that each fit what the earlier ones left over."""
+    """Boosted trees over rows with vectors and a ``target``."""
 
-    stages: Sequence[GBTRegressionModel]
+    model: GBTRegressionModel
 
     @classmethod
     def fit(cls, train: DataFrame, settings: TreeSettings, trees: int, seed: int) -> Self:
-        """Grow a fixed number of trees on rows with vectors and a ``target``."""
-        return cls([settings.estimator(trees, seed).fit(train)])
+        """Grow a fixed number of trees."""
+        return cls(settings.estimator(trees, seed).fit(train))
+
+    @classmethod
+    def fit_while_gaining(
+        cls,
+        rows: DataFrame,
+        held_out: Column,
+        settings: TreeSettings,
+        max_trees: int,
+        tolerance: float,
+        seed: int,
+    ) -> Self:
+        """Grow trees until one lowers the held-out error by less than the share ``tolerance``.
+
+        MLlib takes that share of 0.01 if the mean squared error is smaller than that.
+        """
+        estimator = settings.estimator(max_trees, seed).setParams(
+            validationIndicatorCol="_held_out", validationTol=tolerance
+        )
+        return cls(estimator.fit(rows.withColumn("_held_out", held_out)))
+
+    @property
+    def trees(self) -> int:
+        """The number of trees."""
+        return self.model.getNumTrees
 
     def predict(self, vectors: DataFrame, column: str) -> DataFrame:
-        """Add the sum of all stages to rows with vectors."""
-        vectors = vectors.withColumn(column, F.lit(0.0))
-        for stage in self.stages:
-            total = F.col(column) + F.col("_stage")
-            vectors = stage.transform(vectors).withColumn(column, total).drop("_stage")
-        return vectors
+        """Add the prediction to rows with vectors."""
+        return self.model.transform(vectors).withColumn(column, F.col(_SUM)).drop(_SUM)
 
 
 @dataclass(frozen=True)
@@ -132,36 +151,33 @@ def boost_until_stale(
 ) -> StoppedBooster:
     """Grow trees until ``patience`` of them in a row bring no lower validation error.
 
-    MLlib cannot be interrupted or resumed. So each stage grows just the trees that are needed in
-    any case, and if those improve, a further stage continues on the residuals. As always in MLlib,
-    the first tree of a stage takes a full step.
+    MLlib cannot be resumed, but a longer fit with the same seed starts with the same trees. So a
+    fit that ends too early is repeated at twice the length, and the last is cut back to its best
+    round. The validation rows decide only where; all fits together cost under twice the last.
     """
-    stages: list[GBTRegressionModel] = []
+    trees = patience + patience // 2 + 1
+    while True:
+        grown = Booster.fit(train, settings, min(trees, max_trees), seed).model
+        curve = _until_stale(grown.evaluateEachIteration(validation, "squared"), patience)
+        if len(curve) == min(_best_round(curve) + patience, max_trees):
+            return StoppedBooster(Booster(_first_trees(grown, _best_round(curve))), curve)
+        trees *= 2
+
+
+def _until_stale(errors: Sequence[float], patience: int) -> list[float]:
     curve: list[float] = []
-    while (needed := min(_best_round(curve) + patience, max_trees) - len(curve)) > 0:
-        if stages:
-            train, validation = (_residuals(rows, stages[-1]) for rows in (train, validation))
-        stages.append(settings.estimator(needed, seed + len(curve)).fit(train))
-        curve += stages[-1].evaluateEachIteration(validation, "squared")
-
-    kept, remaining = [], _best_round(curve)
-    for stage in stages:
-        if remaining > 0:
-            kept.append(_first_trees(stage, remaining))
-        remaining -= stage.getNumTrees
-    return StoppedBooster(Booster(kept), curve)
-
-
-def _residuals(rows: DataFrame, stage: GBTRegressionModel) -> DataFrame:
-    left_over = (F.col("target") - F.col("_stage")).alias("target")
-    return materialize(stage.transform(rows).select(VECTOR, left_over))
-
-
-def _first_trees(stage: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """A model of a stage's first trees. Only the JVM class has a constructor for that."""
-    if count >= stage.getNumTrees:
-        return stage
-    context, whole = SparkContext.getOrCreate(), stage._java_obj
+    for error in errors:
+        curve.append(error)
+        if len(curve) - _best_round(curve) >= patience:
+            break
+    return curve
+
+
+def _first_trees(model: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """A model of another's first trees. Only the JVM class has a constructor for that."""
+    if count >= model.getNumTrees:
+        return model
+    context, whole = SparkContext.getOrCreate(), model._java_obj
     classes = context._jvm.org.apache.spark.ml.regression
     trees = context._gateway.new_array(classes.DecisionTreeRegressionModel, count)
     weights = context._gateway.new_array(context._jvm.double, count)
@@ -170,7 +186,7 @@ def _first_trees(stage: GBTRegressionModel, count: int) -> GBTRegressionModel:
     shortened = GBTRegressionModel(
         classes.GBTRegressionModel(whole.uid(), trees, weights, whole.numFeatures())
     )
-    return shortened.setFeaturesCol(VECTOR).setPredictionCol("_stage")
+    return shortened.setFeaturesCol(VECTOR).setPredictionCol(_SUM)
 
 
 @dataclass(frozen=True)
@@ -192,20 +208,17 @@ class TreeModel(Model):
 
     def describe(self, spark: SparkSession, folder: str, name: str) -> dict:
         self.preparation.save(f"{folder}/{name}/preparation")
-        layout = [
-            {f"{name}/booster{number}/stage{place}": stage for place, stage in enumerate(stages, 1)}
-            for number, stages in enumerate((booster.stages for booster in self.boosters), 1)
-        ]
-        stages = [entry for booster in layout for entry in booster.items()]
-        in_parallel(spark, lambda entry: entry[1].save(f"{folder}/{entry[0]}"), stages)
-        return {"preparation": f"{name}/preparation", "boosters": list(map(list, layout))}
+        paths = [f"{name}/booster{number}" for number in range(1, len(self.boosters) + 1)]
+        saving = zip(self.boosters, paths)
+        in_parallel(spark, lambda each: each[0].model.save(f"{folder}/{each[1]}"), saving)
+        return {"preparation": f"{name}/preparation", "boosters": paths}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, document: dict) -> Self:
         """The model that :meth:`describe` stored in ``folder``."""
 
-        def booster(paths: list[str]) -> Booster:
-            return Booster([GBTRegressionModel.load(f"{folder}/{path}") for path in paths])
+        def booster(path: str) -> Booster:
+            return Booster(GBTRegressionModel.load(f"{folder}/{path}"))
 
         preparation = TreePreparation.load(spark, f"{folder}/{document['preparation']}")
         return cls(preparation, in_parallel(spark, booster, document["boosters"]))

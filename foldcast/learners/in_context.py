@@ -1,126 +1,120 @@
-"""Scoring with a regressor that is not fitted but reads labelled examples at prediction time.
+"""Scoring with a frozen attention model that reads all train rows as its context.
 
-Such a regressor takes only a limited context. A regression tree therefore cuts the feature space
-into regions, each region's train rows are dealt into contexts of bounded size, and every test row
-is sent to one context of its own region. Several independent deals are averaged.
+The model is never fitted. Every unit of a layer attends over the context with its key weights and
+so reads one weighted mean of the current residuals. A row attends over the units with their query
+weights, and adds what they read, times their gains, to its prediction. The context enters a layer
+only through those means, so a layer is one aggregation and the context may be of any size.
 """
 
-import math
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.functions.arrays import to_list_array, to_matrix
-from foldcast.learners.basis import Basis, fit_basis, model_inputs
+from foldcast.functions.arrays import to_matrix
+from foldcast.functions.schema import feature_names
+from foldcast.functions.wide import AS_DOUBLE, array_of, for_each
 from foldcast.learners.training_set import TrainingSet
-from foldcast.operators.joins import attach, repeat_rows
+from foldcast.operators.encoding import OrdinalEncoder
 from foldcast.storage.scratch import materialize
 
-# From context features, context targets and query features to the queries' predictions.
-InContextRegressor = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+MAX_UNITS = 100_000
 
-CONTEXT_ROWS = 1000
-QUERY_ROWS = 2000
-MAX_REGION_DEPTH = 12
+# Standardized features are held within this many deviations of their mean.
+_REACH = 3.0
 
-_CONTEXT = ["region", "deal", "context"]
 
+@dataclass(frozen=True)
+class Layer:
+    """One row of ``keys`` and ``queries`` per unit, its gain, and what it has read, if anything."""
 
-def gaussian_process(context: np.ndarray, targets: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """The posterior mean under a fixed prior of linear plus smooth functions with noise.
+    keys: np.ndarray
+    queries: np.ndarray
+    gains: np.ndarray
+    readings: np.ndarray | None = None
+
+    def correction(self, points: np.ndarray) -> np.ndarray:
+        """What the layer adds to the prediction of each standardized row."""
+        scores = points @ self.queries.T
+        attention = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return attention @ (self.gains * self.readings) / attention.sum(axis=1)
+
+
+def read_layers(units: DataFrame) -> list[Layer]:
+    """The layers in a table of ``layer``, ``key_weights``, ``query_weights`` and ``gain``."""
+    columns = ["layer", "key_weights", "query_weights", "gain"]
+    rows = sorted(units.select(columns).take(MAX_UNITS + 1))
+    if not 0 < len(rows) <= MAX_UNITS:
+        raise ValueError(f"An in-context model needs from 1 to {MAX_UNITS} units")
+    layers = ([unit[1:] for unit in own] for _, own in groupby(rows, lambda unit: unit.layer))
+    return [Layer(*map(np.array, zip(*own))) for own in layers]
+
+
+@dataclass(frozen=True)
+class _Reader:
+    """The context's feature means and deviations, its mean target, and the layers so far."""
+
+    means: np.ndarray
+    deviations: np.ndarray
+    start: float
+    layers: tuple[Layer, ...] = ()
+
+    def standardize(self, packed: pa.Array) -> np.ndarray:
+        points = (to_matrix(packed, len(self.means)) - self.means) / self.deviations
+        return np.nan_to_num(points).clip(-_REACH, _REACH)
+
+    def predict(self, points: np.ndarray) -> np.ndarray:
+        corrections = (layer.correction(points) for layer in self.layers)
+        return sum(corrections, np.full(len(points), self.start))
+
+
+def _first_reader(context: TrainingSet, width: int) -> _Reader:
+    values = context.rows.select(F.posexplode(F.array_append("inputs", F.col("target"))))
+    finite = values.where("abs(col) < double('infinity')").groupBy("pos")
+    means, deviations = np.zeros(width + 1), np.ones(width + 1)
+    for place, mean, deviation in finite.agg(F.avg("col"), F.stddev_pop("col")).collect():
+        means[place], deviations[place] = mean, deviation or 1
+    return _Reader(means[:-1], deviations[:-1], means[-1])
 
-    Pretrained in-context networks approximate this kind of inference; here it is done exactly.
-    """
 
-    def covariance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        products = left @ right.T / left.shape[1]
-        distances = (left**2).mean(1)[:, None] + (right**2).mean(1) - 2 * products
-        return products + np.exp(-0.5 * distances)
+def _read_context(context: TrainingSet, reader: _Reader, layer: Layer) -> _Reader:
+    def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros((2, len(layer.gains)))
+        for batch in batches:
+            points = reader.standardize(batch["inputs"])
+            attention = np.exp(points @ layer.keys.T)
+            residuals = batch["target"].to_numpy() - reader.predict(points)
+            sums += [residuals @ attention, attention.sum(axis=0)]
+        return sums
 
-    noisy = covariance(context, context) + 2 * np.eye(len(context))
-    mean = targets.mean()
-    return mean + covariance(queries, context) @ np.linalg.solve(noisy, targets - mean)
+    weighted, mass = context.add_up(["inputs", "target"], partial)
+    return replace(reader, layers=(*reader.layers, replace(layer, readings=weighted / mass)))
 
 
-def score_in_context(
-    training: TrainingSet,
-    rows: DataFrame,
-    regressor: InContextRegressor = gaussian_process,
-    context_rows: int = CONTEXT_ROWS,
-    deals: int = 2,
-    seed: int = 42,
-) -> DataFrame:
-    """The ``prediction`` for every ``row_id`` of ``rows``, and its mean ``context_rows``.
+def score_in_context(training: TrainingSet, rows: DataFrame, layers: Sequence[Layer]) -> DataFrame:
+    """The ``prediction`` for every ``row_id`` of ``rows``, and the ``context_rows`` behind it.
 
-    Contexts hold about ``context_rows`` rows at most and meet about ``QUERY_ROWS`` test rows at a
-    time, however many rows share a region.
+    The model takes the features in table order, standardized by the context, with categories as
+    their rank among its levels and gaps at the mean.
     """
-    basis = fit_basis(training.rows)
-    examples = materialize(_points(training.rows, basis, "target"))
-    depth = math.floor(math.log2(max(training.count / context_rows, 1)))
-    tree = DecisionTreeRegressor(
-        featuresCol="vector",
-        labelCol="target",
-        leafCol="region",
-        maxDepth=min(depth, MAX_REGION_DEPTH),
-        minInstancesPerNode=max(context_rows // 2, 1),
-        seed=seed,
-    ).fit(examples.withColumn("vector", array_to_vector("point")))
-
-    def placed(points: DataFrame) -> DataFrame:
-        located = tree.transform(points.withColumn("vector", array_to_vector("point")))
-        return located.select(*points.columns, F.col("region").cast("int"))
-
-    examples, queries = placed(examples), materialize(placed(_points(rows, basis)))
-    contexts = examples.groupBy("region").agg(F.ceil(F.count("*") / context_rows).alias("contexts"))
-    chunks = F.ceil(F.col("count") / F.col("contexts") / QUERY_ROWS)
-    plan = materialize(
-        contexts.join(queries.groupBy("region").count(), "region").withColumn("chunks", chunks)
-    )
-
-    def lot(purpose: str, count: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(f"{purpose}:{seed}"), "deal", "row_id"), F.col(count))
-
-    def dealt(points: DataFrame) -> DataFrame:
-        copies = repeat_rows(attach(points, plan, ["region"], "inner"), "deal", 1, deals)
-        return copies.withColumn("context", lot("context", "contexts"))
-
-    one_chunk = lot("chunk", "chunks").alias("chunk")
-    all_chunks = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)).alias("chunk")
-    asked = dealt(queries).select(*_CONTEXT, one_chunk, "row_id", "point")
-    example_id = F.col("row_id").alias("example_id")
-    known = dealt(examples).select(*_CONTEXT, all_chunks, example_id, "point", "target")
-    width = basis.compact_width
-
-    def answer(context: pa.Table, chunk: pa.Table) -> pa.Table:
-        predictions = np.full(len(chunk), basis.center)
-        if len(context) and len(chunk):
-            context = context.sort_by("example_id")
-            points = [to_matrix(side["point"], width).astype(float) for side in (context, chunk)]
-            predictions = regressor(points[0], context["target"].to_numpy(), points[1])
-        sizes = np.full(len(chunk), len(context))
-        columns = [chunk["row_id"], np.asarray(predictions, float), sizes]
-        return pa.table(columns, names=["row_id", "prediction", "context_rows"])
-
-    return (
-        known.groupBy(*_CONTEXT, "chunk")
-        .cogroup(asked.groupBy(*_CONTEXT, "chunk"))
-        .applyInArrow(answer, "row_id bigint, prediction double, context_rows bigint")
-        .groupBy("row_id")
-        .agg(F.avg("context_rows").alias("context_rows"), F.avg("prediction").alias("prediction"))
-    )
-
-
-def _points(rows: DataFrame, basis: Basis, *others: str) -> DataFrame:
-    """``row_id`` and the row as a gap-free ``point``, then any other columns."""
-
-    @F.arrow_udf("array<float>")
-    def point(packed: pa.Array) -> pa.Array:
-        return to_list_array(basis.compact(basis.locate(to_matrix(packed, len(basis.terms)))))
-
-    return rows.select("row_id", point(model_inputs(rows, basis.kinds)).alias("point"), *others)
+    features = feature_names(training.rows)
+    if any(layer.keys.shape[1:] != (len(features),) for layer in layers):
+        raise ValueError(f"The model does not take {len(features)} features")
+    encoder = OrdinalEncoder.fit(training.rows)
+    inputs = array_of(for_each(AS_DOUBLE, features), "double").alias("inputs")
+    packed = materialize(encoder.transform(training.rows).select(inputs, "target"))
+    context = replace(training, rows=packed)
+    reader = _first_reader(context, len(features))
+    for layer in layers:
+        reader = _read_context(context, reader, layer)
+
+    @F.arrow_udf("double")
+    def prediction(values: pa.Array) -> pa.Array:
+        return pa.array(reader.predict(reader.standardize(values)))
+
+    size = F.lit(training.count).cast("bigint").alias("context_rows")
+    return encoder.transform(rows).select("row_id", size, prediction(inputs).alias("prediction"))

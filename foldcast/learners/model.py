@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
@@ -10,7 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.functions.arrays import to_list_array, to_matrix
+from foldcast.functions.schema import quote
+from foldcast.functions.wide import array_of
 from foldcast.learners.basis import Basis, model_inputs, shared_inputs
+from foldcast.operators.joins import attach_each
+from foldcast.operators.sizes import Sized
 from foldcast.storage import files
 
 
@@ -47,8 +52,81 @@ class BasisModel(Model):
         return predict_each(rows, [self], column).withColumn(column, F.col(column)[0])
 
 
+@dataclass(frozen=True, eq=False)
+class LevelEffects:
+    """For every ``level`` of some ``features``, an array of its ``effects`` in several models.
+
+    Those models store the table once, under its ``name``.
+    """
+
+    name: str
+    features: tuple[str, ...]
+    levels: Sized
+
+    @staticmethod
+    def keys(rows: DataFrame, features: Sequence[str]) -> Column:
+        """An array of each feature's ``level``, with null for a gap or an absent column."""
+        hashed = (
+            f"nvl2({quote(name)}, xxhash64({place}, string({quote(name)})), null)"
+            if name in rows.columns
+            else "null"
+            for place, name in enumerate(features)
+        )
+        return array_of(hashed, "bigint")
+
+    def add(self, rows: DataFrame, column: str, members: Column) -> DataFrame:
+        """Add a row's effects to an array of predictions by the models numbered in ``members``."""
+        keys = self.keys(rows, self.features)
+        names = {f"_level{place}": f"_effects{place}" for place in range(len(self.features))}
+        tables = [
+            (Sized(self.levels.table.toDF(level, effects), self.levels.size), [level])
+            for level, effects in names.items()
+        ]
+
+        def adjusted(prediction: Column, member: Column) -> Column:
+            effects = (F.coalesce(F.get(name, member), F.lit(0.0)) for name in names.values())
+            return sum(effects, prediction)
+
+        keyed = rows.withColumns({level: keys[place] for place, level in enumerate(names)})
+        total = F.zip_with(column, members, adjusted)
+        return attach_each(keyed, tables).withColumn(column, total).drop(*names, *names.values())
+
+
+@dataclass(frozen=True)
+class LevelledModel(Model):
+    """A small model plus its own column, ``member``, of the level effects of its family."""
+
+    kind = "levelled"
+
+    base: BasisModel
+    effects: LevelEffects
+    member: int
+
+    def predict(self, rows: DataFrame, column: str = "prediction") -> DataFrame:
+        return predict_each(rows, [self], column).withColumn(column, F.col(column)[0])
+
+    def describe(self, spark: SparkSession, folder: str, name: str) -> dict:
+        if not files.exists(spark, path := f"{folder}/{self.effects.name}"):
+            self.effects.levels.table.write.parquet(path)
+        return {
+            "base": {"kind": self.base.kind, **self.base.describe(spark, folder, name)},
+            "member": self.member,
+            "effects": self.effects.name,
+            "features": self.effects.features,
+            "size": self.effects.levels.size,
+        }
+
+
+def _shared_effects(models: Sequence[Model]) -> LevelEffects | None:
+    names = {model.effects.name if isinstance(model, LevelledModel) else None for model in models}
+    return models[0].effects if len(names) == 1 and None not in names else None
+
+
 def predict_each(rows: DataFrame, models: Sequence[Model], column: str) -> DataFrame:
     """Add an array with every model's prediction. Small models share one trip to Python."""
+    if effects := _shared_effects(models):
+        rows = predict_each(rows, [model.base for model in models], column)
+        return effects.add(rows, column, F.lit([model.member for model in models]))
     if not all(isinstance(model, BasisModel) for model in models):
         names = [f"_{column}_{place}" for place in range(len(models))]
         for model, name in zip(models, names):
@@ -70,12 +148,17 @@ def predict_each(rows: DataFrame, models: Sequence[Model], column: str) -> DataF
 
 
 def predict_chosen(
-    rows: DataFrame, models: Sequence[BasisModel], choice: Column, column: str
+    rows: DataFrame, models: Sequence[Model], choice: Column, column: str
 ) -> DataFrame:
-    """Add the prediction of one model per row: the one at the 0-based place ``choice``.
+    """Add the prediction of one small model per row: the one at the 0-based place ``choice``.
 
-    The models must share their basis.
+    The models must share their terms.
     """
+    if effects := _shared_effects(models):
+        rows = predict_chosen(rows, [model.base for model in models], choice, column)
+        member = F.lit([model.member for model in models])[choice]
+        rows = effects.add(rows.withColumn(column, F.array(column)), column, F.array(member))
+        return rows.withColumn(column, F.col(column)[0])
     basis = models[0].basis
 
     @F.arrow_udf("double")

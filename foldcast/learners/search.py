@@ -1,11 +1,15 @@
 """Search ranges, repeatable draws from them, and how much effort a search may spend."""
 
 import math
+import os
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 
+TRIALS_VARIABLE = "FOLDCAST_TRIALS"
+
 
 @dataclass(frozen=True)
 class Range:
@@ -54,32 +58,44 @@ def mean_and_deviation(scores: Sequence[float | None]) -> tuple[float | None, fl
 
 @dataclass(frozen=True)
 class Effort:
-    """How long each family searches and trains."""
+    """How long each family searches and trains, and how fine its models are.
+
+    While trees are tuned, a fit ends once a tree gains less than ``tree_tolerance`` of the
+    validation error; ``tree_patience`` is for fits that wait out a run of trees without any gain.
+    The other families give a numeric feature a curve with ``knots``, and fit the ``own_levels``
+    most frequent levels of a category together with those curves; the remaining levels get their
+    effects afterwards. Pairs of features may add up to ``interaction_slots`` coefficients.
+    """
 
     tree_trials: int = 100
     tree_folds: int = 10
     max_trees: int = 1000
+    tree_tolerance: float = 0.01
     tree_patience: int = 100
     bag_trials: int = 30
     kfold_trials: int = 20
     network_trials: int = 20
     max_epochs: int = 150
     epoch_patience: int = 30
+    batch_size: int = 256
+    knots: int = 12
+    own_levels: int = 32
+    interaction_slots: int = 100
 
+    def with_trials(self, trials: int) -> Self:
+        """The same with so many trials in the two costly searches, for trees and for networks."""
+        return replace(self, tree_trials=trials, network_trials=trials)
 
-# The full search. Its 2,000 boosting fits of up to 1,000 trees are by far the costliest part.
+
+# The full search. Its 2,000 boosting fits are by far the costliest part.
 THOROUGH = Effort()
 
-# Full searches for the other families, and boosting at about a five-hundredth of that budget.
-STANDARD = Effort(tree_trials=6, tree_folds=3, max_trees=100, tree_patience=20)
-
-# A first look at a dataset: every step runs on all rows, but the costly searches are short.
-QUICK = Effort(
-    tree_trials=2,
-    tree_folds=3,
-    max_trees=12,
-    bag_trials=3,
-    network_trials=3,
-    max_epochs=8,
-    epoch_patience=3,
-)
+# These differ from it only in how many settings they try.
+STANDARD = THOROUGH.with_trials(10)
+QUICK = THOROUGH.with_trials(2)
+
+
+def default_effort() -> Effort:
+    """The full search, with as many trials as the variable ``FOLDCAST_TRIALS`` says, if set."""
+    trials = os.environ.get(TRIALS_VARIABLE)
+    return THOROUGH.with_trials(int(trials)) if trials else THOROUGH

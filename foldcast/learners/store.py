@@ -13,13 +13,16 @@ from foldcast.learners.additive import AdditiveModel
 from foldcast.learners.attention import AttentionModel
 from foldcast.learners.boosting import TreeModel
 from foldcast.learners.ensembles import FoldEnsemble, MeanEnsemble, Scaler, WeightedEnsemble
-from foldcast.learners.model import Model
+from foldcast.learners.model import LevelEffects, LevelledModel, Model
+from foldcast.operators.sizes import Sized
 from foldcast.sources.positional import natural_order
 from foldcast.storage import editions, files
 
 MODEL_FILE = "model.json"
 SCORES_FILE = "metrics.json"
 
+_LEVEL_EFFECTS = "level bigint, effects array<float>"
+
 
 def save_model(spark: SparkSession, model: Model, output: str, scores: dict | None = None) -> str:
     """Store a model, and any scores beside it, as the new edition of ``output``."""
@@ -75,8 +78,18 @@ def _members(spark: SparkSession, folder: str, names: list[str]) -> MeanEnsemble
 
 
 def _read(spark: SparkSession, path: str) -> Model:
-    folder, document = posixpath.dirname(path) or ".", files.read_json(spark, path)
+    return _described(spark, path, files.read_json(spark, path))
+
+
+def _described(spark: SparkSession, path: str, document: dict) -> Model:
+    folder = posixpath.dirname(path) or "."
     match document.get("kind"):
+        case LevelledModel.kind:
+            name, reader = document["effects"], spark.read.schema(_LEVEL_EFFECTS)
+            levels = Sized(reader.parquet(f"{folder}/{name}"), document["size"])
+            effects = LevelEffects(name, tuple(document["features"]), levels)
+            base = _described(spark, path, document["base"])
+            return LevelledModel(base, effects, document["member"])
         case AdditiveModel.kind:
             return AdditiveModel.from_json(document)
         case AttentionModel.kind:

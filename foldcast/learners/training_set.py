@@ -16,7 +16,7 @@ from foldcast.operators.bootstrap import BLOCK_ROWS
 from foldcast.operators.sampling import RandomOrder
 from foldcast.storage.scratch import materialize
 
-# A partition is worth a task from the first size on, and is split beyond the second.
+# A table of n times the first size gets about √n partitions, but none larger than the second size.
 MIN_PARTITION_CELLS = 200_000
 MAX_PARTITION_CELLS = 32_000_000
 
@@ -34,9 +34,9 @@ _SUMS = "model int, slot int, sums binary"
 class TrainingSet:
     """``count`` checkpointed rows with a finite ``target``, numbered at random by ``row_index``.
 
-    The order follows from the seed and the ids alone, so training gives the same models however
-    the input was stored. It also makes every partition a random sample, and random splits of
-    exact size a matter of arithmetic on ``row_index``.
+    Order and partitions follow from the seed and the rows alone, so training gives the same models
+    however the input was stored and whatever cluster runs it. The order also makes every partition
+    a random sample, and random splits of exact size a matter of arithmetic on ``row_index``.
     """
 
     rows: DataFrame
@@ -50,9 +50,9 @@ class TrainingSet:
         if not order.count:
             raise ValueError("There are no train rows with a target")
         cells = order.count * len(labelled.columns)
-        cores = labelled.sparkSession.sparkContext.defaultParallelism
-        wanted = max(min(cores, cells / MIN_PARTITION_CELLS), cells / MAX_PARTITION_CELLS)
-        partitions = math.ceil(min(wanted, order.count / BLOCK_ROWS))
+        wanted = max(math.sqrt(cells / MIN_PARTITION_CELLS), cells / MAX_PARTITION_CELLS)
+        # A power of two cuts the random order at the same places under any histogram of it.
+        partitions = 1 << (math.ceil(min(wanted, order.count / BLOCK_ROWS)) - 1).bit_length()
         return cls(materialize(order.arrange(partitions)), order.count, partitions)
 
     @property
@@ -71,10 +71,13 @@ class TrainingSet:
         owner = F.floor(F.col("row_index") / self.count * self.partitions).cast("int")
         return rows.repartitionById(self.partitions, owner).sortWithinPartitions("row_index")
 
-    def partitions_each(self, jobs: int) -> int:
-        """How many partitions to give each of several jobs that pass over the rows at once."""
+    def coarser(self, factor: int) -> Self:
+        """The same rows in up to ``factor`` times fewer partitions, for fits side by side."""
         fewest = math.ceil(self.count * len(self.rows.columns) / MAX_PARTITION_CELLS)
-        return min(self.partitions, max(fewest, math.ceil(2 * self.partitions / jobs)))
+        fewer = replace(self, partitions=max(fewest, math.ceil(self.partitions / factor)))
+        if fewer.partitions >= self.partitions:
+            return self
+        return replace(fewer, rows=materialize(fewer.restore_order(self.rows)))
 
     def dealt(self, folds: int) -> Self:
         """The same rows with a ``cv_fold`` each; the first ``count mod folds`` get one more."""

@@ -53,9 +53,9 @@ class RandomOrder:
     histogram: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, seed: int) -> Self:
-        """Take the histogram. Its length follows the shuffle partitions, not the rows."""
-        bits = _bucket_bits(rows)
+    def of(cls, rows: DataFrame, seed: int, bits: int | None = None) -> Self:
+        """Take the histogram. By default its length follows the shuffle partitions."""
+        bits = bits or _bucket_bits(rows)
         buckets, counts = rows.groupBy(_bucket(seed, bits)).count().toArrow().columns
         histogram = np.zeros(2**bits, np.int64)
         histogram[buckets.to_numpy()] = counts.to_numpy()
@@ -68,6 +68,8 @@ class RandomOrder:
 
     def arrange(self, partitions: int) -> DataFrame:
         """Shuffle the rows into this order, once, and number them from 0 as ``row_index``."""
+        if partitions > len(self.histogram):
+            return self.of(self.rows, self.seed, partitions.bit_length()).arrange(partitions)
         owners = np.arange(len(self.histogram)) * partitions >> self.bits
         sizes = np.bincount(owners, self.histogram, partitions).astype(np.int64).tolist()
         owner = F.shiftright(_bucket(self.seed, self.bits) * partitions, self.bits).cast("int")

@@ -17,6 +17,7 @@ BRIEF = Effort(
     kfold_trials=3,
     network_trials=3,
     max_epochs=8,
+    batch_size=64,
 )
 
 
@@ -49,4 +50,7 @@ def write_rentals(folder: Path, count: int = 3000) -> str:
     targets = {"row_id": row_id, "dataset": ["rentals"] * count, "fold": fold, "split": split}
     pq.write_table(pa.table(features), folder / "rentals_features.parquet")
     pq.write_table(pa.table({**targets, "target": target}), folder / "fold_targets.parquet")
+    weights = draw.normal(0, 0.5, (600, len(features) - 3)).tolist()
+    units = {"layer": np.arange(600) // 50, "key_weights": weights, "query_weights": weights}
+    pq.write_table(pa.table({**units, "gain": [1.3] * 600}), folder / "context_model.parquet")
     return str(folder)

@@ -33,7 +33,7 @@ def command(spark, capsys):
 
 
 def test_from_fold_folders_to_a_scored_export(command, flats, tmp_path):
-    fold = newest_edition(flats / "2")
+    fold = flats / "2"
     command("run", flats, tmp_path, "--fold", 2, *BRIEF)
     trained = json.loads(command("train-ensemble", flats, tmp_path, "--fold", 2, *BRIEF))
     assert len(list((tmp_path / "tree").glob("edition=*"))) == 1
@@ -52,7 +52,7 @@ def test_from_fold_folders_to_a_scored_export(command, flats, tmp_path):
 
 def test_one_pair_of_files_trains_and_evaluates_trees(command, flats, tmp_path):
     train, test = (
-        [newest_edition(flats / "1") / f"{side}_{split}.parquet" for side in "Xy"]
+        [flats / "1" / f"{side}_{split}.parquet" for side in "Xy"]
         for split in ("train", "test")
     )
     assert json.loads(command("train-trees-on-files", *train, tmp_path, *BRIEF))["r2"] > 0.7
@@ -75,14 +75,15 @@ def test_single_families_report_their_score(command, flats, tmp_path, arguments)
     assert "r2" in command(arguments[0], flats, tmp_path, *arguments[1:])
 
 
-def test_fold_models_are_trained_and_scored(command, flats, tmp_path):
+def test_fold_models_are_trained_and_scored(command, flats, rentals_dir, tmp_path):
     report = json.loads(command("train-per-fold", flats, tmp_path))
     command("score-per-fold", flats, tmp_path / "per_fold", tmp_path)
     side_file = newest_edition(tmp_path / "r2") / "r2.txt"
     assert side_file.read_text() == f"{report['pooled_r2']:.6f}\n"
     averaged = command("average-models", tmp_path / "per_fold", tmp_path / "mean")
     assert json.loads(averaged)["members"] == ["fold1", "fold2"]
-    assert "context_rows" in command("score-in-context", flats, tmp_path, "--fold", 1)
+    model = f"{rentals_dir}/context_model.parquet"
+    assert "context_rows" in command("score-in-context", flats, model, tmp_path, "--fold", 1)
 
 
 def test_folds_are_cleaned_listed_checked_and_ingested(command, flats, tmp_path):
@@ -99,6 +100,13 @@ def test_an_unknown_dataset_or_fold_ends_with_an_error(spark, flats, tmp_path, c
     assert "No dataset castles" in caplog.text and "no fold 9" in caplog.text
 
 
+def test_training_opens_no_test_file_and_needs_every_train_file(command, flats, tmp_path):
+    own = shutil.copytree(flats, tmp_path / "flats", ignore=shutil.ignore_patterns("*_test.*"))
+    assert "r2" in command("train-bagged", own, tmp_path, "--replicates", 1)
+    shutil.copytree(own / "1", own / "3", ignore=shutil.ignore_patterns("y_train.*"))
+    assert main(["train-bagged", str(own), str(tmp_path)]) == 1
+
+
 def test_ready_made_queries_are_run_by_name(spark, command, awkward, tmp_path):
     assert "weight" in command("query", "logged_r2_weights", awkward, tmp_path / "weights")
     stored = spark.read.parquet(str(newest_edition(tmp_path / "weights")))

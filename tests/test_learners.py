@@ -4,17 +4,25 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from foldcast.functions.metrics import mse
 from foldcast.learners import additive, training_set
 from foldcast.learners.basis import fit_basis, model_inputs
-from foldcast.learners.boosting import TreeModel, TreeSettings, boost_until_stale, with_vectors
+from foldcast.learners.boosting import (
+    VECTOR,
+    Booster,
+    TreeModel,
+    TreeSettings,
+    boost_until_stale,
+    with_vectors,
+)
 from foldcast.learners.external import predict_in_python
-from foldcast.learners.in_context import score_in_context
-from foldcast.learners.interactions import with_interactions
+from foldcast.learners.in_context import Layer, score_in_context
+from foldcast.learners.interactions import moments_with_interactions
 from foldcast.learners.network import Network
-from foldcast.learners.search import Range, draw_settings, first_best
+from foldcast.learners.search import Effort, Range, draw_settings, first_best
 from foldcast.learners.store import load_model, save_model
 from foldcast.learners.training_set import TrainingSet
 from foldcast.operators.bootstrap import plan_samples
@@ -98,11 +106,12 @@ def test_only_real_interactions_are_learned(spark, tmp_path, joint_effect, pairs
     target = F.expr(f"temp + {joint_effect} + noise / 10")
     labelled = rows.withColumn("target", target).drop("noise")
     learning = TrainingSet.of(labelled.where("row_id < 3000"))
-    basis = with_interactions(learning, fit_basis(learning.rows))
+    plain = [(fit_basis(learning.rows), additive.all_rows)]
+    (moments,) = moments_with_interactions(learning, plain)
+    basis = moments.basis
     features = list(basis.kinds)
     assert [{features[term], features[other]} for term, other, _ in basis.interactions] == pairs
 
-    (moments,) = additive.gather_moments(learning, [(basis, additive.all_rows)])
     saved = load_model(spark, save_model(spark, moments.solve(), str(tmp_path)))
     scored = saved.predict(labelled.where("row_id >= 3000"))
     assert saved.basis == basis and r2_of(*zip(*tuples(scored, "target", "prediction"))) > 0.97
@@ -175,27 +184,59 @@ def test_boosting_stops_after_its_patience_and_keeps_the_best(spark, training, t
     assert len(stopped.curve) == min(stopped.best_round + 3, max_trees)
     for length in range(1, len(stopped.curve)):
         assert length - 1 - np.argmin(stopped.curve[:length]) < 3
-    assert sum(stage.getNumTrees for stage in stopped.booster.stages) == stopped.best_round
-    assert (len(stopped.booster.stages) > 1) == (max_trees > 2)
+    assert stopped.booster.trees == stopped.best_round
     saved = save_model(spark, TreeModel(preparation, [stopped.booster]), str(tmp_path))
     error = load_model(spark, saved).predict(validation).agg(mse("prediction")).first()[0]
     assert error == pytest.approx(min(stopped.curve))
 
 
-def test_contexts_and_chunks_stay_small_when_all_rows_are_alike(spark):
-    def rows(first, count):
-        ids = spark.range(first, first + count).withColumnRenamed("id", "row_id")
-        return ids.withColumn("size", F.lit(1.0))
+def test_patience_decides_only_where_boosting_stops(training):
+    pool, validation = training.hold_out()
+    preparation = TreePreparation.fit(pool.rows)
+    vectors = [with_vectors(rows, preparation) for rows in (pool.rows, validation)]
+    settings = TreeSettings(learning_rate=0.01, max_depth=1, row_fraction=0.7)
+    hasty, patient = (boost_until_stale(*vectors, settings, 9, wait, seed=1) for wait in (2, 100))
+    assert len(hasty.curve) == 9 and hasty.curve == pytest.approx(patient.curve, rel=1e-12)
+    assert hasty.booster.model.treeWeights[1:] == [0.005] * 8
 
-    def report_sizes(context, targets, queries):
-        return np.full(len(queries), float(len(queries)))
 
-    alike = TrainingSet.of(rows(0, 600).withColumn("target", F.lit(2.0)))
-    scored = score_in_context(alike, rows(1000, 15_000), report_sizes, context_rows=200, deals=1)
-    ((count, context, chunk),) = tuples(
-        scored.agg(F.count("*"), F.max("context_rows"), F.max("prediction"))
+def test_the_smallest_leaf_is_as_configured_on_a_large_table(spark):
+    rows = spark.range(500_000, numPartitions=4).select(
+        array_to_vector(F.expr("array(id % 25, id div 25 % 25, id div 625 % 25)")).alias(VECTOR),
+        F.expr("double(id % 15625 = 0)").alias("target"),
     )
-    assert count == 15_000 and context < 260 and chunk < 2000
+
+    def highest_prediction(min_leaf_rows):
+        settings = TreeSettings(max_depth=3, min_leaf_rows=min_leaf_rows)
+        return Booster.fit(rows, settings, 1, seed=1).predict(rows.limit(1), "y").first().y
+
+    assert highest_prediction(10) == 1 > highest_prediction(100)
+
+
+def test_knots_do_not_depend_on_the_width_of_the_table(spark):
+    features = [f"double(xxhash64({place}, id)) AS x{place}" for place in range(90)]
+    rows = spark.range(300).selectExpr("id AS row_id", "1D AS target", *features)
+    assert {len(term.points) for term in fit_basis(rows, Effort(knots=14)).terms} == {14}
+
+
+def test_attention_over_a_scattered_context_equals_the_direct_computation(table):
+    draw = np.random.default_rng(0)
+    points, targets = draw.uniform(size=(60, 2)), draw.normal(size=50)
+    layers = [Layer(*draw.normal(size=(2, 4, 2)), draw.uniform(size=4)) for _ in range(3)]
+    known = [(at, *points[at].tolist(), float(targets[at])) for at in range(50)]
+    context = TrainingSet.of(table("row_id bigint, a double, b double, target double", known))
+    scattered = replace(context, rows=context.rows.repartition(5), partitions=5)
+    rows = table("row_id bigint, a double, b double", [*zip(range(60), *points.T.tolist())])
+
+    scaled = (points - points[:50].mean(axis=0)) / points[:50].std(axis=0)
+    expected = np.full(60, targets.mean())
+    for layer in layers:
+        keys, queries = np.exp(scaled[:50] @ layer.keys.T), np.exp(scaled @ layer.queries.T)
+        attention = (queries / queries.sum(1, keepdims=True) * layer.gains) @ (keys / keys.sum(0)).T
+        expected += attention @ (targets - expected[:50])
+    scored = frame(score_in_context(scattered, rows, layers), "row_id")
+    np.testing.assert_allclose(scored["prediction"], expected)
+    assert {*scored["context_rows"]} == {50}
 
 
 def test_any_python_model_is_scored_in_chunks_of_its_own_columns(table, caplog):

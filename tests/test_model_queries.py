@@ -3,8 +3,14 @@
 import numpy as np
 import pytest
 
+from foldcast.learners.search import TRIALS_VARIABLE
 from foldcast.plans import scoring, streams, training
-from tests.support import frame, prune_by_definition, query, r2_of
+from tests.support import frame, logged, prune_by_definition, query, r2_of
+
+
+@pytest.fixture(autouse=True)
+def two_trials(monkeypatch):
+    monkeypatch.setenv(TRIALS_VARIABLE, "2")
 
 
 def known_rows(data_dir, dataset, split, condition="true"):
@@ -67,8 +73,11 @@ def test_tree_selection(spark, samples, job, dataset):
     ("job", "dataset"),
     [(training.tune_tree_family_a, "conductor"), (training.tune_tree_family_b, "bike")],
 )
-def test_tree_tuning(spark, samples, job, dataset):
-    folds, count = frame(job(spark, samples), "cv_fold"), len(labelled_rows(samples, dataset))
+def test_tree_tuning(spark, samples, tmp_path, job, dataset):
+    folds = frame(job(spark, samples, output=str(tmp_path)), "cv_fold")
+    count = len(labelled_rows(samples, dataset))
+    (grown,) = (trees for tag, trees in logged(spark, tmp_path).items() if tag.endswith("_trees"))
+    assert len(grown) == 2 and 10 < max(grown) < 10 * 1000
     assert [*folds["validation_rows"]] == [count // 10 + (fold < count % 10) for fold in range(10)]
     assert folds["cv_r2"][0] == pytest.approx(folds["r2"].mean()) and folds["cv_r2"][0] > 0.7
 

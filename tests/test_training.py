@@ -6,18 +6,23 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from foldcast.functions.folds import is_test
-from foldcast.jobs import bagging, ensemble, kfold, per_fold, regressor, trees
+from foldcast.jobs import bagging, clean_fold, ensemble, kfold, per_fold, regressor, trees
 from foldcast.jobs.run import metric_log
-from foldcast.learners.boosting import TreeSettings, boost_until_stale
+from foldcast.learners import additive, training_set
+from foldcast.learners.boosting import Booster, TreeSettings
+from foldcast.learners.model import predict_each
 from foldcast.learners.store import load_model
 from foldcast.operators import logs
 from foldcast.operators.cleaning import NoFeaturesLeft
 from foldcast.session import PARALLEL_JOBS_SETTING
-from tests.rentals import BRIEF
+from foldcast.sources.catalog import open_dataset
+from foldcast.sources.dataset import Dataset
+from tests.rentals import BRIEF, write_rentals
 from tests.support import frame, logged, newest_edition, r2_of, read_csv_pieces, tuples
 
 
@@ -26,6 +31,47 @@ def held_out_r2(dataset, model_path):
     return r2_of(*zip(*tuples(scored, "target", "prediction")))
 
 
+@pytest.fixture(scope="module")
+def makes(spark):
+    """A target that follows from a category of 400 levels, and from two numbers together."""
+    rows = spark.range(8000).selectExpr(
+        "id AS row_id",
+        "'1' AS fold",
+        "if(id < 7000, 'train', 'test') AS split",
+        "string(pmod(hash(id), 400)) AS make",
+        "string(id) AS serial",
+        "xxhash64(1, id) / pow(2, 63) AS a",
+        "xxhash64(2, id) / pow(2, 63) AS b",
+    )
+    target = "xxhash64(make) / pow(2, 63) + a * b AS target"
+    return Dataset("makes", rows, rows.selectExpr("row_id", target))
+
+
+def test_every_level_of_a_large_category_is_learned(makes, tmp_path, at_either_size):
+    assert regressor.fit_predict(makes, str(tmp_path)).first().test_r2 > 0.9
+
+
+def test_saved_families_keep_the_effects_of_all_levels(makes, tmp_path):
+    bagged = bagging.train_bagged(makes, str(tmp_path), replicates=3, fraction=2).family
+    folded = kfold.train_kfold(makes, str(tmp_path), folds=4, effort=BRIEF).family
+    for family in (bagged, folded):
+        assert family.r2 > 0.9 and held_out_r2(makes, family.path) > 0.9
+        assert len(list(Path(family.path).glob("levels-*"))) == 1
+
+
+def test_targets_out_of_bag_have_no_influence_on_a_replicate(makes, tmp_path):
+    def predictions(dataset):
+        trained = bagging.train_bagged(dataset, str(tmp_path), replicates=1)
+        each = predict_each(makes.test, list(trained.model.members.values()), "each")
+        return trained, [values[0] for _, values in tuples(each, "row_id", "each")]
+
+    plain = replace(makes, targets=makes.features.selectExpr("row_id", "a + make % 3 AS target"))
+    trained, before = predictions(plain)
+    target = "if(draws = 0, target + 50 * a * b + make % 7, target) AS target"
+    changed = trained.out_of_bag().join(makes.features, "row_id").selectExpr("row_id", target)
+    assert predictions(replace(makes, targets=changed))[1] == pytest.approx(before, abs=1e-5)
+
+
 def test_bagging_saves_every_replicate_and_logs_its_curve(spark, rentals, tmp_path):
     trained = bagging.train_bagged(rentals, str(tmp_path), replicates=4, fraction=0.7)
     rows = frame(trained.out_of_bag(), "row_id")
@@ -87,11 +133,11 @@ def test_a_stopped_tree_search_repeats_no_finished_fit(rentals, tmp_path, monkey
         fits.append(arguments)
         if len(fits) == BRIEF.tree_trials * BRIEF.tree_folds:
             raise InterruptedError
-        return boost_until_stale(*arguments)
+        return fit(*arguments)
 
-    unbroken, fits = tune("unbroken"), []
+    unbroken, fits, fit = tune("unbroken"), [], Booster.fit_while_gaining
     configure(PARALLEL_JOBS_SETTING, 1)
-    monkeypatch.setattr(trees, "boost_until_stale", stop_at_the_last)
+    monkeypatch.setattr(Booster, "fit_while_gaining", stop_at_the_last)
     with pytest.raises(InterruptedError):
         tune("stopped")
     assert tune("stopped") == unbroken
@@ -142,6 +188,42 @@ def test_a_broken_fold_is_skipped_and_affects_no_other(spark, rentals, tmp_path,
     assert sum(residuals) == sum(each.test_rows for each in report.folds[::2])
 
 
+def test_a_fold_whose_fit_fails_is_skipped(rentals, tmp_path, monkeypatch):
+    def solve_unless_small(moments, **penalties):
+        if moments.products[0, 0] < 100:
+            raise np.linalg.LinAlgError
+        return solve(moments, **penalties)
+
+    solve = additive.Moments.solve
+    monkeypatch.setattr(additive.Moments, "solve", solve_unless_small)
+    uneven = rentals.only((F.col("fold") != "1") | (F.col("row_id") < 1000))
+    report = per_fold.train_per_fold(uneven, str(tmp_path))
+    assert [each.status for each in report.folds] == ["failed", "ok", "ok"] and report.mean_r2 > 0.9
+
+
+def test_clean_models_never_see_a_test_record(spark, rentals, tmp_path):
+    few = rentals.only(F.col("row_id") < 9000)
+    once = few.labelled(few.features).withColumn("split", F.lit("train"))
+    twice = once.union(once.withColumn("row_id", F.col("row_id") + 10**6))
+    repeated = Dataset("flats", twice.drop("target"), twice.select("row_id", "target"))
+    rows = frame(clean_fold.train_on_clean_fold(repeated, str(tmp_path), effort=BRIEF), "row_id")
+
+    clean, records = rows[rows["basis"] == "clean"], frame(once, "row_id")
+    np.testing.assert_array_equal(clean[["row_id", "target"]], records[["row_id", "target"]])
+    tested = -(-len(records) * 1378 // 13776)
+    sizes = rows.groupby(["basis", "role"]).size()
+    assert sizes["clean", "test"] == tested and sizes["stacked"].sum() == 2 * len(records)
+    assert sizes["clean", "held_out"] == -(-(len(records) - tested) // 10)
+    learned = spark.read.parquet(str(tmp_path / "flats" / "11" / "y_train.parquet"))
+    assert [row[0] for row in tuples(learned)] == sorted(clean[clean["role"] != "test"]["target"])
+    assert logged(spark, tmp_path / "clean")["Data/rows"] == [len(records) - tested]
+    for (_, role), own in rows.groupby(["basis", "role"]):
+        if role == "pool":
+            assert own[["prediction", "r2"]].isna().all(axis=None)
+        else:
+            np.testing.assert_allclose(own["r2"], r2_of(own["target"], own["prediction"]))
+
+
 def test_without_a_sound_fold_there_are_no_scores(rentals, tmp_path):
     report = per_fold.train_per_fold(rentals.only(is_test()), str(tmp_path))
     assert {each.status for each in report.folds} == {"failed"}
@@ -205,3 +287,26 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(spark, rentals, tmp
         "kfold": 10,
         "tree": 3,
     }
+
+
+def test_a_run_resumed_on_another_cluster_ends_alike(spark, tmp_path, monkeypatch, configure):
+    def run(folder):
+        return tuples(ensemble.train_score_export(flats, str(tmp_path / folder), effort=BRIEF))
+
+    def stop(*arguments, **options):
+        raise InterruptedError
+
+    monkeypatch.setattr(training_set, "MIN_PARTITION_CELLS", 5000)
+    flats = open_dataset(spark, write_rentals(tmp_path, 9000), "rentals")
+    unbroken = run("unbroken")
+    assert logged(spark, tmp_path / "unbroken")["Data/partitions"] == [4]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ensemble, "select_trees", stop)
+        patch.setattr(ensemble, "fit_kfold", stop)
+        run("stopped")
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    configure(PARALLEL_JOBS_SETTING, 3)
+    configure("spark.sql.shuffle.partitions", 3)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 700)
+    assert run("stopped") == unbroken
