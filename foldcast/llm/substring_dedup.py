@@ -69,13 +69,16 @@ def _pieces(
 def _cut_at_anchors(docs: pa.RecordBatch, length: int) -> Columns:
     words, width = split_words(docs["text"], VERBATIM), min(_ANCHOR_WORDS, length)
     places = np.arange(max(len(words.starts) - width + 1, 0))
-    lowest, span = words.phrase_hashes(places, places + width), 1
+    phrases = words.phrase_hashes(places, places + width)
+    lowest, span = phrases, 1
     while step := min(span, length - width + 1 - span):
         lowest, span = np.minimum(lowest[:-step], lowest[step:]), span + step
 
     windows = ranges(words.firsts[:-1], np.maximum(words.counts - length + 1, 0))
     anchors, opens = lowest[windows], np.ones(len(windows), bool)
     opens[1:] = (anchors[1:] != anchors[:-1]) | (np.diff(windows) > 1)
+    # Each new occurrence of the anchor opens a piece too, or a text could repeat itself unseen.
+    opens |= phrases[windows + length - width] == anchors
     into_run = windows - np.maximum.accumulate(windows * opens)
     heads = np.flatnonzero(into_run % _PIECE_WINDOWS == 0)
     pieces = _pieces(docs, words, windows[heads], np.diff(heads, append=len(windows)), length)

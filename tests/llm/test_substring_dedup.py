@@ -55,6 +55,7 @@ def repetitive_corpus():
     random = Random(8)
     passages = [prose(random, size) for size in (9, 19, 20, 21, 60)]
     texts = [None, "", "short text", "a " * 300, "a b " * 90, " ".join(prose(random, 3000, 2))]
+    texts += [" ".join((prose(random, period) * 21)[: 20 + period]) for period in range(1, 25)]
     for _ in range(80):
         parts = [random.choice([*passages, prose(random, random.randrange(30))]) for _ in range(4)]
         gap = random.choice([" ", "\n", " \t"])
