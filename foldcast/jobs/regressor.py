@@ -47,10 +47,11 @@ class TabularRegressor(Estimator):
 
     def _fit(self, dataset: DataFrame) -> TabularModel:
         training = TrainingSet.of(dataset.where(is_finite("target")), self.seed).dealt(self.folds)
-        plain = [(fit_basis(training.rows, self.effort), additive.all_rows)]
-        (whole,) = moments_with_interactions(training, plain, self.effort.interaction_slots)
+        basis = fit_basis(training.rows, self.effort)
+        packed, plain = training.packed(basis.kinds), [(basis, additive.all_rows)]
+        (whole,) = moments_with_interactions(packed, plain, self.effort.interaction_slots)
         parts = [additive.rows_where("cv_fold", fold) for fold in range(1, self.folds + 1)]
-        folds = list(additive.gather_moments(training, [(whole.basis, rows) for rows in parts]))
+        folds = list(additive.gather_moments(packed, [(whole.basis, rows) for rows in parts]))
         drawn = draw_settings(additive.PENALTY_SPACE, self.effort.kfold_trials, self.seed)
         scores = [
             mean_and_deviation([fold.r2((whole - fold).solve(**chosen)) for fold in folds])[0]

@@ -75,6 +75,7 @@ class Run:
         self.training, self.output, self.log = training, output, job_log
         self.seed, self.effort = seed, effort
         self._basis = _shared(lambda: fit_basis(training.rows, effort))
+        self._packed = _shared(lambda: training.packed(self.basis.kinds))
         self._checksum = _shared(lambda: checksum(training.rows))
 
     @property
@@ -82,6 +83,11 @@ class Run:
         """The feature preparation of the bagged and the cross-validation models."""
         return self._basis()
 
+    @property
+    def packed(self) -> TrainingSet:
+        """The train rows with just the numbers that this preparation reads."""
+        return self._packed()
+
     def once(self, stage: str, work: Callable[[], dict], *inputs: object) -> dict:
         """Do a stage and keep its outcome, unless an earlier attempt has finished it.
 

@@ -16,17 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.functions.arrays import to_matrix
-from foldcast.functions.schema import feature_names
-from foldcast.functions.wide import AS_DOUBLE, array_of, for_each
+from foldcast.functions.schema import feature_kinds, feature_names
+from foldcast.learners.basis import model_inputs
 from foldcast.learners.training_set import TrainingSet
 from foldcast.operators.encoding import OrdinalEncoder
-from foldcast.storage.scratch import materialize
 
 MAX_UNITS = 100_000
 
 # Standardized features are held within this many deviations of their mean.
 _REACH = 3.0
 
+# Values beyond single precision would overflow a deviation, and have no part in it.
+_LARGEST = float(np.finfo(np.float32).max)
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -74,7 +76,7 @@ class _Reader:
 
 def _first_reader(context: TrainingSet, width: int) -> _Reader:
     values = context.rows.select(F.posexplode(F.array_append("inputs", F.col("target"))))
-    finite = values.where("abs(col) < double('infinity')").groupBy("pos")
+    finite = values.where(F.abs("col") <= _LARGEST).groupBy("pos")
     means, deviations = np.zeros(width + 1), np.ones(width + 1)
     for place, mean, deviation in finite.agg(F.avg("col"), F.stddev_pop("col")).collect():
         means[place], deviations[place] = mean, deviation or 1
@@ -105,9 +107,8 @@ def score_in_context(training: TrainingSet, rows: DataFrame, layers: Sequence[La
     if any(layer.keys.shape[1:] != (len(features),) for layer in layers):
         raise ValueError(f"The model does not take {len(features)} features")
     encoder = OrdinalEncoder.fit(training.rows)
-    inputs = array_of(for_each(AS_DOUBLE, features), "double").alias("inputs")
-    packed = materialize(encoder.transform(training.rows).select(inputs, "target"))
-    context = replace(training, rows=packed)
+    coded, queries = encoder.transform(training.rows), encoder.transform(rows)
+    context = replace(training, rows=coded).packed(feature_kinds(coded))
     reader = _first_reader(context, len(features))
     for layer in layers:
         reader = _read_context(context, reader, layer)
@@ -117,4 +118,5 @@ def score_in_context(training: TrainingSet, rows: DataFrame, layers: Sequence[La
         return pa.array(reader.predict(reader.standardize(values)))
 
     size = F.lit(training.count).cast("bigint").alias("context_rows")
-    return encoder.transform(rows).select("row_id", size, prediction(inputs).alias("prediction"))
+    inputs = model_inputs(queries, feature_kinds(coded))
+    return queries.select("row_id", size, prediction(inputs).alias("prediction"))

@@ -1,7 +1,7 @@
 """Labelled rows laid out for learners that pass over them many times."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched
 from typing import Self
@@ -12,6 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldcast.functions.schema import Kind
+from foldcast.learners.basis import model_inputs
 from foldcast.operators.bootstrap import BLOCK_ROWS
 from foldcast.operators.sampling import RandomOrder
 from foldcast.storage.scratch import materialize
@@ -42,6 +44,7 @@ class TrainingSet:
     rows: DataFrame
     count: int
     partitions: int
+    packed_features: tuple[str, ...] | None = None
 
     @classmethod
     def of(cls, labelled: DataFrame, seed: int = 42) -> Self:
@@ -66,6 +69,16 @@ class TrainingSet:
         """How many passes can run at once before every core is busy."""
         return math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / self.partitions)
 
+    def packed(self, kinds: Mapping[str, Kind]) -> Self:
+        """The rows stored with these features as numbers, so no later pass reads their texts."""
+        rows = materialize(self.rows.select(*self.keys, model_inputs(self.rows, kinds)))
+        return replace(self, rows=rows, packed_features=tuple(kinds))
+
+    def inputs(self, kinds: Mapping[str, Kind]) -> Column:
+        """The given features as the array ``inputs``."""
+        is_stored = tuple(kinds) == self.packed_features
+        return F.col("inputs") if is_stored else model_inputs(self.rows, kinds)
+
     def restore_order(self, rows: DataFrame) -> DataFrame:
         """Put this set's rows back in order after a join has moved them."""
         owner = F.floor(F.col("row_index") / self.count * self.partitions).cast("int")
