@@ -45,14 +45,14 @@ class Training:
     It sees a uniform sample of at most ``max_examples`` different texts of either kind. A feature
     needs a likelihood-ratio statistic of ``min_evidence``, and toxic texts must account for an
     estimated ``min_precision`` of its occurrences; the ``max_features`` strongest are kept.
-    ``penalty`` shrinks the weights, the less the more confirmed texts there are.
+    ``penalty`` shrinks the weights, which spreads them over all features that mean the same.
     """
 
     max_examples: int = 30_000
     max_features: int = 2_000
     min_evidence: float = 20.0
     min_precision: float = 0.3
-    penalty: float = 0.0005
+    penalty: float = 3e-5
     seed: int = 0
 
 
@@ -148,7 +148,7 @@ def minimise_risk(
         by_negatives = unlabelled.gradient(mixed * (1 - mixed), width) - by_confirmed
         overfitted = mixed.mean() < prior * confirmed.mean()
         gradient = -by_negatives if overfitted else by_negatives - by_confirmed
-        gradient[:-1] += penalty / positive.size * weights[:-1]
+        gradient[:-1] += penalty * weights[:-1]
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-12)
