@@ -32,7 +32,8 @@ PARTS = ["a", "é", "@", ".", "_", "-", " ", "+", "(", "0", "7", "255", "256", "
 
 @pytest.fixture(scope="module")
 def tagger():
-    return fit_tagger(invent_examples([" ".join(prose(Random(1), 5000))], 12_000), KINDS)
+    examples = invent_examples([" ".join(prose(Random(1), 5000))], 12_000)
+    return fit_tagger(examples, KINDS, steps=900)
 
 
 def path_score(emissions, transitions, path):
