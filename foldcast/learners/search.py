@@ -62,6 +62,9 @@ class Effort:
 
     While trees are tuned, a fit ends once a tree gains less than ``tree_tolerance`` of the
     validation error; ``tree_patience`` is for fits that wait out a run of trees without any gain.
+    Where only the winning setting is wanted, one that loses on each of ``race_folds`` folds is not
+    tried on the rest; with 0, all settings are tried on all folds.
+
     The other families give a numeric feature a curve with ``knots``, and fit the ``own_levels``
     most frequent levels of a category together with those curves; the remaining levels get their
     effects afterwards. Pairs of features may add up to ``interaction_slots`` coefficients.
@@ -69,6 +72,7 @@ class Effort:
 
     tree_trials: int = 100
     tree_folds: int = 10
+    race_folds: int = 0
     max_trees: int = 1000
     tree_tolerance: float = 0.01
     tree_patience: int = 100
@@ -83,14 +87,14 @@ class Effort:
     interaction_slots: int = 100
 
     def with_trials(self, trials: int) -> Self:
-        """The same with so many trials in the two costly searches, for trees and for networks."""
-        return replace(self, tree_trials=trials, network_trials=trials)
+        """The same with so many trials for trees and networks, and the trees' settings racing."""
+        return replace(self, tree_trials=trials, network_trials=trials, race_folds=3)
 
 
 # The full search. Its 2,000 boosting fits are by far the costliest part.
 THOROUGH = Effort()
 
-# These differ from it only in how many settings they try.
+# These try fewer settings, but fit every model just as far.
 STANDARD = THOROUGH.with_trials(10)
 QUICK = THOROUGH.with_trials(2)
 

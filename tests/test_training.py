@@ -14,8 +14,9 @@ from foldcast.functions.folds import is_test
 from foldcast.jobs import bagging, clean_fold, ensemble, kfold, per_fold, regressor, trees
 from foldcast.jobs.run import metric_log
 from foldcast.learners import additive, training_set
-from foldcast.learners.boosting import Booster, TreeSettings
+from foldcast.learners.boosting import TREE_SPACES, Booster, TreeSettings
 from foldcast.learners.model import predict_each
+from foldcast.learners.search import draw_settings
 from foldcast.learners.store import load_model
 from foldcast.operators import logs
 from foldcast.operators.cleaning import NoFeaturesLeft
@@ -144,6 +145,21 @@ def test_a_stopped_tree_search_repeats_no_finished_fit(rentals, tmp_path, monkey
     assert len(fits) == BRIEF.tree_trials * BRIEF.tree_folds + 1
 
 
+@pytest.mark.parametrize(("race_folds", "tried"), [(0, [6, 6, 6]), (2, [2, 6, 6])])
+def test_only_beaten_settings_leave_the_race(rentals, tmp_path, monkeypatch, race_folds, tried):
+    def score(run, dealt, settings, fold):
+        rates = sorted(each["learning_rate"] for each in drawn[settings.border_count > 31])
+        by_rate = [0.1, 0.5, 0.4 + 0.3 * (fold % 2)]
+        return trees.FoldScore(fold, 1, by_rate[rates.index(settings.learning_rate)], trees=1)
+
+    drawn = [draw_settings(space, 3, seed=42) for space in TREE_SPACES.values()]
+    monkeypatch.setattr(trees, "_validate", score)
+    effort = replace(BRIEF, tree_trials=3, tree_folds=6, race_folds=race_folds)
+    trees.train_trees(rentals, str(tmp_path), effort=effort)
+    readings = logged(rentals.spark, tmp_path)
+    assert [sorted(readings[f"Tree/{name}_trial_folds"]) for name in TREE_SPACES] == [tried] * 2
+
+
 def test_trees_are_the_same_when_levels_are_too_many_to_broadcast(rentals, tmp_path, request):
     def predictions():
         path = trees.fit_trees(rentals, str(tmp_path), TreeSettings(row_fraction=0.5), trees=2)
