@@ -7,6 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,10 +35,29 @@ def text_of(column: str) -> Column:
     return F.coalesce(named(column).cast("string"), F.lit(""))
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
-    sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(sizes // SLICE_BYTES, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of bounded size, with its ``text`` restored if it was :func:`compressed`."""
+    texts = batch["text"]
+    frames = texts.to_pylist() if texts.type in (pa.binary(), pa.large_binary()) else None
+    sizes = [*map(zstandard.frame_content_size, frames)] if frames else pc.binary_length(texts)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES, prepend=-1))
+    restore, place = zstandard.ZstdDecompressor().decompress, batch.schema.get_field_index("text")
+    for start, end in pairwise([*cuts.tolist(), len(batch)]):
+        part = batch[start:end]
+        if frames:
+            part = part.set_column(place, "text", pa.array(map(restore, frames[start:end]), "str"))
+        yield part
+
+
+def compressed(text: Column) -> Column:
+    """A text at about half the size that Spark's default codec leaves of it in a shuffle."""
+
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        return pa.array([pack(text.as_buffer()) for text in texts], pa.binary())
+
+    return compress(text)
 
 
 def arrow_schema(fields: str) -> pa.Schema:
@@ -65,8 +85,8 @@ def annotate_rows(
     @F.arrow_udf(StructType.fromDDL(fields))
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in map(pa.RecordBatch.from_struct_array, batches):
-            for part in _slices(batch["text"]):
-                yield record_batch(describe(batch[part]), schema).to_struct_array()
+            for part in _slices(batch):
+                yield record_batch(describe(part), schema).to_struct_array()
 
     # Behind a generator, a filter on the new fields does not call the function a second time.
     added = F.inline(F.array(described(F.struct(*inputs))))
@@ -89,8 +109,8 @@ def flat_map_texts(
 
     def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch["text"]):
-                yield record_batch(expand(batch[part]), schema)
+            for part in _slices(batch):
+                yield record_batch(expand(part), schema)
 
     return rows.mapInArrow(expanded, fields)
 

@@ -24,6 +24,7 @@ from foldcast.llm.frames import (
     SPANS,
     Columns,
     annotate_rows,
+    compressed,
     flat_map_texts,
     measured,
     other_columns,
@@ -42,7 +43,7 @@ _ANCHOR_WORDS = 6
 _PIECE_WINDOWS = 62
 
 # The different pieces of one anchor may fill this share of a shard.
-_ANCHOR_SHARE = 1 / 32
+_ANCHOR_SHARE = 1 / 3
 
 # Frequent anchors are looked for in this share of the documents, only in order to salt them.
 _SCOUTED_SHARE = 1 / 64
@@ -183,35 +184,42 @@ def _pieces_of_repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
         .orderBy(F.desc("count"), "anchor")
         .limit(_SALTED_ANCHORS)
     )
-    salted = F.col("count").isNotNull()
-    peers = Window.partitionBy("anchor", F.when(salted, F.col("doc_id")))
+    peers = F.count("*").over(Window.partitionBy("anchor", "salt"))
     return (
         flat_map_texts(texts, _PIECES, cut)
         .join(F.broadcast(frequent), "anchor", "left")
-        .withColumn("repeated", salted | (F.count("*").over(peers) > 1))
+        .withColumn("salt", F.when(F.col("count").isNotNull(), F.col("doc_id")))
+        .withColumn("repeated", F.col("salt").isNotNull() | (peers > 1))
         .where("repeated")
-        .drop("count", "repeated")
+        .drop("count", "salt", "repeated")
     )
 
 
-def _sharded_pieces(texts: DataFrame, length: int, shard_words: int) -> DataFrame:
-    pieces = materialize(_pieces_of_repeated_anchors(texts, length))
+def _firsts(pieces: DataFrame) -> DataFrame:
+    """Of equal pieces, the one that comes first in the corpus."""
+    place = F.min(F.struct("doc_id", "start")).alias("place")
+    firsts = pieces.groupBy("anchor", "content", "windows").agg(place)
+    return firsts.select("anchor", "content", "place.*", "windows")
+
+
+def _deal(
+    pieces: DataFrame, texts: DataFrame, length: int, shard_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The pieces with those of crowded anchors divided, and the different ones with a ``shard``."""
+    firsts = materialize(_firsts(pieces))
     words = F.sum(F.col("windows") + length - 1)
     crowded = words > shard_words * _ANCHOR_SHARE
     load = F.when(crowded, F.sum("windows") * length).otherwise(words)
-    different = pieces.select("anchor", "content", "windows").distinct().groupBy("anchor")
     anchors, total = materialize_with(
-        different.agg(crowded.alias("crowded"), load.alias("load")), F.sum("load")
+        firsts.groupBy("anchor").agg(crowded.alias("crowded"), load.alias("load")), F.sum("load")
     )
     crowds = measured(anchors.where("crowded").select("anchor"))
     divided = _with_marks(texts, pieces.join(crowds, "anchor", "semi"), "inner", "windows")
     singles = flat_map_texts(divided, _PIECES, partial(_cut_into_windows, length=length))
+    pieces = pieces.join(crowds, "anchor", "anti").unionByName(singles)
+    firsts = firsts.join(crowds, "anchor", "anti").unionByName(_firsts(singles))
     shards = max((total or 0) // shard_words + 1, shuffle_partitions(texts.sparkSession))
-    return (
-        pieces.join(crowds, "anchor", "anti")
-        .unionByName(singles)
-        .withColumn("shard", F.pmod(F.xxhash64("anchor"), shards).cast("int"))
-    )
+    return pieces, firsts.withColumn("shard", F.pmod(F.xxhash64("anchor"), shards).cast("int"))
 
 
 def remove_repeated_passages(
@@ -237,11 +245,10 @@ def remove_repeated_passages(
         text_of(text_column).alias("text"),
         F.struct(*other_columns(docs, added)).alias("doc"),
     )
-    texts = rows.drop("doc")
-    pieces = _sharded_pieces(texts, length, shard_words)
-    place = F.struct("doc_id", "start")
-    firsts = pieces.groupBy("content", "windows", "shard").agg(F.min(place).alias("place"))
-    wanted = _with_marks(texts, firsts.select("*", "place.*"), "inner", "windows", "shard")
+    repeated = materialize(_pieces_of_repeated_anchors(rows.drop("doc"), length))
+    rows = rows.withColumn("text", compressed(F.col("text")))
+    pieces, firsts = _deal(repeated, rows.drop("doc"), length, shard_words)
+    wanted = _with_marks(rows.drop("doc"), firsts, "inner", "windows", "shard")
 
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, length)
@@ -251,6 +258,7 @@ def remove_repeated_passages(
         .groupBy("shard")
         .applyInArrow(search, _OUTCOMES)
     )
+    place = F.struct("doc_id", "start")
     first = F.struct(F.col("first_id").alias("doc_id"), F.col("first_start").alias("start"))
     repeats = F.when(place > first, F.col("found")).when(place == first, F.col("preceded"))
     cuts = pieces.join(outcomes.hint("merge"), "content").withColumn("repeats", repeats)
