@@ -27,7 +27,6 @@ from foldcast.llm.frames import (
     compressed,
     flat_map_texts,
     measured,
-    other_columns,
     text_of,
 )
 from foldcast.llm.words import VERBATIM, Words, borders_of, merge_intervals, ranges, split_words
@@ -240,15 +239,20 @@ def remove_repeated_passages(
     without an id take no part and keep all words. A task indexes about ``shard_words`` at a time.
     """
     added = ["n_words", "n_removed", "removed", "kept_text"]
+    kept = [name for name in docs.columns if name.lower() not in added]
+    # Columns travel singly under neutral names, so that unused ones are pruned before the shuffle.
+    is_key = {name: (name, kind) == (id_column, "bigint") for name, kind in docs.dtypes}
+    carried = {name: f"column{place}" for place, name in enumerate(kept) if not is_key[name]}
     rows = docs.select(
         named(id_column).cast("bigint").alias("doc_id"),
         text_of(text_column).alias("text"),
-        F.struct(*other_columns(docs, added)).alias("doc"),
+        *(named(name).alias(neutral) for name, neutral in carried.items()),
     )
-    repeated = materialize(_pieces_of_repeated_anchors(rows.drop("doc"), length))
+    repeated = materialize(_pieces_of_repeated_anchors(rows.select("doc_id", "text"), length))
     rows = rows.withColumn("text", compressed(F.col("text")))
-    pieces, firsts = _deal(repeated, rows.drop("doc"), length, shard_words)
-    wanted = _with_marks(rows.drop("doc"), firsts, "inner", "windows", "shard")
+    texts = rows.select("doc_id", "text")
+    pieces, firsts = _deal(repeated, texts, length, shard_words)
+    wanted = _with_marks(texts, firsts, "inner", "windows", "shard")
 
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, length)
@@ -264,4 +268,4 @@ def remove_repeated_passages(
     cuts = pieces.join(outcomes.hint("merge"), "content").withColumn("repeats", repeats)
     marked = _with_marks(rows, cuts.where("repeats != 0"), "left", "repeats")
     cleaned = annotate_rows(marked, ["text", "marks"], _RESULTS, partial(_remove, length=length))
-    return cleaned.select("doc.*", *added)
+    return cleaned.select(*(F.col(carried.get(own, "doc_id")).alias(own) for own in kept), *added)

@@ -11,7 +11,7 @@ import corpus_pipeline
 from foldcast.llm import queries, sql
 from foldcast.sources.tables import read_table
 from tests.llm.texts import personal_data_by_definition, prose
-from tests.support import assert_same_table, data_folder, frame, query, run_sql, tuples
+from tests.support import assert_same_table, data_folder, frame, plan_of, query, run_sql, tuples
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -40,6 +40,12 @@ def test_queries_equal_their_sql(spark, tables, job, statement):
     assert_same_table(job(spark, tables).toArrow(), run_sql(statement, tables))
 
 
+def test_finding_repeated_passages_shuffles_the_texts_once(spark, tables):
+    found = queries.repeated_passages(spark, tables)
+    found.collect()
+    assert plan_of(found).partition("== Initial Plan ==")[0].count("FileScan parquet") == 1
+
+
 def test_personal_data_holds_every_pattern_match(spark, tables):
     found = frame(queries.personal_data(spark, tables), "doc_id")
     texts = query("SELECT text FROM documents ORDER BY doc_id", tables)["text"]
