@@ -1,8 +1,8 @@
 """Finding benchmark passages in documents with one Aho-Corasick automaton.
 
 Benchmark and documents are normalised alike: A-Z is lower-cased, and every ASCII character that is
-no letter or digit separates words. The automaton's letters are whole words, which keeps it small
-and makes a match's position a word number, from which the offsets in the original text follow.
+no letter or digit separates words. The automaton reads words as codes of one length, which keeps it
+small and turns a match's position into a word number, and so into offsets in the original text.
 """
 
 from collections import defaultdict
@@ -22,32 +22,41 @@ from foldcast.llm.words import LETTERS_AND_DIGITS, merge_intervals, split_words
 from foldcast.storage.scratch import materialize
 
 WINDOW_WORDS = 10
-AUTOMATON_BYTES = 2 << 20
+AUTOMATON_BYTES = 1 << 20
 
 _PASSAGES = "array<struct<first: bigint, stop: bigint, start: bigint, end: bigint>>"
 _FINDINGS = ["n_words", "n_hit", "item_ids", "passages", "contaminated"]
 
-# Words become the code points after the surrogates; the first stands for any word of no item.
-_UNKNOWN = 0xE000
+# A node's children are searched one by one, so a word is spelled in digits of this many bits.
+_DIGIT_BITS = 5
 
 
-def _spelled(codes: pa.Array) -> str:
-    letters = codes.fill_null(-1).to_numpy() + (_UNKNOWN + 1)
-    return letters.astype("<u4").tobytes().decode("utf-32-le")
+def _digits(vocabulary: pa.Array) -> int:
+    return max(-(-len(vocabulary).bit_length() // _DIGIT_BITS), 1)
+
+
+def _spelled(codes: pa.Array, digits: int) -> str:
+    """Words by their number in the vocabulary, or 0. Every place has its own set of digits."""
+    numbers, letters = codes.fill_null(-1).to_numpy() + 1, np.empty((len(codes), digits), np.uint8)
+    for place in range(digits):
+        letters[:, place] = numbers >> place * _DIGIT_BITS & 2**_DIGIT_BITS - 1
+        letters[:, place] |= place << _DIGIT_BITS
+    return letters.tobytes().decode("latin-1")
 
 
 def _compile(items: pa.Table, window: int) -> tuple[pa.Array, ahocorasick.Automaton]:
     """The items' vocabulary, and an automaton from each window to its length and its items."""
     words = split_words(items["text"].combine_chunks(), LETTERS_AND_DIGITS)
     encoded = words.spellings().dictionary_encode()
-    letters, owners = _spelled(encoded.indices), defaultdict(set)
+    digits, owners = _digits(encoded.dictionary), defaultdict(set)
+    letters = _spelled(encoded.indices, digits)
     for item, first, stop in zip(items["item"].to_pylist(), words.firsts, words.firsts[1:]):
         length = min(window, stop - first)
         for start in range(first, stop - length + 1) if length else ():
-            owners[letters[start : start + length]].add(item)
+            owners[letters[start * digits : (start + length) * digits]].add(item)
     automaton = ahocorasick.Automaton()
     for pattern, ids in owners.items():
-        automaton.add_word(pattern, (len(pattern), tuple(ids - {None})))
+        automaton.add_word(pattern, (len(pattern) // digits, tuple(ids - {None})))
     automaton.make_automaton()
     return encoded.dictionary, automaton
 
@@ -58,12 +67,13 @@ def _scan(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
 
     def scan(texts: pa.Array) -> Columns:
         vocabulary, automaton = compiled.value
-        words = split_words(texts, LETTERS_AND_DIGITS)
-        letters = _spelled(pc.index_in(words.spellings(), value_set=vocabulary))
+        words, digits = split_words(texts, LETTERS_AND_DIGITS), _digits(vocabulary)
+        letters = _spelled(pc.index_in(words.spellings(), value_set=vocabulary), digits)
         firsts, matches, found = words.firsts.tolist(), [], [set() for _ in range(len(texts))]
         for ids, first, stop in zip(found, firsts, firsts[1:]) if len(automaton) else ():
-            for last, (length, owners) in automaton.iter(letters[first:stop]):
-                matches.append((first + last + 1 - length, first + last + 1))
+            for last, (length, owners) in automaton.iter(letters[first * digits : stop * digits]):
+                end = first + last // digits + 1
+                matches.append((end - length, end))
                 ids.update(owners)
         first, stop = merge_intervals(*np.array(matches, np.int64).reshape(-1, 2).T)
         spans, origin = words.character_spans(first, stop), words.firsts[words.owners(first)]
