@@ -140,19 +140,13 @@ def _section_windows(rows: list[dict], first: int, encode: Encoder, budget: Budg
 
 def _in_sections(turns: DataFrame, size: int, history_turns: int) -> DataFrame:
     """Add each turn's ``section``. Sections after the first borrow the system turn and history."""
-    lengths = turns.groupBy("key").count()
-    long = measured(lengths.where(F.col("count") > size).select("key"))
-    short = turns.join(long, "key", "anti").selectExpr("*", "0L AS section", "false AS borrowed")
-    if long.isEmpty():
-        return short
     # Only rows that are equal in everything else are told apart by this arbitrary number.
-    distinct = turns.join(long, "key", "semi").withColumn("copy", F.monotonically_increasing_id())
+    distinct = turns.withColumn("copy", F.monotonically_increasing_id())
     numbered = rank_rows(distinct, ["key"], [*_ORDER, "copy"], "number", total="length")
     reach = f"if(number = 0 AND role = 'system', length, number + {history_turns})"
     sections = f"sequence(number div {size}, least({reach}, length - 1) div {size})"
-    divided = numbered.withColumn("section", F.explode(F.expr(sections)))
-    divided = divided.withColumn("borrowed", F.expr(f"section > number div {size}"))
-    return short.unionByName(divided.drop("copy", "length"))
+    divided = numbered.withColumn("section", F.explode(F.expr(sections))).drop("copy", "length")
+    return divided.withColumn("borrowed", F.expr(f"section > number div {size}"))
 
 
 def format_conversations(
@@ -160,6 +154,7 @@ def format_conversations(
     tokenizer: Tokenizer,
     budget: Budget = Budget(),
     section_turns: int = SECTION_TURNS,
+    consecutive: bool = False,
 ) -> DataFrame:
     """One row per window of the conversations in ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -172,6 +167,9 @@ def format_conversations(
     one. A null role or text is empty, rows without ``conv_id`` form one conversation, and other
     columns are ignored. A window also ends after every ``section_turns`` turns, so that the
     sections of an enormous conversation are formatted by different tasks.
+
+    The windows of a section follow each other in order. With ``consecutive``, so do those of every
+    whole conversation; only conversations of several sections are shuffled again for that.
     """
     schema = arrow_schema(_WINDOWS)
 
@@ -185,6 +183,13 @@ def format_conversations(
         for some in batched(formatted, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, schema)
 
+    def format_sections(sections: DataFrame) -> DataFrame:
+        return (
+            sections.repartition("key", "section")
+            .sortWithinPartitions("key.conv_id", "section", "number", *_ORDER)
+            .mapInArrow(windows, _WINDOWS)
+        )
+
     turns = conversations.select(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("key"),
         F.col("turn").isNull().alias("unnumbered"),
@@ -193,9 +198,14 @@ def format_conversations(
         text_of("text").alias("text"),
         F.lit(None).cast("bigint").alias("number"),
     )
-    return (
-        _in_sections(turns, section_turns, budget.history_turns)
-        .repartition("key", "section")
-        .sortWithinPartitions("key.conv_id", "section", "number", *_ORDER)
-        .mapInArrow(windows, _WINDOWS)
-    )
+    lengths = turns.groupBy("key").count()
+    long = measured(lengths.where(F.col("count") > section_turns).select("key"))
+    short = turns.join(long, "key", "anti").selectExpr("*", "0L AS section", "false AS borrowed")
+    whole = format_sections(short)
+    if long.isEmpty():
+        return whole
+    sections = _in_sections(turns.join(long, "key", "semi"), section_turns, budget.history_turns)
+    divided = format_sections(sections)
+    if consecutive:
+        divided = divided.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return whole.union(divided)

@@ -139,10 +139,9 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
         for some in batched(reports, 4096):
             yield pa.RecordBatch.from_pylist(some, schema)
 
+    tokenizer = load_tokenizer(conversations.sparkSession)
     return (
-        chat.format_conversations(conversations, load_tokenizer(conversations.sparkSession))
-        .select("conv_id", "first_turn", "n_repeated", "text", "loss_spans")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "first_turn")
+        chat.format_conversations(conversations, tokenizer, consecutive=True)
+        .select("conv_id", "n_repeated", "text", "loss_spans")
         .mapInArrow(read_back, _READ_BACK)
     )

@@ -1,5 +1,7 @@
 """Chat windows: budgets, history, loss masks and reading back. All turns are made up."""
 
+from itertools import groupby
+from operator import attrgetter
 from random import Random
 
 import pytest
@@ -49,6 +51,20 @@ def test_windows_hold_every_turn_once_within_the_budget(table, tokenizer, sectio
     assert done == len(turns) and learned == [text for role, text in turns if role == "assistant"]
 
 
+@pytest.mark.usefixtures("at_either_size")
+def test_consecutive_windows_keep_each_conversation_together(table, tokenizer):
+    lengths = {None: 23, 1: 3, 2: 40, 3: 5, 4: 6}
+    rows = [(conv, n, "user", f"turn {n}") for conv, size in lengths.items() for n in range(size)]
+    Random(2).shuffle(rows)
+    formatted = format_conversations(table(TURNS, rows), tokenizer, Budget(40), 5, consecutive=True)
+    windows = formatted.selectExpr("*", "spark_partition_id() AS part").collect()
+    runs = [list(run) for _, run in groupby(windows, attrgetter("part", "conv_id"))]
+    assert len(runs) == len(lengths)
+    for run in runs:
+        numbers = [row.first_turn + step for row in run for step in range(row.n_turns)]
+        assert numbers == list(range(lengths[run[0].conv_id]))
+
+
 def test_nulls_ties_repeats_and_an_oversized_turn(table, tokenizer):
     long = "word " * 50_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, None, None), (1, 0, "user", "b")]
