@@ -63,7 +63,9 @@ class Effort:
     While trees are tuned, a fit ends once a tree gains less than ``tree_tolerance`` of the
     validation error; ``tree_patience`` is for fits that wait out a run of trees without any gain.
     Where only the winning setting is wanted, one that loses on each of ``race_folds`` folds is not
-    tried on the rest; with 0, all settings are tried on all folds.
+    tried on the rest; with 0, all settings are tried on all folds. The winners are then refitted
+    with enough trees for their learning rates to add up to ``min_total_rate``. A total of 2 leaves
+    about 2% of a squared error that the trees can explain.
 
     The other families give a numeric feature a curve with ``knots``, and fit the ``own_levels``
     most frequent levels of a category together with those curves; the remaining levels get their
@@ -76,6 +78,7 @@ class Effort:
     max_trees: int = 1000
     tree_tolerance: float = 0.01
     tree_patience: int = 100
+    min_total_rate: float = 2.0
     bag_trials: int = 30
     kfold_trials: int = 20
     network_trials: int = 20

@@ -126,6 +126,16 @@ def test_tree_selection_saves_the_winner_and_all_scores(spark, rentals, tmp_path
     assert held_out_r2(rentals, tmp_path / "tree") > 0.85
 
 
+@pytest.mark.parametrize(
+    ("learning_rate", "kept", "max_trees", "expected"),
+    [(0.125, (2, 4), 1000, 17), (0.125, (30, 50), 1000, 40), (0.01, (1, 1), 150, 150)],
+)
+def test_a_refit_gets_the_trees_that_its_rate_needs(learning_rate, kept, max_trees, expected):
+    folds = tuple(trees.FoldScore(fold, 10, 0.5, count) for fold, count in enumerate(kept, 1))
+    trial = trees.TreeTrial(TreeSettings(learning_rate), folds)
+    assert trial.full_length(replace(BRIEF, max_trees=max_trees)) == expected
+
+
 def test_a_stopped_tree_search_repeats_no_finished_fit(rentals, tmp_path, monkeypatch, configure):
     def tune(folder):
         return trees.tune_trees(rentals, str(tmp_path / folder), "tree_a", effort=BRIEF)
