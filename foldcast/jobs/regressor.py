@@ -46,7 +46,11 @@ class TabularRegressor(Estimator):
         self.seed, self.folds, self.effort = seed, folds, effort
 
     def _fit(self, dataset: DataFrame) -> TabularModel:
-        training = TrainingSet.of(dataset.where(is_finite("target")), self.seed).dealt(self.folds)
+        return self.learn(TrainingSet.of(dataset.where(is_finite("target")), self.seed))
+
+    def learn(self, training: TrainingSet) -> TabularModel:
+        """Fit to rows that are already laid out for training."""
+        training = training.dealt(self.folds)
         basis = fit_basis(training.rows, self.effort)
         packed, plain = training.packed(basis.kinds), [(basis, additive.all_rows)]
         (whole,) = moments_with_interactions(packed, plain, self.effort.interaction_slots)
@@ -67,7 +71,7 @@ def fit_predict(dataset: Dataset, output: str, fold: str = "1", seed: int = 42)
     Returns them with ``test_r2``, which is null without test targets. Fails on an unknown fold.
     """
     data = dataset.fold(fold)
-    fitted = TabularRegressor(seed).fit(data.labelled(data.train))
+    fitted = TabularRegressor(seed).learn(TrainingSet.of(data.train, seed, data.finite_targets))
     predictions = fitted.transform(data.test).select("row_id", "prediction")
     scored = in_row_order(data.with_finite_targets(predictions), "prediction", "target")
     write_csv(scored, f"{output}/predictions", ["prediction"], order=None)
