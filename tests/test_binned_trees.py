@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from foldcast.jobs import scoring, trees
 from foldcast.learners import binned_rows, binned_trees, boosting
 from foldcast.learners.boosting import VECTOR, Booster, TreeSettings
 from tests.support import frame, r2_of
@@ -98,3 +99,14 @@ def test_samples_of_rows_and_features_follow_the_seed(vectors, as_if_long, confi
     assert (sampled != fit(row_fraction=0.5)).any() and (sampled != fit(feature_fraction=0.6)).any()
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 700)
     assert (sampled == fit(row_fraction=0.5, feature_fraction=0.6)).all()
+
+
+def test_a_saved_binned_model_scores_as_that_of_mllib(rentals, tmp_path, request, monkeypatch):
+    def score(folder):
+        path = trees.fit_trees(rentals, str(tmp_path / folder), TreeSettings(max_depth=2), trees=3)
+        return frame(scoring.score_test_files(rentals, path, str(tmp_path / folder)), "row_id")
+
+    expected = score("short")
+    request.getfixturevalue("as_if_long")
+    monkeypatch.setattr(GBTRegressor, "fit", None)
+    np.testing.assert_allclose(score("long")["prediction"], expected["prediction"])
