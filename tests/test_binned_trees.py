@@ -7,9 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from foldcast.jobs import scoring, trees
+from foldcast.jobs import ensemble, scoring, trees
 from foldcast.learners import binned_rows, binned_trees, boosting
 from foldcast.learners.boosting import VECTOR, Booster, TreeSettings
+from foldcast.learners.store import load_model
+from tests.rentals import BRIEF
 from tests.support import frame, r2_of
 
 
@@ -110,3 +112,11 @@ def test_a_saved_binned_model_scores_as_that_of_mllib(rentals, tmp_path, request
     request.getfixturevalue("as_if_long")
     monkeypatch.setattr(GBTRegressor, "fit", None)
     np.testing.assert_allclose(score("long")["prediction"], expected["prediction"])
+
+
+def test_an_ensemble_with_binned_trees_is_exported(rentals, tmp_path, as_if_long, monkeypatch):
+    monkeypatch.setattr(GBTRegressor, "fit", None)
+    exported = ensemble.train_score_export(rentals, str(tmp_path), effort=BRIEF)
+    rows = frame(rentals.labelled(exported), "row_id")
+    assert exported.count() == rentals.test.count() and r2_of(rows["target"], rows["y_pred"]) > 0.85
+    assert load_model(rentals.spark, str(tmp_path / "ensemble")).weights["tree"] > 0.3
