@@ -91,6 +91,22 @@ def test_wide_levels_are_collected_in_bounded_parts(vectors, as_if_long, monkeyp
     np.testing.assert_allclose(predictions(grown, vectors), expected)
 
 
+@pytest.mark.parametrize("leaves", [1, 4, 300])
+def test_features_with_few_bins_share_a_scatter(leaves):
+    draw, widths = np.random.default_rng(0), [256, 1, 2, 32, 8, 3, 256, 16]
+    bins = np.array([draw.integers(width, size=2000) for width in widths], np.uint8)
+    residuals, rows = draw.normal(size=2000), np.arange(0, 2000, 2)
+    places = draw.integers(leaves, size=len(rows)).astype(np.min_scalar_type(leaves))
+    starts = np.cumsum([0, *widths])
+    expected = np.zeros((leaves, starts[-1]), complex)
+    np.add.at(expected, (places, starts[:-1, None] + bins[:, rows]), residuals[rows][None] + 1j)
+
+    histograms = binned_rows._Histograms(starts, leaves)
+    histograms.add(binned_rows.Block((0, 0), bins, residuals, None, None), rows, places)
+    np.testing.assert_allclose(histograms.by_leaf(), expected)
+    assert len(histograms._bundles) <= 5
+
+
 def test_samples_of_rows_and_features_follow_the_seed(vectors, as_if_long, configure):
     def fit(**fractions):
         settings = TreeSettings(0.6, max_depth=4, **fractions)
